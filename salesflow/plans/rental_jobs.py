@@ -166,3 +166,13 @@ def late_updated_rentals(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_rental_sample(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return rr.stratified_rental_sample(t.rental, t.inventory)
+
+
+def rental_changes_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals changed after 2024-06-01 00:00 UTC; stores the new watermark for the next run."""
+    from salesflow.session import new_work_dir
+
+    t = Tables(spark, folder)
+    changes = rr.rental_changes_since(t.rental, "2024-06-01T00:00:00")
+    rr.save_watermark(changes, f"{new_work_dir(spark, 'rental-changes')}/watermark")
+    return changes

@@ -40,7 +40,9 @@ from salesflow.operators.rental_links import (
 def _ts(value: str) -> F.Column:
     """A UTC instant literal, independent of the session time zone."""
     t = dt.datetime.fromisoformat(value).replace(tzinfo=dt.timezone.utc)
-    return F.timestamp_micros(F.lit(int(t.timestamp() * 1_000_000)))
+    delta = t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))
 
 
 # ---------------------------------------------------------------------------
@@ -959,3 +961,23 @@ def stratified_rental_sample(rental, inventory, fraction: float = 0.01, seed: in
         "rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update",
         F.col("store_id").cast("int"),
     )
+
+
+def save_watermark(changes: DataFrame, path: str) -> None:
+    """Store the greatest last_update of an extract as the next run's watermark (one row)."""
+    (
+        changes.agg(F.max("last_update").alias("watermark"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+
+
+def load_watermark(spark, path: str, default: str) -> str:
+    """The stored watermark as an ISO UTC string, or ``default`` when none is stored."""
+    from salesflow.operators.sinks import path_exists
+
+    if not path_exists(spark, path):
+        return default
+    row = spark.read.parquet(path).select(F.date_format(F.col("watermark"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("w")).first()
+    return row.w if row is not None and row.w is not None else default

@@ -31,3 +31,10 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def stream_source(folder: str, name: str) -> str:
+    """A file-stream path for one table file: a glob matching exactly that file
+    (the file stream source lists folders, so a bare file path is refused)."""
+    path = table_path(folder, name)
+    return path[:-1] + "[" + path[-1] + "]"

@@ -176,3 +176,79 @@ def rental_changes_since(spark: SparkSession, folder: str) -> DataFrame:
     changes = rr.rental_changes_since(t.rental, "2024-06-01T00:00:00")
     rr.save_watermark(changes, f"{new_work_dir(spark, 'rental-changes')}/watermark")
     return changes
+
+
+# --- co-star graph -----------------------------------------------------------
+
+def actor_costar_components(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.operators.graph import connected_components
+
+    t = Tables(spark, folder)
+    return connected_components(t.actor, t.film_actor)
+
+
+def actor_costar_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.operators.graph import pagerank
+
+    t = Tables(spark, folder)
+    return pagerank(t.actor, t.film_actor)
+
+
+def actor_degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.operators.graph import hops_from
+
+    t = Tables(spark, folder)
+    return hops_from(t.actor, t.film_actor, source=1)
+
+
+# --- sketches ------------------------------------------------------------------
+
+def approx_distinct_customers_per_film(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.plans.rental_approx import approx_distinct_customers_per_film as job
+
+    t = Tables(spark, folder)
+    return job(t.rental, t.inventory)
+
+
+def approx_rental_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.plans.rental_approx import approx_rental_duration_quantiles as job
+
+    t = Tables(spark, folder)
+    return job(t.rental, t.inventory)
+
+
+def approx_top_films_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.plans.rental_approx import approx_top_films_by_rentals as job
+
+    t = Tables(spark, folder)
+    return job(t.rental, t.inventory)
+
+
+# --- models --------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.plans.rental_models import customer_segments_kmeans as job
+
+    t = Tables(spark, folder)
+    return job(t.rental, t.payment)
+
+
+def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.plans.rental_models import film_recommendations as job
+
+    t = Tables(spark, folder)
+    return job(t.rental, t.inventory, t.film)
+
+
+def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.plans.rental_models import churn_risk_model as job
+
+    t = Tables(spark, folder)
+    return job(t.rental, t.payment)
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.plans.rental_models import daily_revenue_forecast as job
+
+    t = Tables(spark, folder)
+    return job(t.payment, t.rental, t.inventory)

@@ -325,8 +325,8 @@ FROM staged WHERE purchase_date <> strftime(ds, '%Y-%m-%d')
 
 TOP_CLIENTS_BY_SPEND_SQL = """
 WITH p AS (SELECT client, SUM(price)::BIGINT AS spend, COUNT(*)::BIGINT AS purchases FROM staged GROUP BY 1)
-SELECT ROW_NUMBER() OVER (ORDER BY spend DESC, client::BLOB)::INTEGER AS rank, client, spend, purchases
-FROM p ORDER BY spend DESC, client::BLOB LIMIT 10
+SELECT ROW_NUMBER() OVER (ORDER BY spend DESC, encode(client))::INTEGER AS rank, client, spend, purchases
+FROM p ORDER BY spend DESC, encode(client) LIMIT 10
 """
 
 CLIENT_FIRST_LAST_PURCHASE_SQL = """
@@ -360,6 +360,6 @@ PRODUCT_PAIRS_SAME_BASKET_SQL = """
 WITH b AS (SELECT DISTINCT shop_id, ds, client, product FROM staged)
 SELECT x.product AS product_a, y.product AS product_b, COUNT(*)::BIGINT AS baskets
 FROM b x JOIN b y ON x.shop_id = y.shop_id AND x.ds = y.ds AND x.client = y.client
- AND x.product::BLOB < y.product::BLOB
+ AND encode(x.product) < encode(y.product)
 GROUP BY 1, 2
 """

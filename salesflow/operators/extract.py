@@ -72,16 +72,20 @@ def run_verdicts(facts: DataFrame) -> DataFrame:
     s200 = F.col("is_200")
     agg = facts.groupBy("shop_id", "ds", "run_id").agg(
         F.max(F.when(F.col("page") == 1, F.col("http_status"))).alias("_p1"),
-        F.min(F.when(~s200, F.struct("page", "http_status"))).alias("_fail"),
+        # first non-200 page and its status, packed in one long so the
+        # aggregate stays a hash aggregate (statuses are below 1000)
+        F.min(F.when(~s200, F.col("page").cast("long") * 1000 + F.col("http_status"))).alias("_fail"),
         F.sum(s200.cast("int")).alias("_n200"),
         F.max(F.when(s200, F.col("page"))).alias("_max200"),
         F.sum((s200 & ~F.col("parses")).cast("int")).alias("_unparsed"),
         F.sum((s200 & ~F.col("conforms")).cast("int")).alias("_nonconforming"),
         F.sum(F.when(s200 & F.col("is_array"), F.col("n_records"))).alias("_records"),
     )
-    m = F.col("_fail.page") - 1
+    fail_page = F.floor(F.col("_fail") / 1000)
+    fail_status = F.pmod(F.col("_fail"), F.lit(1000))
+    m = fail_page - 1
     ok = (
-        (F.col("_fail.http_status") == 404)
+        (fail_status == 404)
         & (m >= 1)
         & (F.col("_n200") == m)
         & (F.coalesce(F.col("_max200"), F.lit(0)) <= m)
@@ -91,7 +95,7 @@ def run_verdicts(facts: DataFrame) -> DataFrame:
         F.when(ok, F.lit("ok"))
         .when(F.col("_p1") == 404, F.lit("no_data"))
         .when(F.col("_unparsed") > 0, F.lit("bad_json"))
-        .when(F.col("_fail").isNotNull(), F.concat(F.lit("failed_"), F.col("_fail.http_status").cast("string")))
+        .when(F.col("_fail").isNotNull(), F.concat(F.lit("failed_"), fail_status.cast("string")))
         .otherwise(F.lit("failed_incomplete"))
     )
     return agg.select(
@@ -106,11 +110,18 @@ def run_verdicts(facts: DataFrame) -> DataFrame:
 
 
 def latest_runs(verdicts: DataFrame) -> DataFrame:
-    """The verdict of each shop-day's run with the greatest run_id, plus ``runs``."""
-    latest = verdicts.groupBy("shop_id", "ds").agg(
-        F.max("run_id").alias("run_id"), F.count(F.lit(1)).cast("int").alias("runs")
+    """The verdict of each shop-day's run with the greatest run_id, plus ``runs``.
+
+    A window over the verdict table (one row per run) keeps the plan to a
+    single pass over the log.
+    """
+    w = Window.partitionBy("shop_id", "ds")
+    return (
+        verdicts.withColumn("_latest", F.max("run_id").over(w))
+        .withColumn("runs", F.count(F.lit(1)).over(w).cast("int"))
+        .where(F.col("run_id") == F.col("_latest"))
+        .drop("_latest")
     )
-    return verdicts.join(latest, ["shop_id", "ds", "run_id"])
 
 
 def landed_pages(facts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -144,5 +155,5 @@ class ResponseLog:
         """Pages of each shop-day's newest run that succeeded and conforms (older good runs win
         over a failing newer one)."""
         good = self.verdicts.where(F.col("conforming"))
-        newest = good.groupBy("shop_id", "ds").agg(F.max("run_id").alias("run_id"))
-        return landed_pages(self.facts, newest)
+        newest = good.withColumn("_newest", F.max("run_id").over(Window.partitionBy("shop_id", "ds")))
+        return landed_pages(self.facts, newest.where(F.col("run_id") == F.col("_newest")))

@@ -10,6 +10,10 @@ from pathlib import Path
 import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
+
+# made-up API token for the tests, set before Spark starts so Python workers inherit it
+TEST_TOKEN_ENV = "SALESFLOW_TEST_API_TOKEN"
+os.environ.setdefault(TEST_TOKEN_ENV, "secret-for-test")
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 

@@ -252,3 +252,8 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return job(t.payment, t.rental, t.inventory)
+
+
+def film_co_rental_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rr.film_co_rental_pairs(t.rental, t.inventory)

@@ -981,3 +981,38 @@ def load_watermark(spark, path: str, default: str) -> str:
         return default
     row = spark.read.parquet(path).select(F.date_format(F.col("watermark"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("w")).first()
     return row.w if row is not None and row.w is not None else default
+
+
+def film_co_rental_pairs(rental, inventory, shared_account: int = 1, min_customers: int = 3) -> DataFrame:
+    """Film pairs rented by at least ``min_customers`` common customers (shared account excluded).
+
+    Each customer's films are de-duplicated before pairing, so repeat rentals
+    never multiply the pairs; the shared counter account, which rents nearly
+    everything, is left out as the question requires.
+    """
+    per_copy = (
+        rental.where(F.col("customer_id") != F.lit(shared_account))
+        .select("customer_id", "inventory_id")
+        .dropDuplicates()
+    )
+    films = per_copy.join(film_links(inventory), "inventory_id").select("customer_id", "film_id").dropDuplicates()
+    a = films.withColumnRenamed("film_id", "film_a")
+    b = films.withColumnRenamed("film_id", "film_b")
+    return (
+        a.join(b, "customer_id")
+        .where(F.col("film_a") < F.col("film_b"))
+        .groupBy("film_a", "film_b")
+        .agg(F.count(F.lit(1)).alias("shared_customers"))
+        .where(F.col("shared_customers") >= min_customers)
+    )
+
+
+FILM_CO_RENTAL_PAIRS_SQL = """
+WITH cf AS (
+  SELECT DISTINCT r.customer_id, i.film_id
+  FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+  WHERE i.film_id IS NOT NULL AND r.customer_id <> 1)
+SELECT a.film_id AS film_a, b.film_id AS film_b, COUNT(*)::BIGINT AS shared_customers
+FROM cf a JOIN cf b ON a.customer_id = b.customer_id AND a.film_id < b.film_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 3
+"""

@@ -125,9 +125,17 @@ def latest_runs(verdicts: DataFrame) -> DataFrame:
 
 
 def landed_pages(facts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Pages 1..m of the chosen successful runs (``runs`` holds run_id)."""
-    chosen = runs.select("run_id").dropDuplicates()
-    return facts.where(F.col("is_200")).join(chosen, "run_id", "left_semi")
+    """Pages 1..m of the chosen successful runs (``runs`` holds run_id and pages).
+
+    The chosen runs are expanded to their (run_id, page) keys, a small table,
+    and joined on both keys: the pages, already partitioned by (run_id, page)
+    for picking final attempts, are not shuffled again, and the pages of one
+    large run stay spread over many tasks.
+    """
+    chosen = runs.where(F.col("pages") >= 1).select(
+        "run_id", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page")
+    ).dropDuplicates()
+    return facts.where(F.col("is_200")).join(chosen, ["run_id", "page"], "left_semi")
 
 
 class ResponseLog:

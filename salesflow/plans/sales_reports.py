@@ -83,13 +83,13 @@ def late_landing_days(log: DataFrame, min_lag_days: int = 2) -> DataFrame:
 def refetch_changes(log: DataFrame) -> DataFrame:
     """Record count and price total of each good run versus the shop-day's previous good run."""
     rl = ResponseLog(log)
-    good = rl.verdicts.where(F.col("conforming")).select("shop_id", "ds", "run_id")
+    good = rl.verdicts.where(F.col("conforming")).select("shop_id", "ds", "run_id", "pages")
     totals = (
         explode_records(landed_pages_of(rl, good), keep=("run_id",))
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("price").cast("long")).alias("price_total"))
     )
-    runs = good.join(totals, "run_id", "left").select(
+    runs = good.drop("pages").join(totals, "run_id", "left").select(
         "shop_id", "ds", "run_id",
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("price_total", F.lit(0)).cast("long").alias("price_total"),

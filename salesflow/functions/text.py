@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 def _fold(s: str | None, squeeze_inner: bool) -> str | None:
     if s is None:
         return None
-    s = unicodedata.normalize("NFC", s)
-    s = " ".join(s.split()) if squeeze_inner else s.strip()
-    return s.casefold()
+    if squeeze_inner:
+        return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+    return s.strip().casefold()
 
 
 @F.pandas_udf("string")
@@ -32,7 +32,7 @@ def _fold_name(names: pd.Series) -> pd.Series:
 
 
 def fold_title(col: Column) -> Column:
-    """NFC, outer white space removed, Unicode full case folding."""
+    """Outer white space removed, Unicode full case folding."""
     return _fold_title(col)
 
 

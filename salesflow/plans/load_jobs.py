@@ -43,3 +43,8 @@ def sales_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild a fresh staged zone from the whole log and read it back."""
     work = new_work_dir(spark, "refresh")
     return loads.sales_full_refresh(_log(spark, folder), f"{work}/stg").rows
+
+
+def sales_page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine table of the whole log to a fresh folder and read it back."""
+    return loads.write_quarantine(_log(spark, folder), f"{new_work_dir(spark, 'quarantine')}/quarantine")

@@ -124,6 +124,19 @@ def sales_backfill(
     return LoadResult(rows=in_range, rejected=not_loaded)
 
 
+def write_quarantine(log: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Write every failing landed page or element, partitioned by ds, replacing the days it covers."""
+    problems = page_problems(ResponseLog(log).landed())
+    (
+        problems.hint("rebalance", "ds")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ds")
+        .parquet(quarantine_dir)
+    )
+    return log.sparkSession.read.parquet(quarantine_dir).select("shop_id", "ds", "page", "position", "reason", "field")
+
+
 def sales_full_refresh(log: DataFrame, stg_dir: str) -> LoadResult:
     """Rebuild the whole staged zone from the log, replacing everything under ``stg_dir``.
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import unicodedata
-
 import pandas as pd
 import pytest
 
@@ -47,7 +45,7 @@ def test_children_is_case_sensitive(spark):
 
 
 def _fold(s):
-    return unicodedata.normalize("NFC", s).strip().casefold()
+    return s.strip().casefold()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

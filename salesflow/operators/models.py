@@ -53,8 +53,16 @@ def als_recommendations(interactions: DataFrame, user_col: str, item_col: str, k
         rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
     )
     model = als.fit(indexed)
-    seen_max = interactions.groupBy(user_col).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(seen_max))
+    # Each user needs k + (items already seen) candidates for k unseen ones to
+    # remain. Users up to the 99th-percentile history share one list length;
+    # the few longer histories (a shared account) get their own, so ordinary
+    # users never pay for the longest history.
+    history = indexed.groupBy("_u").agg(F.count(F.lit(1)).alias("n"))
+    cap, longest = history.agg(F.percentile_approx("n", 0.99, 1000), F.max("n")).first()
+    cap, longest = int(cap or 0), int(longest or 0)
+    recs = model.recommendForUserSubset(history.where(F.col("n") <= cap), k + cap)
+    if longest > cap:
+        recs = recs.unionByName(model.recommendForUserSubset(history.where(F.col("n") > cap), k + longest))
     flat = recs.select("_u", F.posexplode("recommendations").alias("pos", "r")).select(
         "_u", F.col("r._i").alias("_i"), F.col("r.rating").alias("score"), "pos"
     )

@@ -155,6 +155,13 @@ def test_recommendations_are_unseen(spark):
     seen = set(zip(*rent.merge(inv, on="inventory_id")[["customer_id", "film_id"]].to_numpy().T))
     assert not any((c, f) in seen for c, f in zip(recs.customer_id, recs.film_id))
     assert recs.groupby("customer_id").size().max() <= 10
+    films = pd.read_parquet(f"{folder}/film.parquet").film_id
+    n_films = int(inv[inv.film_id.isin(set(films))].film_id.nunique())
+    seen_per_customer = pd.Series([c for c, _ in seen]).value_counts()
+    sizes = recs.groupby("customer_id").size()
+    for customer, n_seen in seen_per_customer.items():
+        if n_films - n_seen >= 10:
+            assert sizes.get(customer, 0) == 10, customer
     assert (recs.groupby("customer_id")["rank"].apply(lambda s: sorted(s) == list(range(1, len(s) + 1)))).all()
 
 

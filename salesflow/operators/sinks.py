@@ -19,7 +19,6 @@ static overwrite of the target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesflow.schema import RAW_PAGE_SCHEMA, SALES_RECORD_AVSC, STAGED_COLUMNS, STAGED_FIELDS, STAGED_SCHEMA
 

@@ -4,7 +4,6 @@ checkpoint root (``spark.checkpoint.dir``) and returning what they wrote."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesflow.plans import loads
 from salesflow.session import new_work_dir

@@ -29,7 +29,6 @@ from salesflow.operators.rental_links import (
     cast_links,
     category_links,
     film_links,
-    payments_per_rental,
     rentals_per_film,
     rentals_per_inventory,
     revenue_per_category,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-import pytest
 
 import sales_oracle as O
 from conftest import data_dir

@@ -60,10 +60,29 @@ def read_staged(spark: SparkSession, stg_dir: str) -> DataFrame:
 
 
 def staged_days(spark: SparkSession, stg_dir: str) -> DataFrame:
-    """Distinct ``ds`` values present in the staged zone (empty when it does not exist)."""
-    if not path_exists(spark, stg_dir):
-        return spark.createDataFrame([], "ds date")
-    return read_staged(spark, stg_dir).select("ds").distinct()
+    """Days present in the staged zone: ``ds=`` folders holding at least one data file.
+
+    Answered from the folder listing alone (one listing per day folder), so no
+    staged file is opened.
+    """
+    import datetime as dt
+
+    days = []
+    if path_exists(spark, stg_dir):
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(stg_dir)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not (status.isDirectory() and name.startswith("ds=")):
+                continue
+            files = [f.getPath().getName() for f in fs.listStatus(status.getPath())]
+            if any(not (f.startswith("_") or f.startswith(".")) for f in files):
+                try:
+                    days.append((dt.date.fromisoformat(name[3:]),))
+                except ValueError:
+                    continue
+    return spark.createDataFrame(days, "ds date")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

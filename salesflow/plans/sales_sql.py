@@ -123,3 +123,66 @@ SALES_RUNNING_TOTAL_BY_SHOP_SQL = _over_staged(sr.SALES_RUNNING_TOTAL_BY_SHOP_SQ
 SHOP_DAY_SALES_ROLLUP_SQL = _over_staged(sr.SHOP_DAY_SALES_ROLLUP_SQL)
 PRODUCT_WEEK_CUBE_SQL = _over_staged(sr.PRODUCT_WEEK_CUBE_SQL)
 PRODUCT_PAIRS_SAME_BASKET_SQL = _over_staged(sr.PRODUCT_PAIRS_SAME_BASKET_SQL)
+
+
+# DuckDB test that a JSON element ``e`` is a conforming sales record
+ELEMENT_OK_SQL = """COALESCE(
+      json_type(e) = 'OBJECT'
+      AND json_type(e, '$.client') = 'VARCHAR' AND json_type(e, '$.purchase_date') = 'VARCHAR'
+      AND json_type(e, '$.product') = 'VARCHAR' AND json_type(e, '$.price') IN ('BIGINT', 'UBIGINT')
+      AND TRY_CAST(json_extract_string(e, '$.price') AS HUGEINT) BETWEEN -2147483648 AND 2147483647, FALSE)"""
+
+REFETCH_CHANGES_SQL = f"""WITH {STAGING_CTES},
+good AS (SELECT shop_id, ds, run_id FROM runs WHERE conforming),
+tot AS (SELECT run_id, COUNT(*) AS records, SUM(price) AS price_total FROM records
+        WHERE run_id IN (SELECT run_id FROM good) GROUP BY 1),
+g AS (SELECT good.*, COALESCE(tot.records, 0)::BIGINT AS records, COALESCE(tot.price_total, 0)::BIGINT AS price_total
+      FROM good LEFT JOIN tot ON tot.run_id = good.run_id),
+l AS (SELECT *, LAG(run_id) OVER w AS prev_run_id, LAG(records) OVER w AS pr, LAG(price_total) OVER w AS pp
+      FROM g WINDOW w AS (PARTITION BY shop_id, ds ORDER BY run_id))
+SELECT shop_id, ds, run_id, prev_run_id, records, price_total,
+       (records - pr)::BIGINT AS records_delta, (price_total - pp)::BIGINT AS price_delta
+FROM l WHERE prev_run_id IS NOT NULL"""
+
+LATE_LANDING_DAYS_SQL = f"""WITH {STAGING_CTES},
+first_ok AS (SELECT shop_id, ds, MIN(run_id) AS run_id FROM runs WHERE ok GROUP BY 1, 2),
+started AS (SELECT run_id, MIN(fetched_at) AS first_ok_at FROM sales_pages GROUP BY 1),
+lagged AS (
+  SELECT f.shop_id, f.ds, s.first_ok_at,
+         FLOOR((epoch_us(s.first_ok_at) - epoch_us(f.ds::TIMESTAMP)) / 86400000000.0)::INTEGER AS lag_days
+  FROM first_ok f JOIN started s ON s.run_id = f.run_id)
+SELECT * FROM lagged WHERE lag_days >= 2"""
+
+_FIELD_CHECKS = [
+    ("client", "VARCHAR"), ("purchase_date", "VARCHAR"), ("product", "VARCHAR"), ("price", "INT"),
+]
+
+
+def _problem_case(column: str) -> str:
+    """CASE chain giving the first problem's reason (``column='reason'``) or field."""
+    parts = ["CASE WHEN json_type(e) IS DISTINCT FROM 'OBJECT' THEN " + ("'not_object'" if column == "reason" else "NULL")]
+    for name, kind in _FIELD_CHECKS:
+        path = f"'$.{name}'"
+        value = (lambda r: f"'{r}'") if column == "reason" else (lambda r, n=name: f"'{n}'")
+        parts.append(f"WHEN json_type(e, {path}) IS NULL THEN {value('missing_field')}")
+        parts.append(f"WHEN json_type(e, {path}) = 'NULL' THEN {value('null_field')}")
+        if kind == "VARCHAR":
+            parts.append(f"WHEN json_type(e, {path}) <> 'VARCHAR' THEN {value('wrong_type')}")
+        else:
+            parts.append(f"WHEN json_type(e, {path}) NOT IN ('BIGINT', 'UBIGINT') THEN {value('wrong_type')}")
+            parts.append(
+                f"WHEN TRY_CAST(json_extract_string(e, {path}) AS HUGEINT) NOT BETWEEN -2147483648 AND 2147483647 "
+                f"THEN {value('out_of_range')}"
+            )
+    return " ".join(parts) + " END"
+
+
+SALES_PAGE_QUARANTINE_SQL = f"""WITH {STAGING_CTES},
+landed AS (SELECT p.* FROM pg p JOIN runs r ON r.run_id = p.run_id
+           WHERE r.run_id = r.latest AND r.ok AND p.http_status = 200),
+not_arr AS (SELECT shop_id, ds, page, NULL::INTEGER AS position, 'not_array' AS reason, NULL::VARCHAR AS field
+            FROM landed WHERE n IS NULL),
+els AS (SELECT l.shop_id, l.ds, l.page, x.position, x.e FROM el x JOIN landed l ON l.run_id = x.run_id AND l.page = x.page),
+cls AS (SELECT shop_id, ds, page, position::INTEGER AS position,
+               {_problem_case('reason')} AS reason, {_problem_case('field')} AS field FROM els)
+SELECT * FROM not_arr UNION ALL SELECT * FROM cls WHERE reason IS NOT NULL"""

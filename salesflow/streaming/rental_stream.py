@@ -119,3 +119,26 @@ def rental_sessions_stream(spark: SparkSession, source: str, target: str, checkp
     writer = sessions.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(target))
     run_available_now(writer, checkpoint)
     return spark.read.parquet(target)
+
+
+# DuckDB statements of the final results over the whole tables
+RENTAL_STREAM_MERGE_SQL = """
+SELECT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY rental_id ORDER BY last_update DESC) AS k FROM rental)
+WHERE k = 1
+"""
+
+PAYMENT_STREAM_HOURLY_REVENUE_SQL = """
+SELECT to_timestamp(FLOOR(epoch(payment_date) / 3600) * 3600) AS window_start,
+       SUM(amount)::DECIMAL(15,2) AS revenue, COUNT(*)::BIGINT AS payments
+FROM payment GROUP BY 1
+"""
+
+RENTAL_STREAM_SESSIONS_SQL = """
+WITH o AS (SELECT customer_id, rental_date,
+                  LAG(rental_date) OVER (PARTITION BY customer_id ORDER BY rental_date) AS prev FROM rental),
+s AS (SELECT *, SUM(CASE WHEN prev IS NULL OR epoch_us(rental_date) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY customer_id ORDER BY rental_date ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT customer_id, MIN(rental_date) AS session_start, MAX(rental_date) AS session_end, COUNT(*)::BIGINT AS rentals
+FROM s GROUP BY customer_id, sid
+"""

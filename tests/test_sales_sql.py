@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_same
-from salesflow.plans import load_jobs, sales_jobs, sales_sql, stream_jobs
+from salesflow.plans import json_tree, load_jobs, sales_jobs, sales_sql, stream_jobs, tree_jobs
 
 BATCH = {
     "daily_sales_totals": sales_jobs.daily_sales_totals,
@@ -25,6 +25,9 @@ BATCH = {
     "daily_sales_load": load_jobs.daily_sales_load,
     "sales_backfill": load_jobs.sales_backfill,
     "sales_full_refresh": load_jobs.sales_full_refresh,
+    "refetch_changes": sales_jobs.refetch_changes,
+    "late_landing_days": sales_jobs.late_landing_days,
+    "sales_page_quarantine": load_jobs.sales_page_quarantine,
 }
 STREAMS = {
     "incremental_sales_stage": stream_jobs.incremental_sales_stage,
@@ -44,3 +47,16 @@ def test_batch_job_matches_sql(spark, name, scale):
 def test_stream_job_matches_sql(spark, name):
     folder = data_dir("sf0.01")
     assert_same(STREAMS[name](spark, folder), folder, getattr(sales_sql, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+@pytest.mark.parametrize("name", ["raw_file_catalog", "json_tree_rejects"])
+def test_tree_report_matches_sql(spark, name, scale):
+    folder = data_dir(scale)
+    assert_same(getattr(tree_jobs, name)(spark, folder), folder, getattr(json_tree, name.upper() + "_SQL"))
+
+
+def test_tree_records_match_sql(spark):
+    folder = data_dir("sf0.1")
+    records = json_tree.tree_records(spark.read.parquet(f"{folder}/landed_files.parquet"))
+    assert_same(records, folder, json_tree.JSON_TREE_TO_AVRO_SQL)

@@ -101,18 +101,9 @@ def test_hourly_revenue_and_sessions_match_sql(spark, scratch):
     for p in split_into_arrivals(pay, f"{scratch}/pay", 2, "payment_date"):
         arrive(p)
     hourly = rental_stream.hourly_revenue_stream(spark, f"{scratch}/pay", f"{scratch}/hourly", f"{scratch}/ck1")
-    assert_same(hourly, folder, """
-        SELECT to_timestamp(FLOOR(epoch(payment_date) / 3600) * 3600) AS window_start,
-               SUM(amount)::DECIMAL(15,2) AS revenue, COUNT(*)::BIGINT AS payments
-        FROM payment GROUP BY 1""")
+    assert_same(hourly, folder, rental_stream.PAYMENT_STREAM_HOURLY_REVENUE_SQL)
     rent = pd.read_parquet(f"{folder}/rental.parquet")
     for p in split_into_arrivals(rent, f"{scratch}/rent", 2, "rental_date"):
         arrive(p)
     sessions = rental_stream.rental_sessions_stream(spark, f"{scratch}/rent", f"{scratch}/sess", f"{scratch}/ck2")
-    assert_same(sessions, folder, """
-        WITH o AS (SELECT customer_id, rental_date,
-                          LAG(rental_date) OVER (PARTITION BY customer_id ORDER BY rental_date) AS prev FROM rental),
-        s AS (SELECT *, SUM(CASE WHEN prev IS NULL OR epoch_us(rental_date) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
-                      OVER (PARTITION BY customer_id ORDER BY rental_date ROWS UNBOUNDED PRECEDING) AS sid FROM o)
-        SELECT customer_id, MIN(rental_date) AS session_start, MAX(rental_date) AS session_end, COUNT(*)::BIGINT AS rentals
-        FROM s GROUP BY customer_id, sid""")
+    assert_same(sessions, folder, rental_stream.RENTAL_STREAM_SESSIONS_SQL)

@@ -69,12 +69,20 @@ def pagerank(
     weight = mw.groupBy("actor_id").agg(F.sum(F.col("n") - 1).alias("w"), F.count(F.lit(1)).alias("deg"))
     vertices = actor.select("actor_id").dropDuplicates()
     n_total = vertices.count()
+    w_total = weight.agg(F.sum("w")).first()[0] or 0
+    # start near the answer: a random walk on an undirected weighted graph
+    # visits each vertex in proportion to its weighted degree
+    start = F.lit((1 - damping) / n_total)
+    if w_total > 0:
+        start = start + F.lit(damping) * F.coalesce(F.col("w"), F.lit(0)) / F.lit(float(w_total))
+    else:
+        start = F.lit(1.0 / n_total)
     state = store.put(
         vertices.join(weight, "actor_id", "left").select(
             "actor_id",
             F.coalesce("w", F.lit(0)).cast("double").alias("w"),
             F.coalesce("deg", F.lit(0)).cast("double").alias("deg"),
-            F.lit(1.0 / n_total).alias("r"),
+            start.cast("double").alias("r"),
         )
     )
     for step in range(max_iter):

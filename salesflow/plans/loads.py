@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,11 +141,34 @@ def write_quarantine(log: DataFrame, quarantine_dir: str) -> DataFrame:
 def sales_full_refresh(log: DataFrame, stg_dir: str) -> LoadResult:
     """Rebuild the whole staged zone from the log, replacing everything under ``stg_dir``.
 
-    Validation happens in the same plan before any file is replaced: only
-    shop-days whose latest run succeeded and whose pages all conform are
-    written; the others are returned in ``rejected``.
+    Only shop-days whose latest run succeeded and whose pages all conform are
+    written; the others are returned in ``rejected``. The new table is built
+    completely beside the target before the target is replaced, so a failure
+    in validation or staging keeps the previous table readable.
     """
+    spark = log.sparkSession
     rl = ResponseLog(log)
-    write_staged(explode_records(rl.staged_pages()), stg_dir, replace="all")
+    # Phase 1: build the complete new table in a folder made by this run. Any
+    # failure while judging, parsing or writing leaves the target untouched.
+    fresh = f"{stg_dir.rstrip('/')}.refresh-{uuid.uuid4().hex[:12]}"
+    try:
+        write_staged(explode_records(rl.staged_pages()), fresh, replace="all")
+    except Exception:
+        _remove_own_folder(spark, fresh)
+        raise
+    # Phase 2: replace the target with a plain copy of the finished files. If
+    # this copy fails, the finished table stays at ``fresh`` for a rerun.
+    try:
+        write_staged(read_staged(spark, fresh), stg_dir, replace="all")
+    except Exception as err:
+        raise RuntimeError(f"replacing {stg_dir} failed; the complete new table is kept at {fresh}") from err
+    _remove_own_folder(spark, fresh)
     rejected = rl.latest().where(~F.col("conforming")).select("shop_id", "ds", "run_id", "status")
-    return LoadResult(rows=read_staged(log.sparkSession, stg_dir), rejected=rejected)
+    return LoadResult(rows=read_staged(spark, stg_dir), rejected=rejected)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

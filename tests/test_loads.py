@@ -111,3 +111,15 @@ def test_paths_are_checked(log, scratch):
         loads.daily_sales_load(log, "2024-03-15", f"{scratch}/a", f"{scratch}/a/stg")
     with pytest.raises(ValueError):
         loads.daily_sales_load(log, "2024-03-15", "", f"{scratch}/b")
+
+
+def test_failed_full_refresh_keeps_previous_table(spark, log, expected, scratch):
+    from pyspark.sql import functions as F
+
+    stg = f"{scratch}/stg"
+    loads.sales_full_refresh(log, stg)
+    failure = F.raise_error(F.lit("failure injected by the test")).cast("string")
+    broken = log.withColumn("body", F.when(F.col("page") > 0, failure).otherwise(F.col("body")))
+    with pytest.raises(Exception):
+        loads.sales_full_refresh(broken, stg)
+    assert sorted(tuple(r) for r in loads.read_staged(spark, stg).collect()) == expected

@@ -6,7 +6,8 @@
   days it touched, from everything stored for those days. A newer run that
   arrives late therefore replaces its shop-day's rows.
 * ``day_totals_stream`` keeps per-day record counts and price totals current
-  the same way, correcting a day in place when a later run changes it.
+  the same way, correcting a day when a later run changes it; the small
+  totals table is rewritten as a new version on each batch.
 
 The restaging batches are idempotent: repeated log rows collapse when pages
 are judged, so a batch replayed after a failure writes the same rows again.
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.operators.iterate import StateStore
 from salesflow.operators.sinks import path_exists, read_staged, write_staged
 from salesflow.plans.sales_reports import staged_records
 from salesflow.schema import RESPONSE_LOG_SCHEMA
@@ -82,21 +84,24 @@ def day_totals(staged: DataFrame) -> DataFrame:
 
 def day_totals_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Keep ``<work>/totals`` (ds, records, price_total) current from the log stream."""
-    log_store, totals_dir = f"{work}/log", f"{work}/totals"
+    log_store = f"{work}/log"
+    versions = StateStore(spark, "day-totals", keep=2, root=f"{work}/totals")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         days = _store_batch(batch, log_store)
-        if days:
-            totals = day_totals(staged_records(_stored_log(spark, log_store, days)))
-            (
-                totals.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("ds")
-                .parquet(totals_dir)
-            )
+        if not days:
+            return
+        fresh = day_totals(staged_records(_stored_log(spark, log_store, days)))
+        current = versions.latest()
+        if current is not None:
+            # one row per day: the whole table is rewritten, so a day whose
+            # records all disappear loses its row instead of keeping a stale one
+            fresh = current.where(~F.col("ds").isin(days)).unionByName(fresh)
+        versions.put(fresh.select("ds", "records", "price_total"))
 
     writer = stream_table(spark, source, RESPONSE_LOG_SCHEMA).writeStream.foreachBatch(process)
     run_available_now(writer, f"{work}/checkpoint")
-    if not path_exists(spark, totals_dir):
+    current = versions.latest()
+    if current is None:
         return spark.createDataFrame([], "ds date, records bigint, price_total bigint")
-    return spark.read.parquet(totals_dir).select("ds", "records", "price_total")
+    return current.select("ds", "records", "price_total")

@@ -107,3 +107,31 @@ def test_hourly_revenue_and_sessions_match_sql(spark, scratch):
         arrive(p)
     sessions = rental_stream.rental_sessions_stream(spark, f"{scratch}/rent", f"{scratch}/sess", f"{scratch}/ck2")
     assert_same(sessions, folder, rental_stream.RENTAL_STREAM_SESSIONS_SQL)
+
+
+def test_day_totals_drop_a_day_whose_newer_run_fails(spark, scratch):
+    import datetime as dt
+    import json
+
+    # made-up log: day D has one shop; its first run succeeds, a later run fails
+    good = json.dumps([{"client": "Ann", "purchase_date": "2024-03-01", "product": "Pen", "price": 4}])
+    t = pd.Timestamp("2024-03-02 01:00:00", tz="UTC")
+    d = dt.date(2024, 3, 1)
+    first = pd.DataFrame({
+        "shop_id": [1, 1], "ds": [d, d], "page": [1, 2], "attempt": [1, 1], "http_status": [200, 404],
+        "fetched_at": [t, t], "body": [good, None], "run_id": [10, 10],
+    })
+    later = pd.DataFrame({
+        "shop_id": [1], "ds": [d], "page": [1], "attempt": [1], "http_status": [500],
+        "fetched_at": [t], "body": pd.Series([None], dtype="string"), "run_id": [11],
+    })
+    for frame in (first, later):
+        for col, kind in (("page", "int32"), ("attempt", "int32"), ("http_status", "int32")):
+            frame[col] = frame[col].astype(kind)
+    os.makedirs(f"{scratch}/in", exist_ok=True)
+    first.to_parquet(f"{scratch}/in/a.parquet", index=False, coerce_timestamps="us")
+    out = sales_stream.day_totals_stream(spark, f"{scratch}/in", f"{scratch}/work")
+    assert [(r.records, r.price_total) for r in out.collect()] == [(1, 4)]
+    later.to_parquet(f"{scratch}/in/b.parquet", index=False, coerce_timestamps="us")
+    out = sales_stream.day_totals_stream(spark, f"{scratch}/in", f"{scratch}/work")
+    assert out.count() == 0

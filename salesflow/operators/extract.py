@@ -1,4 +1,4 @@
-"""Judge extraction runs from the paged API response log.
+"""Evaluate extraction runs from the paged API response log.
 
 The log has one row per HTTP response: ``shop_id, ds, page, attempt,
 http_status, fetched_at, body, run_id``. A run asks pages 1, 2, ... of one

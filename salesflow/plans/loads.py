@@ -55,7 +55,7 @@ def extract_to_raw(
 ) -> LoadResult:
     """Land every successful shop-day's pages, unchanged, in the raw zone.
 
-    Each shop-day is judged on its latest run. Failed shop-days land nothing and
+    Each shop-day is evaluated on its latest run. Failed shop-days land nothing and
     are returned in ``rejected`` with their status; other days still land. With
     ``days``, only those days are extracted and only their partitions replaced.
     """

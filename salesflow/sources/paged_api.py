@@ -3,7 +3,7 @@
 ``GET <url>?date=<YYYY-MM-DD>&page=<n>[&shop=<id>]`` with the bare token in the
 ``Authorization`` header. Pages 1, 2, ... are requested until a 404. The source
 yields the response log (one row per HTTP response, the schema of
-``sales_pages``), which ``salesflow.operators.extract`` judges and lands.
+``sales_pages``), which ``salesflow.operators.extract`` evaluates and lands.
 
 * One input partition per (shop, date); partitions run on the executors, so
   many days are fetched in parallel while the pages of one day stay serial

@@ -10,7 +10,7 @@
   totals table is rewritten as a new version on each batch.
 
 The restaging batches are idempotent: repeated log rows collapse when pages
-are judged, so a batch replayed after a failure writes the same rows again.
+are evaluated, so a batch replayed after a failure writes the same rows again.
 No watermark is used, so no late response is ever dropped.
 """
 

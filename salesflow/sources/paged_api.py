@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import zlib
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -45,6 +46,13 @@ def http_transport(url: str, params: dict, headers: dict, timeout: float):
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
+def new_run_id(shop, day: dt.date) -> int:
+    """A run id that grows with time (milliseconds, high bits) and differs between
+    shop-days started in the same millisecond (a hash of the shop-day, low 20 bits)."""
+    salt = zlib.crc32(f"{shop}|{day.isoformat()}".encode()) & 0xFFFFF
+    return (time.time_ns() // 1_000_000) << 20 | salt
+
+
 def parse_dates(text: str) -> list[dt.date]:
     """Comma-separated ISO dates, de-duplicated and sorted; anything else is an error."""
     if not text or not text.strip():
@@ -88,7 +96,7 @@ class PagedApiReader(DataSourceReader):
             raise PermissionError(f"API token variable {self.token_env} is unset or empty on this executor")
         headers = {"Authorization": token}
         for shop, day in partition.tasks:
-            run_id = time.time_ns() // 1000
+            run_id = new_run_id(shop, day)
             for page in range(1, self.max_pages + 1):
                 params = {"date": day.isoformat(), "page": page}
                 if shop is not None:

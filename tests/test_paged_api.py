@@ -76,3 +76,18 @@ def test_dates_are_validated():
     assert [d.isoformat() for d in parse_dates("2024-08-10, 2024-08-09,2024-08-10")] == ["2024-08-09", "2024-08-10"]
     with pytest.raises(ValueError):
         parse_dates("2024-8")
+
+
+def test_run_ids_differ_between_shop_days_and_grow():
+    import datetime as dt
+
+    from salesflow.sources.paged_api import new_run_id
+
+    day = dt.date(2024, 8, 9)
+    a, b = new_run_id(1, day), new_run_id(2, day)
+    assert a != b
+    assert new_run_id(1, day + dt.timedelta(days=1)) != a
+    import time
+
+    time.sleep(0.002)
+    assert new_run_id(1, day) > a

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.time import date_midnight_utc, whole_days_between
 from salesflow.operators.conform import explode_records, page_problems
-from salesflow.operators.extract import ResponseLog, distinct_responses
+from salesflow.operators.extract import ResponseLog, distinct_responses, landed_pages
 from salesflow.operators.sketches import heavy_hitters
 
 
@@ -85,7 +85,7 @@ def refetch_changes(log: DataFrame) -> DataFrame:
     rl = ResponseLog(log)
     good = rl.verdicts.where(F.col("conforming")).select("shop_id", "ds", "run_id", "pages")
     totals = (
-        explode_records(landed_pages_of(rl, good), keep=("run_id",))
+        explode_records(landed_pages(rl.facts, good), keep=("run_id",))
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("price").cast("long")).alias("price_total"))
     )
@@ -112,12 +112,6 @@ def refetch_changes(log: DataFrame) -> DataFrame:
     )
 
 
-def landed_pages_of(rl: ResponseLog, runs: DataFrame) -> DataFrame:
-    from salesflow.operators.extract import landed_pages
-
-    return landed_pages(rl.facts, runs)
-
-
 def sales_day_upsert(log: DataFrame) -> DataFrame:
     """Final staged table after merging runs in run_id order: each shop-day holds the records
     of its newest run that succeeded and conforms; a failing newer run keeps older rows."""

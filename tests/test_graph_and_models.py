@@ -144,7 +144,7 @@ def test_kmeans_fixed_point(spark):
     assert sorted(set(labels)) == [0, 1, 2, 3, 4]
     centres = np.stack([x[labels == k].mean(axis=0) for k in range(5)])
     nearest = np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
-    assert (nearest == labels).mean() >= 0.995
+    assert (nearest == labels).all()
 
 
 def test_recommendations_are_unseen(spark):

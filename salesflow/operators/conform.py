@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.json_checks import array_problems, as_array, parse_json, typed_record
+from salesflow.functions.record_rules import array_problems, as_array, parse_json, typed_record
 
 STAGED_COLUMNS = ("shop_id", "ds", "page", "position", "client", "purchase_date", "product", "price")
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.json_checks import array_conforms, as_array, parse_json
+from salesflow.functions.record_rules import array_conforms, as_array, parse_json
 
 LOG_COLUMNS = ("shop_id", "ds", "page", "attempt", "http_status", "fetched_at", "body", "run_id")
 

@@ -47,3 +47,11 @@ def sales_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def sales_page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table of the whole log to a fresh folder and read it back."""
     return loads.write_quarantine(_log(spark, folder), f"{new_work_dir(spark, 'quarantine')}/quarantine")
+
+
+def raw_zone_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the log's successful days in a fresh raw zone, then rebuild the staged table
+    from the raw zone alone, as a replay after a rule change would."""
+    work = new_work_dir(spark, "replay")
+    loads.extract_to_raw(_log(spark, folder), f"{work}/raw")
+    return loads.stage_raw(spark, f"{work}/raw", f"{work}/stg", replace="all").rows

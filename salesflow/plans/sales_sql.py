@@ -87,6 +87,7 @@ def _over_staged(report_sql: str) -> str:
 STAGED_RECORDS_SQL = f"WITH {STAGING_CTES} SELECT * FROM staged"
 
 SALES_FULL_REFRESH_SQL = STAGED_RECORDS_SQL
+RAW_ZONE_REPLAY_SQL = STAGED_RECORDS_SQL
 INCREMENTAL_SALES_STAGE_SQL = STAGED_RECORDS_SQL
 SALES_BACKFILL_SQL = f"WITH {STAGING_CTES} SELECT * FROM staged WHERE ds BETWEEN DATE '2024-03-01' AND DATE '2024-04-30'"
 DAILY_SALES_LOAD_SQL = f"WITH {STAGING_CTES} SELECT * FROM staged WHERE ds = DATE '2024-03-15'"

@@ -25,6 +25,7 @@ BATCH = {
     "daily_sales_load": load_jobs.daily_sales_load,
     "sales_backfill": load_jobs.sales_backfill,
     "sales_full_refresh": load_jobs.sales_full_refresh,
+    "raw_zone_replay": load_jobs.raw_zone_replay,
     "refetch_changes": sales_jobs.refetch_changes,
     "late_landing_days": sales_jobs.late_landing_days,
     "sales_page_quarantine": load_jobs.sales_page_quarantine,

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesflow.session import ensure_checkpoint_dir
+
 
 def _reduce(counts: dict, k: int) -> dict:
     """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
@@ -73,16 +75,12 @@ def heavy_hitters(
     """
     error = error if error is not None else support / 4.0
     k = int(math.ceil(1.0 / error))
-    parts = misra_gries_partitions(df, item_col, k)
-    total = parts.where(F.col("is_total")).agg(F.sum("rows").alias("_n")).withColumn("_j", F.lit(1))
-    per_item = (
-        parts.where(~F.col("is_total"))
-        .groupBy("item")
-        .agg(F.sum("count").alias("est"))
-        .withColumn("_j", F.lit(1))
-    )
-    # ``total`` is one row: a broadcast join on a constant key
-    joined = per_item.join(F.broadcast(total), "_j")
-    return joined.where(F.col("est") >= F.lit(support - error) * F.col("_n")).select(
+    ensure_checkpoint_dir(df.sparkSession)
+    # the summaries (at most k rows per partition) are written once, then read
+    # for both the total row count and the per-item estimates
+    parts = misra_gries_partitions(df, item_col, k).checkpoint(eager=True)
+    n = parts.where(F.col("is_total")).agg(F.sum("rows")).first()[0] or 0
+    per_item = parts.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("est"))
+    return per_item.where(F.col("est") >= F.lit((support - error) * n)).select(
         F.col("item").alias(item_col), F.col("est").cast("long").alias(est_col)
     )

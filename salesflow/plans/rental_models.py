@@ -108,12 +108,14 @@ def daily_store_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFr
         .groupBy("store_id", "day")
         .agg(F.sum("revenue").cast("double").alias("revenue"))
     )
-    bounds = per_store_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    stores = per_store_day.select("store_id").dropDuplicates()
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    # the calendar has one row per day of the data's span: a bounded broadcast
-    grid = stores.withColumn("_j", F.lit(1)).join(F.broadcast(calendar.withColumn("_j", F.lit(1))), "_j")
-    return grid.drop("_j").join(per_store_day, ["store_id", "day"], "left").select(
+    lo, hi = per_store_day.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
+        return per_store_day.select("store_id", "day", "revenue")
+    # every store gets the full calendar of the data's span (two dates)
+    grid = per_store_day.select("store_id").dropDuplicates().select(
+        "store_id", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))).alias("day")
+    )
+    return grid.join(per_store_day, ["store_id", "day"], "left").select(
         "store_id", "day", F.coalesce("revenue", F.lit(0.0)).alias("revenue")
     )
 

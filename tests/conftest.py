@@ -11,15 +11,15 @@ import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
 
-# made-up API token for the tests, set before Spark starts so Python workers inherit it
-TEST_TOKEN_ENV = "SALESFLOW_TEST_API_TOKEN"
-os.environ.setdefault(TEST_TOKEN_ENV, "secret-for-test")
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
+for folder in (ROOT, ROOT / "tests"):
+    if str(folder) not in sys.path:
+        sys.path.insert(0, str(folder))
 
+from table_folders import TEST_TOKEN_ENV  # after the path is set
 
-def data_dir(scale: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{scale}"
+# made-up API token for the tests, set before Spark starts so Python workers inherit it
+os.environ.setdefault(TEST_TOKEN_ENV, "secret-for-test")
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(ROOT), str(ROOT / "tests"), os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")

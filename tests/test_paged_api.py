@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import TEST_TOKEN_ENV
+from table_folders import TEST_TOKEN_ENV
 from salesflow.operators.extract import ResponseLog
 from salesflow.sources.paged_api import parse_dates, read_sales_api
 

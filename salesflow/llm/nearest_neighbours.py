@@ -159,10 +159,10 @@ def nearest_neighbours(
     found = left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(
         _nearest_in_block(k), "query_id long, against array<double>, vec_ids array<long>"
     )
-    # at most k rows of each block reach this; a vector found in several tables counts once
-    best = found.groupBy("query_id").agg(
-        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("against", "vec_ids"))))), 1, k).alias("best")
-    )
+    # at most k rows of each block reach this; a vector found in several tables counts once, and its
+    # entries are next to each other once sorted, so the first k * tables hold the k nearest
+    hits = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("against", "vec_ids"))))
+    best = found.groupBy("query_id").agg(F.slice(F.array_distinct(F.slice(hits, 1, k * tables)), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("hit.vec_ids").alias("vec_id"), (-F.col("hit.against")).alias("score")
     )

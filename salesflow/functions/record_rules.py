@@ -13,7 +13,7 @@ matched by name; other fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The sales record schema: field name, Avro type.
@@ -29,8 +29,20 @@ INT_MAX = 2147483647
 
 
 def parse_json(text: Column) -> Column:
-    """VARIANT of the text, or NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, or NULL when the text is not one valid JSON value.
+
+    Spark's parser stops after the first value. Inside brackets, whatever follows
+    makes a second element or an error; as the value of a field, it makes an error.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & named.isNotNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Valid JSON may repeat a key in an object; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def as_array(v: Column) -> Column:
@@ -65,6 +77,9 @@ def record_problem(e: Column, fields=SALES_FIELDS) -> Column:
         if avro_type == "string":
             expr = expr.when(_kind(sub) != F.lit("STRING"), problem("wrong_type", name))
         else:
+            whole = F.try_variant_get(sub, "$", "decimal(38,0)")
+            beyond = _kind(sub).rlike(r"^DECIMAL\(\d+,0\)$") & (F.abs(whole) > F.lit(2**63 - 1))
+            expr = expr.when(beyond, problem("out_of_range", name))
             expr = expr.when(_kind(sub) != F.lit("BIGINT"), problem("wrong_type", name))
             value = F.try_variant_get(sub, "$", "bigint")
             expr = expr.when(

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.record_rules import array_conforms, as_array, parse_json
+from salesflow.functions.record_rules import accept_repeated_keys, array_conforms, as_array, parse_json
 
 LOG_COLUMNS = ("shop_id", "ds", "page", "attempt", "http_status", "fetched_at", "body", "run_id")
 
@@ -40,7 +40,8 @@ def final_responses(log: DataFrame) -> DataFrame:
     """
     n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = Window.partitionBy("run_id", "page").orderBy(F.desc("attempt"))
-    spread = log.repartition(n, "run_id", "page")
+    # filtering here keeps both branches of later joins alike, so Spark shuffles the log once
+    spread = log.where(F.col("run_id").isNotNull() & F.col("page").isNotNull()).repartition(n, "run_id", "page")
     return spread.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -142,6 +143,7 @@ class ResponseLog:
     """The response log with its page facts and run verdicts, built once per job."""
 
     def __init__(self, log: DataFrame):
+        accept_repeated_keys(log.sparkSession)
         self.log = log.select(*LOG_COLUMNS)
         self.facts = page_facts(final_responses(self.log))
         self.verdicts = run_verdicts(self.facts)

@@ -5,7 +5,7 @@ materialising actor pairs (quadratic in a film's cast), every algorithm here
 passes messages actor -> film -> actor over the membership rows, so one
 iteration costs two joins and two aggregations over ``film_actor``:
 
-* connected components by min-label propagation,
+* connected components by alternating star steps,
 * weighted PageRank, where an edge's weight is the number of shared films,
 * breadth-first hop counts from one actor.
 
@@ -16,9 +16,12 @@ iteration's plan small and cuts the lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.operators.components import linked_components
 from salesflow.operators.iterate import StateStore
 
 
@@ -28,31 +31,19 @@ def membership(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
     return film_actor.select("actor_id", "film_id").dropDuplicates().join(vertices, "actor_id", "left_semi")
 
 
-def connected_components(actor: DataFrame, film_actor: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
     """``actor_id, component, size``: component is the smallest actor_id reachable."""
     m = StateStore(actor.sparkSession, "components-graph").put(membership(actor, film_actor))
-    store = StateStore(actor.sparkSession, "components")
-    labels = store.put(actor.select("actor_id").dropDuplicates().withColumn("component", F.col("actor_id")))
-    for step in range(max_iter):
-        film_min = m.join(labels, "actor_id").groupBy("film_id").agg(F.min("component").alias("fl"))
-        reached = m.join(film_min, "film_id").groupBy("actor_id").agg(F.min("fl").alias("fl"))
-        updated = labels.join(reached, "actor_id", "left").select(
-            "actor_id",
-            F.least("component", F.coalesce("fl", F.col("component"))).alias("component"),
-            (F.coalesce("fl", F.col("component")) < F.col("component")).alias("_changed"),
-        )
-        updated = store.put(updated)
-        changed = updated.agg(F.max(F.col("_changed").cast("int"))).first()[0]
-        labels = updated.select("actor_id", "component")
-        if not changed:
-            break
+    # one link from each actor of a film to its first actor connects the whole cast
+    first = m.groupBy("film_id").agg(F.min("actor_id").alias("first"))
+    linked = linked_components(m.join(first, "film_id").select("actor_id", "first")).withColumnRenamed("node", "actor_id")
+    vertices = actor.select("actor_id").dropDuplicates()
+    labels = vertices.join(linked, "actor_id", "left").select("actor_id", F.coalesce("component", "actor_id").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("actor_id", "component", F.col("size").cast("long"))
 
 
-def pagerank(
-    actor: DataFrame, film_actor: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300
-) -> DataFrame:
+def pagerank(actor: DataFrame, film_actor: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """``actor_id, pagerank`` on the co-star graph weighted by shared films.
 
     An actor's rank flows to each co-star in proportion to the films they
@@ -85,7 +76,7 @@ def pagerank(
             start.cast("double").alias("r"),
         )
     )
-    for step in range(max_iter):
+    for step in count():
         q = state.select("actor_id", F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(0.0).alias("q"))
         film_sum = mw.join(q, "actor_id").groupBy("film_id").agg(F.sum("q").alias("s"))
         inflow = mw.join(film_sum, "film_id").groupBy("actor_id").agg(F.sum("s").alias("s_sum"))
@@ -116,7 +107,7 @@ def pagerank(
     return state.select("actor_id", F.col("r").alias("pagerank"))
 
 
-def hops_from(actor: DataFrame, film_actor: DataFrame, source: int, max_iter: int = 1000) -> DataFrame:
+def hops_from(actor: DataFrame, film_actor: DataFrame, source: int) -> DataFrame:
     """``actor_id, hops``: shortest co-star distance from ``source`` to each reachable actor."""
     spark = actor.sparkSession
     graph = StateStore(spark, "hops-graph", keep=10)
@@ -127,7 +118,7 @@ def hops_from(actor: DataFrame, film_actor: DataFrame, source: int, max_iter: in
     )
     frontier = visited
     seen_films = frontier.sparkSession.createDataFrame([], "film_id long")
-    for depth in range(1, max_iter + 1):
+    for depth in count(1):
         films = m.join(frontier.select("actor_id"), "actor_id").select("film_id").dropDuplicates()
         films = frontier_store.put(films.join(seen_films, "film_id", "left_anti"))
         if films.limit(1).count() == 0:

@@ -26,7 +26,9 @@ def kmeans_segments(features: DataFrame, id_col: str, cols: list[str], k: int =
     scaled = scaled.select(id_col, "features").cache()
     best = None
     for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0, featuresCol="features", predictionCol="segment").fit(scaled)
+        rounds = 500
+        while (model := KMeans(k=k, seed=seed, maxIter=rounds, tol=0.0, featuresCol="features", predictionCol="segment").fit(scaled)).summary.numIter >= rounds:
+            rounds *= 2  # the centres were still moving
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)

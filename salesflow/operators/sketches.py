@@ -1,86 +1,28 @@
-"""Approximate frequency operators with bounded memory.
-
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters per
-partition while streaming that partition's Arrow batches, then adds the
-summaries up per item. Each summary undercounts an item by at most
-``n_p / (k + 1)`` where ``n_p`` is the partition's row count, so the merged
-estimate undercounts by at most ``N / (k + 1)`` overall. Memory per task is
-``O(k + batch)``, independent of how many distinct items exist.
-"""
+"""Frequent items in one pass with bounded memory, by Spark's own sketch."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from salesflow.session import ensure_checkpoint_dir
-
-
-def _reduce(counts: dict, k: int) -> dict:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {item: c - cut for item, c in counts.items() if c > cut}
-
-
-def misra_gries_partitions(df: DataFrame, item_col: str, k: int) -> DataFrame:
-    """Per-partition summaries: rows ``(item, count, rows)``; ``rows`` is set on one
-    extra row per partition (item NULL, count 0) that carries the partition size."""
-    item_type = df.schema[item_col].dataType
-    schema = T.StructType([
-        T.StructField("item", item_type),
-        T.StructField("count", T.LongType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ])
-
-    def summarise(batches):
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for item, c in pdf[item_col].value_counts(dropna=True).items():
-                counts[item] = counts.get(item, 0) + int(c)
-            counts = _reduce(counts, k)
-        out = pd.DataFrame({
-            "item": list(counts.keys()) + [None],
-            "count": [int(c) for c in counts.values()] + [0],
-            "rows": [0] * len(counts) + [rows],
-            "is_total": [False] * len(counts) + [True],
-        })
-        yield out
-
-    return df.select(item_col).mapInPandas(summarise, schema)
 
 
 def heavy_hitters(
-    df: DataFrame,
-    item_col: str,
-    support: float,
-    error: float | None = None,
-    est_col: str = "est_count",
+    df: DataFrame, item_col: str, support: float, error: float | None = None, est_col: str = "est_count",
 ) -> DataFrame:
     """Items holding at least ``support`` of all rows, each with an estimated count.
 
-    With ``error`` (default ``support / 4``) the summaries keep
-    ``ceil(1 / error)`` counters, so estimates are within ``error * N`` below
-    the truth. Items are reported when the estimate reaches
-    ``(support - error) * N``: every item at ``support`` or above is reported
-    and none below ``support - 2 * error``.
+    The sketch tracks enough items for estimates within ``error`` (default
+    ``support / 4``) of the number of rows. Items are reported when the estimate
+    reaches ``support - error``: every item at ``support`` or above is reported and
+    none below ``support - 2 * error``. Null items are not reported.
     """
     error = error if error is not None else support / 4.0
-    k = int(math.ceil(1.0 / error))
-    ensure_checkpoint_dir(df.sparkSession)
-    # the summaries (at most k rows per partition) are written once, then read
-    # for both the total row count and the per-item estimates
-    parts = misra_gries_partitions(df, item_col, k).checkpoint(eager=True)
-    n = parts.where(F.col("is_total")).agg(F.sum("rows")).first()[0] or 0
-    per_item = parts.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("est"))
-    return per_item.where(F.col("est") >= F.lit((support - error) * n)).select(
-        F.col("item").alias(item_col), F.col("est").cast("long").alias(est_col)
+    tracked = math.ceil(3.5 / error)
+    most = math.ceil(1 / (support - 2 * error))
+    found = df.agg(F.expr(f"approx_top_k(`{item_col}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    items = found.select("n", F.explode("top").alias("t")).where(F.col("t.item").isNotNull())
+    return items.where(F.col("t.count") >= (support - error) * F.col("n")).select(
+        F.col("t.item").alias(item_col), F.col("t.count").cast("long").alias(est_col)
     )

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.functions.record_rules import accept_repeated_keys
 from salesflow.operators.conform import explode_records, page_problems
 from salesflow.operators.extract import ResponseLog
-from salesflow.operators.sinks import read_raw_pages, read_staged, staged_days, write_raw_pages, write_staged
+from salesflow.operators.sinks import read_raw_pages, read_staged, staged_days, store_report, write_raw_pages, write_staged
 
 
 @dataclass
@@ -24,7 +24,7 @@ class LoadResult:
     """What a load job wrote and what it refused."""
 
     rows: DataFrame  # the target's rows for the days the job covered
-    rejected: DataFrame  # shop-days (or days) not loaded, with a reason
+    rejected: DataFrame  # shop-days (or days) not loaded, with a reason; kept in ``<target>.refused``
 
 
 def _check_paths(*paths: str) -> None:
@@ -61,10 +61,11 @@ def extract_to_raw(
     """
     _check_token(token_env)
     rl = ResponseLog(_only_days(log, days))
-    write_raw_pages(rl.landed().select("shop_id", "ds", "page", "body"), raw_dir, replace="days")
+    covered = [_as_date(d) for d in days] if days is not None else [r.ds for r in log.select("ds").distinct().collect()]
+    write_raw_pages(rl.landed().select("shop_id", "ds", "page", "body"), raw_dir, replace="days", days=covered)
     rejected = rl.latest().where(F.col("status") != "ok").select("shop_id", "ds", "run_id", "status")
     landed = read_raw_pages(log.sparkSession, raw_dir)
-    return LoadResult(rows=_only_days(landed, days), rejected=rejected)
+    return LoadResult(rows=_only_days(landed, days), rejected=store_report(rejected, raw_dir))
 
 
 def _only_days(df: DataFrame, days: list | None) -> DataFrame:
@@ -80,12 +81,14 @@ def stage_raw(spark: SparkSession, raw_dir: str, stg_dir: str, days: list | None
     ``rejected`` lists every failing page or element of the non-conforming
     shop-days with page, position, reason and field.
     """
+    accept_repeated_keys(spark)
+    covered = [_as_date(d) for d in days] if days is not None else [r.ds for r in staged_days(spark, raw_dir).collect()]
     pages = _only_days(read_raw_pages(spark, raw_dir), days)
     problems = page_problems(pages)
     bad_days = problems.select("shop_id", "ds").dropDuplicates()
     good_pages = pages.join(bad_days, ["shop_id", "ds"], "left_anti")
-    write_staged(explode_records(good_pages), stg_dir, replace=replace)
-    return LoadResult(rows=_only_days(read_staged(spark, stg_dir), days), rejected=problems)
+    write_staged(explode_records(good_pages), stg_dir, replace=replace, days=covered)
+    return LoadResult(rows=_only_days(read_staged(spark, stg_dir), days), rejected=store_report(problems, stg_dir))
 
 
 def daily_sales_load(
@@ -135,40 +138,18 @@ def write_quarantine(log: DataFrame, quarantine_dir: str) -> DataFrame:
         .partitionBy("ds")
         .parquet(quarantine_dir)
     )
-    return log.sparkSession.read.parquet(quarantine_dir).select("shop_id", "ds", "page", "position", "reason", "field")
+    return log.sparkSession.read.schema(problems.schema).parquet(quarantine_dir).select(*problems.columns)
 
 
 def sales_full_refresh(log: DataFrame, stg_dir: str) -> LoadResult:
     """Rebuild the whole staged zone from the log, replacing everything under ``stg_dir``.
 
     Only shop-days whose latest run succeeded and whose pages all conform are
-    written; the others are returned in ``rejected``. The new table is built
-    completely beside the target before the target is replaced, so a failure
-    in validation or staging keeps the previous table readable.
+    written; the others are reported in ``rejected``. The new table is built
+    completely beside the target and put in its place by rename, so a failure at
+    any point leaves the previous table whole.
     """
-    spark = log.sparkSession
     rl = ResponseLog(log)
-    # Phase 1: build the complete new table in a folder made by this run. Any
-    # failure while judging, parsing or writing leaves the target untouched.
-    fresh = f"{stg_dir.rstrip('/')}.refresh-{uuid.uuid4().hex[:12]}"
-    try:
-        write_staged(explode_records(rl.staged_pages()), fresh, replace="all")
-    except Exception:
-        _remove_own_folder(spark, fresh)
-        raise
-    # Phase 2: replace the target with a plain copy of the finished files. If
-    # this copy fails, the finished table stays at ``fresh`` for a rerun.
-    try:
-        write_staged(read_staged(spark, fresh), stg_dir, replace="all")
-    except Exception as err:
-        raise RuntimeError(f"replacing {stg_dir} failed; the complete new table is kept at {fresh}") from err
-    _remove_own_folder(spark, fresh)
-    rejected = rl.latest().where(~F.col("conforming")).select("shop_id", "ds", "run_id", "status")
-    return LoadResult(rows=read_staged(spark, stg_dir), rejected=rejected)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    write_staged(explode_records(rl.staged_pages()), stg_dir, replace="all")
+    refused = rl.latest().where(~F.col("conforming")).select("shop_id", "ds", "run_id", "status")
+    return LoadResult(rows=read_staged(log.sparkSession, stg_dir), rejected=store_report(refused, stg_dir))

@@ -978,8 +978,11 @@ def load_watermark(spark, path: str, default: str) -> str:
 
     if not path_exists(spark, path):
         return default
-    row = spark.read.parquet(path).select(F.date_format(F.col("watermark"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("w")).first()
-    return row.w if row is not None and row.w is not None else default
+    row = spark.read.parquet(path).select(F.unix_micros("watermark").alias("micros")).first()
+    if row is None or row.micros is None:
+        return default
+    # whole microseconds since 1970 in UTC do not depend on the session's time zone
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=row.micros)).isoformat(timespec="microseconds")
 
 
 def film_co_rental_pairs(rental, inventory, shared_account: int = 1, min_customers: int = 3) -> DataFrame:

@@ -9,7 +9,8 @@ yields the response log (one row per HTTP response, the schema of
   many days are fetched in parallel while the pages of one day stay serial
   (only a 404 reveals the last page). ``max_parallel`` caps the partitions.
 * A failed request (5xx, 429, network error) is retried ``retries`` times
-  (default 1); each attempt is logged. A 404 or any other status ends the day.
+  (default 1) after ``retry_wait`` seconds (default 300); each attempt is logged.
+  A 404 or any other status ends the day, however many pages it has.
 * The token is read from the environment variable named by ``token_env``, so it
   never appears in plans or logs; a missing token fails before any request.
 * ``transport`` (a callable ``(url, params, headers, timeout) -> (status, text)``)
@@ -19,6 +20,7 @@ yields the response log (one row per HTTP response, the schema of
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import time
 import zlib
@@ -29,7 +31,13 @@ SCHEMA = (
     "shop_id bigint, ds date, page int, attempt int, http_status int, "
     "fetched_at timestamp, body string, run_id bigint"
 )
-RETRYABLE = {429, 500, 502, 503, 504}
+#: Logged for a request that got no response.
+NETWORK_ERROR = 599
+
+
+def is_retryable(status: int) -> bool:
+    """Too many requests, any server error, or no response at all."""
+    return status == 429 or status >= 500
 
 
 def http_transport(url: str, params: dict, headers: dict, timeout: float):
@@ -80,7 +88,7 @@ class PagedApiReader(DataSourceReader):
         self.token_env = token_env
         self.retries = int(options.get("retries", "1"))
         self.timeout = float(options.get("timeout", "30"))
-        self.max_pages = int(options.get("max_pages", "10000"))
+        self.retry_wait = float(options.get("retry_wait", "300"))
         self.max_parallel = int(options.get("max_parallel", "64"))
         self.transport = transport
 
@@ -97,7 +105,7 @@ class PagedApiReader(DataSourceReader):
         headers = {"Authorization": token}
         for shop, day in partition.tasks:
             run_id = new_run_id(shop, day)
-            for page in range(1, self.max_pages + 1):
+            for page in itertools.count(1):
                 params = {"date": day.isoformat(), "page": page}
                 if shop is not None:
                     params["shop"] = shop
@@ -106,14 +114,14 @@ class PagedApiReader(DataSourceReader):
                     try:
                         status, body = transport(self.url, params, headers, self.timeout)
                     except OSError as err:
-                        status, body = 599, str(err)
+                        status, body = NETWORK_ERROR, str(err)
                     yield (shop, day, page, attempt, status, dt.datetime.now(dt.timezone.utc), body, run_id)
-                    if status not in RETRYABLE:
+                    if not is_retryable(status):
                         break
+                    if attempt <= self.retries:
+                        time.sleep(self.retry_wait)
                 if status != 200:
                     break
-            else:
-                raise RuntimeError(f"more than {self.max_pages} pages for {day}")
 
 
 class PagedApiSource(DataSource):

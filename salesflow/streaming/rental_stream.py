@@ -103,9 +103,8 @@ def hourly_revenue_stream(spark: SparkSession, source: str, target: str, checkpo
 
 
 # A session continues while the next rental is at most 30 minutes after the
-# previous one; Spark closes a session window strictly before start + gap, so
-# the gap is 30 minutes plus one microsecond (the timestamp resolution).
-SESSION_GAP = "30 minutes 1 microsecond"
+# previous one; Spark joins session windows that touch.
+SESSION_GAP = "30 minutes"
 
 
 def rental_sessions_stream(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:

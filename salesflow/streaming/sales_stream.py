@@ -62,7 +62,7 @@ def incremental_stage(spark: SparkSession, source: str, work: str) -> DataFrame:
     def process(batch: DataFrame, batch_id: int) -> None:
         days = _store_batch(batch, log_store)
         if days:
-            write_staged(staged_records(_stored_log(spark, log_store, days)), stg_dir, replace="days")
+            write_staged(staged_records(_stored_log(spark, log_store, days)), stg_dir, replace="days", days=days)
 
     writer = stream_table(spark, source, RESPONSE_LOG_SCHEMA).writeStream.foreachBatch(process)
     run_available_now(writer, f"{work}/checkpoint")

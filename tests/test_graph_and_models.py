@@ -225,3 +225,21 @@ def test_forecast_backtest(spark):
         assert model_err <= naive_err * 1.5 + 1e-9
     out = rental_jobs.daily_revenue_forecast(spark, folder).toPandas()
     assert out.groupby("store_id").size().eq(30).all()
+
+
+def test_a_long_chain_of_actors_is_one_component(spark):
+    from salesflow.operators.graph import connected_components
+
+    n = 130
+    actor = spark.createDataFrame([(i,) for i in range(n)], "actor_id long")
+    cast = spark.createDataFrame([(i + j, i) for i in range(n - 1) for j in (0, 1)], "actor_id long, film_id long")
+    assert {tuple(r) for r in connected_components(actor, cast).collect()} == {(i, 0, n) for i in range(n)}
+
+
+def test_frequent_items_with_more_items_than_the_sketch_tracks(spark):
+    from salesflow.operators.sketches import heavy_hitters
+
+    df = spark.range(200_000).selectExpr("CASE WHEN id % 20 = 0 THEN 'often' WHEN id % 125 = 1 THEN 'less' ELSE CAST(id AS STRING) END AS item")
+    true = {r.item: r["count"] for r in df.groupBy("item").count().where("count > 1").collect()}
+    found = {r.item: r.est_count for r in heavy_hitters(df, "item", 0.02).collect()}
+    assert set(found) == {"often"} and abs(found["often"] - true["often"]) <= 0.005 * 200_000

@@ -13,6 +13,7 @@ import pytest
 import sales_oracle as O
 from table_folders import data_dir
 from salesflow.operators.sinks import AVRO_FORMAT, read_raw_pages
+from salesflow.operators import sinks
 from salesflow.plans import loads
 
 
@@ -123,3 +124,70 @@ def test_failed_full_refresh_keeps_previous_table(spark, log, expected, scratch)
     with pytest.raises(Exception):
         loads.sales_full_refresh(broken, stg)
     assert sorted(tuple(r) for r in loads.read_staged(spark, stg).collect()) == expected
+
+
+PAGE = '[{"client": "Ann", "purchase_date": "2024-03-15", "product": "Lamp", "price": 7}]'
+LOG_SCHEMA = "shop_id long, ds date, page int, attempt int, http_status int, fetched_at timestamp, body string, run_id long"
+
+
+def run_rows(run_id: int, *statuses: int, body: str = PAGE, day: int = 15) -> list[tuple]:
+    """Responses of one made-up run."""
+    return [(1, dt.date(2024, 3, day), page, 1, status, dt.datetime(2024, 3, 20), body, run_id) for page, status in enumerate(statuses, 1)]
+
+
+def test_a_day_that_fails_later_is_emptied(spark, scratch):
+    raw, stg = f"{scratch}/raw", f"{scratch}/stg"
+    good = run_rows(1, 200, 404) + run_rows(2, 200, 404, day=16)
+    loads.extract_to_raw(spark.createDataFrame(good, LOG_SCHEMA), raw)
+    assert loads.stage_raw(spark, raw, stg).rows.count() == 2
+    failing = spark.createDataFrame(good + run_rows(3, 200, 500), LOG_SCHEMA)
+    assert loads.daily_sales_load(failing, "2024-03-15", raw, stg).rows.count() == 0
+    assert [r.ds.day for r in loads.read_staged(spark, stg).collect()] == [16]
+    reported = spark.read.parquet(f"{raw}.refused").collect()
+    assert [(r.ds.day, r.run_id, r.status) for r in reported] == [(15, 3, "failed_500")]
+
+
+def test_failed_swap_keeps_the_table(spark, scratch, monkeypatch):
+    stg = f"{scratch}/stg"
+    log = spark.createDataFrame(run_rows(1, 200, 404), LOG_SCHEMA)
+    loads.sales_full_refresh(log, stg)
+    real = sinks._file_system
+
+    class Stubborn:
+        """A file system on which the new table cannot be moved."""
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def rename(self, a, b):
+            return False if ".new-" in a.toString() else self.fs.rename(a, b)
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+    monkeypatch.setattr(sinks, "_file_system", lambda spark, path: (Stubborn(real(spark, path)[0]), real(spark, path)[1]))
+    with pytest.raises(OSError):
+        loads.sales_full_refresh(spark.createDataFrame(run_rows(2, 200, 200, 404), LOG_SCHEMA), stg)
+    assert loads.read_staged(spark, stg).count() == 1
+
+
+def test_quarantine_of_a_clean_feed(spark, scratch):
+    log = spark.createDataFrame(run_rows(1, 200, 404), LOG_SCHEMA)
+    assert loads.write_quarantine(log, f"{scratch}/quarantine").count() == 0
+
+
+@pytest.mark.parametrize("body, status", [(PAGE + "[2]", "bad_json"), (PAGE[:-2] + ', "price": 8}]', "ok"), ("", "bad_json"), ("[]]", "bad_json")])
+def test_whole_bodies_are_checked(spark, body, status):
+    log = spark.createDataFrame(run_rows(1, 200, 404, body=body), LOG_SCHEMA)
+    assert loads.ResponseLog(log).latest().first().status == status
+
+
+def test_stream_result_does_not_depend_on_the_split(spark, scratch):
+    from salesflow.streaming.sales_stream import incremental_stage
+
+    good, failing = run_rows(1, 200, 404), run_rows(2, 200, 500)
+    source = f"{scratch}/log"
+    for part in (good, failing):
+        spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        rows = incremental_stage(spark, source, f"{scratch}/stream").count()
+    assert rows == incremental_stage(spark, source, f"{scratch}/at-once").count() == 0

@@ -48,7 +48,7 @@ def test_pages_until_404_with_empty_middle_page(spark):
 
 def test_retry_once_then_success_or_failure(spark):
     script = {("2024-08-09", 1): [(500, "{}"), (200, PAGE)]}
-    ok = read(spark, script, "2024-08-09", retries=1)
+    ok = read(spark, script, "2024-08-09", retries=1, retry_wait=0)
     assert sorted((r.page, r.attempt, r.http_status) for r in ok.collect()) == [(1, 1, 500), (1, 2, 200), (2, 1, 404)]
     assert statuses(ok) == {"2024-08-09": "ok"}
     failed = read(spark, {("2024-08-09", 1): [(500, "{}"), (200, PAGE)]}, "2024-08-09", retries=0)
@@ -64,10 +64,22 @@ def test_failures(spark):
     assert statuses(log) == {"2024-08-09": "no_data", "2024-08-10": "failed_204", "2024-08-11": "bad_json"}
 
 
-def test_endless_pages_and_missing_token(spark):
-    endless = {("2024-08-09", p): [(200, PAGE)] for p in range(1, 20)}
-    with pytest.raises(Exception, match="more than 5 pages"):
-        read(spark, endless, "2024-08-09", max_pages=5).collect()
+def test_network_errors_and_any_server_error_are_retried(spark):
+    calls = {}
+
+    def transport(url, params, headers, timeout):
+        calls[params["page"]] = n = calls.get(params["page"], 0) + 1
+        if params["page"] == 1 and n == 1:
+            raise ConnectionResetError("made up for the test")
+        return {1: (200, PAGE), 2: (200, PAGE) if n > 1 else (520, "")}.get(params["page"], (404, ""))
+
+    log = read_sales_api(spark, "http://api.invalid/sales", "2024-08-09", token_env=TEST_TOKEN_ENV, transport=transport, retry_wait=0).collect()
+    assert [(r.page, r.http_status) for r in log] == [(1, 599), (1, 200), (2, 520), (2, 200), (3, 404)]
+
+
+def test_long_days_and_missing_token(spark):
+    long = {("2024-08-09", p): [(200, "[]")] for p in range(1, 12_001)}
+    assert read(spark, long, "2024-08-09").count() == 12_001
     with pytest.raises(PermissionError):
         read(spark, {}, "2024-08-09", token_env="SALESFLOW_TOKEN_NOT_SET")
 

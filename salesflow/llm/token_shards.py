@@ -31,6 +31,9 @@ from salesflow.llm.texts import text_bytes
 
 REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 64
+#: Words encoded in one line, and texts whose unknown words are gathered.
+LINE_WORDS = 100
+LEARNED_TEXTS = 32
 #: Token ids of a shard that are read at a time, unless one document has more.
 READ_TOKENS = 4_000_000
 MANIFEST = ("shard int, name string, width int, n_docs long, n_keys long, n_tokens long, "
@@ -64,13 +67,32 @@ class _WordIds(dict):
             self[word] = ids
         return ids
 
-    def of_text(self, text: bytes) -> bytes:
+    def learn(self, words: set[bytes]) -> None:
+        """Encode unknown words in lines of many, which costs half as much as one by one.
+
+        A token belongs to the word in which it starts.
+        """
+        unknown = [word for word in words if len(word) <= REMEMBERED_BYTES and word not in self]
+        for at in range(0, len(unknown), LINE_WORDS):
+            line = unknown[at : at + LINE_WORDS]
+            texts = [word.decode("utf-8", "replace") for word in line]
+            encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ids = np.array(encoded.ids, f"<u{self.width}").tobytes()
+            ends = np.cumsum([len(text) + 1 for text in texts])
+            cuts = np.searchsorted([start for start, _ in encoded.offsets], ends) * self.width
+            self.update(zip(line, (ids[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+
+    def of_texts(self, texts: list[bytes]) -> Iterator[bytes]:
         """A tokenizer that drops white space gives a text the ids of its words, most of which are known."""
         if not self.by_word:
-            return self.encode(text)
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+            yield from map(self.encode, texts)
+            return
+        for at in range(0, len(texts), LEARNED_TEXTS):
+            if len(self) > REMEMBERED_WORDS:
+                self.clear()
+            split = [text.split() for text in texts[at : at + LEARNED_TEXTS]]
+            self.learn(set().union(*split))
+            yield from (b"".join(map(self.__getitem__, words)) for words in split)
 
 
 def _open(folder: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -131,7 +153,7 @@ def write_token_shards(
         end = np.array([end_id], f"<u{known.width}").tobytes()
         for batch in batches:
             keys = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
-            ids = [known.of_text(text) + end for text in text_bytes(batch.column(1))]
+            ids = [ids + end for ids in known.of_texts(text_bytes(batch.column(1)))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.searchsorted(cuts, keys), pa.int32()), batch.column(0), pa.array(ids, pa.binary())],
                 ["shard", "doc_id", "ids"],

@@ -88,10 +88,12 @@ def logistic_scores(labelled: DataFrame, id_col: str, cols: list[str], label_col
     scored = model.transform(labelled)
     test = scored.where(F.col(test_col))
     auc = BinaryClassificationEvaluator(labelCol=label_col).evaluate(test) if test.limit(1).count() else float("nan")
-    out = scored.select(
-        id_col, vector_to_array("probability")[1].alias("churn_probability"), F.col("prediction"), label_col, test_col
-    )
-    return out, auc
+    out = scored.select(id_col, vector_to_array("probability")[1].alias("churn_probability"), label_col, test_col)
+    # flag as large a share as has the label among the training rows; half is no natural bound for a rare label
+    share = train.agg(F.avg(label_col)).first()[0] or 0.0
+    cut = out.where(~F.col(test_col)).agg(F.percentile_approx("churn_probability", 1.0 - share, 10_000)).first()[0]
+    flagged = (F.col("churn_probability") >= F.lit(cut)) & F.lit(share > 0)
+    return out.select(id_col, "churn_probability", F.coalesce(flagged, F.lit(False)).cast("double").alias("prediction"), label_col, test_col), auc
 
 
 def fit_forecast(series: pd.DataFrame, horizon: int) -> pd.DataFrame:

@@ -170,11 +170,12 @@ def stratified_rental_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def rental_changes_since(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals changed after 2024-06-01 00:00 UTC; stores the new watermark for the next run."""
-    from salesflow.session import new_work_dir
+    from salesflow.session import checkpoint_root
 
     t = Tables(spark, folder)
     changes = rr.rental_changes_since(t.rental, "2024-06-01T00:00:00")
-    rr.save_watermark(changes, f"{new_work_dir(spark, 'rental-changes')}/watermark")
+    # always in one place, where the next run finds it with rr.load_watermark
+    rr.save_watermark(changes, f"{checkpoint_root(spark)}/salesflow/rental-changes-watermark")
     return changes
 
 

@@ -21,6 +21,7 @@ FORM = "doc_id long, text string, size string, key int"
 ROWS = [
     (3, "the  cat\tsat", "x", 1), (3, "the  cat\tsat", "x", 1), (1, None, "x", 1), (2, "", None, 2), (None, "no id", "x", 1),
     (9, "élan vital it's <|endoftext|> Áb ΣΑΣ", "x", 1), (-5, "word " * 30_000, "x", 1), (7, "ab" * 40_000, "x", 1), (8, " \n\x0b ", "x", 1),
+    (10, "HELLO, it's. don'T, <|endoftext|>. <|EndOfText|>, x<|startoftext|>y. H\u0331. \u0130, \u03a3\u039f\u03a3. e\u0301. =\u0338. \u0958, 12.5%, ½. ,,, #", "x", 1),
 ]
 
 

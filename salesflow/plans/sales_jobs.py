@@ -99,3 +99,7 @@ def product_pairs_same_basket(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_hitter_clients(spark: SparkSession, folder: str) -> DataFrame:
     return sr.heavy_hitter_clients(_staged(spark, folder))
+
+
+def sales_restatement_history(spark: SparkSession, folder: str) -> DataFrame:
+    return sr.sales_restatement_history(_log(spark, folder))

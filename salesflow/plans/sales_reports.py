@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.time import date_midnight_utc, whole_days_between
+from salesflow.functions.time import date_midnight_utc, utc_date, whole_days_between
 from salesflow.operators.conform import explode_records, page_problems
 from salesflow.operators.extract import ResponseLog, distinct_responses, landed_pages
 from salesflow.operators.sketches import heavy_hitters
@@ -357,3 +357,32 @@ FROM b x JOIN b y ON x.shop_id = y.shop_id AND x.ds = y.ds AND x.client = y.clie
  AND encode(x.product) < encode(y.product)
 GROUP BY 1, 2
 """
+
+
+def sales_restatement_history(log: DataFrame) -> DataFrame:
+    """How each day's staged figures changed with every date on which extraction runs ended.
+
+    On any date the newest run ended by then decides a shop-day; a failing run leaves it
+    without records. Dates that change neither figure of a day have no row.
+    """
+    rl = ResponseLog(log)
+    good_pages = landed_pages(rl.facts, rl.verdicts.where(F.col("conforming")))
+    figures = explode_records(good_pages, keep=("run_id",)).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("price").cast("long")).alias("price_total")
+    )
+    ended = rl.log.groupBy("run_id").agg(utc_date(F.max("fetched_at")).alias("known_on"))
+    runs = rl.verdicts.select("shop_id", "ds", "run_id").join(ended, "run_id").join(figures, "run_id", "left")
+    newest = runs.fillna(0, ["records", "price_total"]).groupBy("shop_id", "ds", "known_on").agg(
+        F.max(F.struct("run_id", "records", "price_total")).alias("run")
+    )
+    shop_day = Window.partitionBy("shop_id", "ds").orderBy("known_on")
+    decided = newest.withColumn("run", F.max("run").over(shop_day)).withColumn("before", F.lag("run").over(shop_day))
+    change = lambda name: F.sum(F.col(f"run.{name}") - F.coalesce(F.col(f"before.{name}"), F.lit(0)))
+    changes = decided.groupBy("ds", "known_on").agg(
+        change("records").alias("more_records"), change("price_total").alias("more_price")
+    ).where((F.col("more_records") != 0) | (F.col("more_price") != 0))
+    day = Window.partitionBy("ds").orderBy("known_on")
+    return changes.select(
+        "ds", "known_on", F.datediff("known_on", "ds").alias("lag_days"),
+        F.sum("more_records").over(day).alias("records"), F.sum("more_price").over(day).alias("price_total"),
+    )

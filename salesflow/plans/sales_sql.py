@@ -187,3 +187,18 @@ els AS (SELECT l.shop_id, l.ds, l.page, x.position, x.e FROM el x JOIN landed l
 cls AS (SELECT shop_id, ds, page, position::INTEGER AS position,
                {_problem_case('reason')} AS reason, {_problem_case('field')} AS field FROM els)
 SELECT * FROM not_arr UNION ALL SELECT * FROM cls WHERE reason IS NOT NULL"""
+
+SALES_RESTATEMENT_HISTORY_SQL = f"""WITH {STAGING_CTES},
+ended AS (SELECT run_id, (MAX(fetched_at) AT TIME ZONE 'UTC')::DATE AS known_on FROM sales_pages GROUP BY 1),
+sums AS (SELECT run_id, COUNT(*) AS n, SUM(price) AS total FROM records
+         WHERE run_id IN (SELECT run_id FROM runs WHERE conforming) GROUP BY 1),
+run_day AS (SELECT r.shop_id, r.ds, r.run_id, e.known_on, COALESCE(s.n, 0) AS n, COALESCE(s.total, 0) AS total
+            FROM runs r JOIN ended e ON e.run_id = r.run_id LEFT JOIN sums s ON s.run_id = r.run_id),
+dates AS (SELECT DISTINCT ds, known_on FROM run_day),
+known AS (SELECT d.ds, d.known_on, r.shop_id, ARG_MAX(r.n, r.run_id) AS n, ARG_MAX(r.total, r.run_id) AS total
+          FROM dates d JOIN run_day r ON r.ds = d.ds AND r.known_on <= d.known_on GROUP BY 1, 2, 3),
+totals AS (SELECT ds, known_on, SUM(n)::BIGINT AS records, SUM(total)::BIGINT AS price_total FROM known GROUP BY 1, 2),
+steps AS (SELECT *, LAG(records, 1, 0) OVER w AS r0, LAG(price_total, 1, 0) OVER w AS p0
+          FROM totals WINDOW w AS (PARTITION BY ds ORDER BY known_on))
+SELECT ds, known_on, (known_on - ds)::INTEGER AS lag_days, records, price_total
+FROM steps WHERE records <> r0 OR price_total <> p0"""

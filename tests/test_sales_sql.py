@@ -28,6 +28,7 @@ BATCH = {
     "raw_zone_replay": load_jobs.raw_zone_replay,
     "refetch_changes": sales_jobs.refetch_changes,
     "late_landing_days": sales_jobs.late_landing_days,
+    "sales_restatement_history": sales_jobs.sales_restatement_history,
     "sales_page_quarantine": load_jobs.sales_page_quarantine,
 }
 STREAMS = {

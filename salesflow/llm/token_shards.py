@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ from salesflow.llm.texts import text_bytes
 
 REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 64
+#: Punctuation between a letter or digit and white space.
+CLOSING = re.compile(rb"(?<=[A-Za-z0-9])[.,;:!?%*#]+(?!\S)")
 #: Words encoded in one line, and texts whose unknown words are gathered.
 LINE_WORDS = 100
 LEARNED_TEXTS = 32
@@ -40,15 +43,25 @@ MANIFEST = ("shard int, name string, width int, n_docs long, n_keys long, n_toke
             "first_key long, last_key long")
 
 
+def _words(text: bytes) -> list[bytes]:
+    """The words of a text, in lower case and with closing punctuation apart, so that fewer differ.
+
+    Upper case stays where marks could join a letter or a special token could begin.
+    """
+    if not (b"\xcc" in text or b"\xcd" in text or b"<|" in text):
+        text = text.lower()
+    return CLOSING.sub(rb" \g<0>", text).split()
+
+
 @functools.lru_cache(maxsize=2)
 def _tokenizer(path: str):
-    """The tokenizer, the bytes of an id, and whether words can be encoded one by one."""
+    """The tokenizer, the bytes of an id, and whether it takes lower-case words and closing punctuation one by one."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    return tokenizer, width, ids(" to \n be") == ids("to") + ids("be")
+    return tokenizer, width, ids(" To \n be7.,") == ids("to") + ids("be7") + ids(".,")
 
 
 class _WordIds(dict):
@@ -90,7 +103,7 @@ class _WordIds(dict):
         for at in range(0, len(texts), LEARNED_TEXTS):
             if len(self) > REMEMBERED_WORDS:
                 self.clear()
-            split = [text.split() for text in texts[at : at + LEARNED_TEXTS]]
+            split = [*map(_words, texts[at : at + LEARNED_TEXTS])]
             self.learn(set().union(*split))
             yield from (b"".join(map(self.__getitem__, words)) for words in split)
 

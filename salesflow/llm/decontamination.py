@@ -5,8 +5,10 @@ question. Numbers, names in running text and units of measurement become typed
 placeholders, and runs of five canonical words are hashed and joined between
 documents and benchmark items. Matches with the same offset between document and item
 belong together; along them each slot of the item must have been filled consistently,
-one value for one value, or the likeness is one of form only. Everything runs as
-DataFrame operations.
+one value for one value, or only what stands there word for word counts. Neighbouring
+offsets are put together as far as their values agree, so a question with parallel
+clauses, which also matches itself a clause further on, is not taken for a mixture.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ SHORT_ITEM_SHARE = 0.8
 PLAIN_WORDS = 2
 #: Words by which parts of one leaked passage may be shifted against each other.
 DRIFT = 8
+#: Words by which the parts of a passage just long enough to count may be shifted in all.
+REACH = DRIFT * (LEAK_WORDS - WINDOW)
 #: Benchmark windows sent to all executors at a time; a larger benchmark takes several passes over the documents.
 SENT_WINDOWS = 200_000
 
@@ -60,6 +64,11 @@ def form(word: Column) -> Column:
     )
 
 
+def plain(word: Column) -> Column:
+    """A marked word in lower case and without the mark of a name."""
+    return F.lower(F.ltrim(word, F.lit(_MARK)))
+
+
 def _window_hashes(rows: DataFrame) -> DataFrame:
     """Adds ``at`` and ``window``, one row for each run of five words of ``words``."""
     forms = rows.withColumn("forms", F.transform("words", lambda w: F.xxhash64(form(w))))
@@ -78,6 +87,29 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return written(windows.withColumn("n_windows", n_windows), "benchmark-windows")
 
 
+def _one_value_each(filled: Column) -> Column:
+    """Whether each slot value of an item has one value in the document; ``filled`` holds distinct pairs of them."""
+    return F.size(filled) == F.size(F.array_distinct(F.transform(filled, lambda p: p["item"])))
+
+
+def _agreeing_passages(along: DataFrame, by: list[str]) -> DataFrame:
+    """For each diagonal, the ``places`` found on it and on those around it whose slot values agree.
+
+    Diagonals with more matches are put in first; one that conflicts with what is there is left out.
+    """
+    near = Window.partitionBy(*by, "passage").orderBy("diagonal").rangeBetween(-REACH, REACH)
+    one = F.struct("places", "filled")
+    others = F.collect_list(F.struct((-F.size("places")).alias("rank"), "diagonal", "places", "filled")).over(near)
+    merged = merge_near_diagonals(along, by, DRIFT).select(*by, one.alias("own"), others.alias("others"))
+
+    def put_in(passage: Column, other: Column) -> Column:
+        filled = F.array_union(passage["filled"], other["filled"])
+        both = F.struct(F.array_union(passage["places"], other["places"]).alias("places"), filled.alias("filled"))
+        return F.when(_one_value_each(filled), both).otherwise(passage)
+
+    return merged.select(*by, F.aggregate(F.array_sort("others"), F.col("own"), put_in)["places"].alias("places"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Benchmark items found in documents: ``doc_id, text_hash, item_id, coverage``, one row for each pair.
 
@@ -106,12 +138,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     found = written(found, "benchmark-matches").where(F.forall("pairs", lambda p: form(p["item"]) == form(p["doc"])))
 
     by = ["doc_id", "text_hash", "item_id", "item_key", "n_windows"]
-    slots = F.filter("pairs", lambda p: F.startswith(form(p["item"]), F.lit("<")))
-    along = found.groupBy(*by, "diagonal").agg(F.collect_set("item_at").alias("places"), F.flatten(F.collect_set(slots)).alias("filled"))
-    union = lambda column: F.array_distinct(F.flatten(F.collect_list(column)))  # bounded by the length of an item
-    passages = merge_near_diagonals(along, by, DRIFT).groupBy(*by, "passage").agg(F.size(union("places")).alias("n"), union("filled").alias("filled"))
-    # each slot value of the item has one value in the passage
-    passages = passages.where(F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda p: p["item"]))))
+    slots = F.transform(F.filter("pairs", lambda p: F.startswith(form(p["item"]), F.lit("<"))), lambda p: F.struct(plain(p["item"]).alias("item"), plain(p["doc"]).alias("doc")))
+    literal = F.forall("pairs", lambda p: plain(p["item"]) == plain(p["doc"]))
+    along = found.groupBy(*by, "diagonal").agg(
+        F.collect_set("item_at").alias("places"), F.collect_set(F.when(literal, F.col("item_at"))).alias("literal"),
+        F.array_distinct(F.flatten(F.collect_set(slots))).alias("filled"))
+    agrees = _one_value_each(F.col("filled"))
+    along = along.select(
+        *by, "diagonal", F.when(agrees, F.col("places")).otherwise(F.col("literal")).alias("places"),
+        F.when(agrees, F.col("filled")).otherwise(F.filter("filled", lambda p: p["item"] == p["doc"])).alias("filled"))
+    passages = _agreeing_passages(along.where(F.size("places") > 0), by).withColumn("n", F.size("places"))
     enough = F.least(F.lit(LEAK_WORDS - WINDOW + 1), F.ceil(F.col("n_windows") * SHORT_ITEM_SHARE))
     leaks = passages.where(F.col("n") >= enough)
     return leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.max(F.col("n") / F.col("n_windows")).alias("coverage"))

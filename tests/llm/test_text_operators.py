@@ -123,6 +123,21 @@ def test_reworded_questions_leak(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == benchmark_leaks(docs.limit(0), items).count() == 0
 
 
+def leaks(spark, docs: list[str], items: list[str]) -> set[tuple[int, int]]:
+    """Numbers of the documents and items that match."""
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    return {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+
+
+def test_questions_with_parallel_clauses_leak(spark):
+    # made up for the test
+    clauses = "Together Ann has 3 apples and Bob has 4 apples and Cid has 5 apples, how many apples do they have"
+    sums = "What is 12 times 7 and what is left"
+    other = clauses.replace("Ann", "Eve").replace("3", "8")
+    docs = [clauses, f"{sums}. What is 5 times 9 and what is 4 times 4", other]
+    assert leaks(spark, docs, [clauses, sums]) == {(0, 0), (1, 1), (2, 0)}
+
+
 def test_planted_passages_leak(spark):
     folder = data_dir("sf0.01")
     docs, items = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")

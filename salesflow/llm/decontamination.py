@@ -2,7 +2,8 @@
 
 A benchmark question that was given other numbers, names or units is still that
 question. Numbers, names in running text and units of measurement become typed
-placeholders, and runs of five canonical words are hashed and joined between
+placeholders. Capitals tell names apart, and a copy may have others, so words are also
+read as they are, and with numbers and units alone replaced. In each reading runs of five words are hashed and joined between
 documents and benchmark items. Matches with the same offset between document and item
 belong together; along them each slot of the item must have been filled consistently,
 one value for one value, or only what stands there word for word counts. Neighbouring
@@ -13,6 +14,9 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,38 +57,47 @@ def marked_words(text: Column) -> Column:
     return F.array_remove(F.split(marked, r"[\x00-\x01\x03-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u2027\u3000-\u303F]+"), "")
 
 
+def plain(word: Column) -> Column:
+    """A marked word in lower case and without the mark of a name."""
+    return F.lower(F.ltrim(word, F.lit(_MARK)))
+
+
+def valued(word: Column) -> Column:
+    """The placeholder of a number or unit, or else the plain word."""
+    return F.when(word.between("0", "9\uffff"), "<number>").when(plain(word).isin(UNITS), "<unit>").otherwise(plain(word))
+
+
 def form(word: Column) -> Column:
     """The placeholder of a marked word, or the word itself in lower case."""
-    plain = F.lower(word)
-    return (
-        F.when(F.startswith(word, F.lit(_MARK)), "<name>")
-        .when(word.between("0", "9\uffff"), "<number>")
-        .when(plain.isin(UNITS), "<unit>")
-        .otherwise(plain)
-    )
+    return F.when(F.startswith(word, F.lit(_MARK)), "<name>").otherwise(valued(word))
 
 
-def plain(word: Column) -> Column:
-    """A marked word in lower case and without the mark of a name."""
-    return F.lower(F.ltrim(word, F.lit(_MARK)))
+#: Ways to read a word; a window matches in any of them.
+READINGS = (plain, valued, form)
 
 
 def _window_hashes(rows: DataFrame) -> DataFrame:
-    """Adds ``at`` and ``window``, one row for each run of five words of ``words``."""
-    forms = rows.withColumn("forms", F.transform("words", lambda w: F.xxhash64(form(w))))
-    places = forms.withColumn("at", word_places("words", WINDOW))
-    return places.withColumn("window", F.xxhash64(*(F.get("forms", F.col("at") + i) for i in range(WINDOW)))).drop("forms")
+    """Adds ``at`` and ``windows``, one row for each run of five words of ``words``, hashed in each reading."""
+    hashes = lambda reading: F.transform("words", lambda w: F.xxhash64(reading(w)))
+    read = [f"{reading.__name__}_hashes" for reading in READINGS]
+    hashed = rows.withColumns({name: hashes(reading) for name, reading in zip(read, READINGS)})
+    places = hashed.withColumn("at", word_places("words", WINDOW))
+    return places.withColumn("windows", F.array(*(F.xxhash64(*(F.get(name, F.col("at") + i) for i in range(WINDOW))) for name in read))).drop(*read)
 
 
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of the items that have enough plain words, with their words and the number of windows of the item."""
+    """Windows of the items, with their words and the number of those of the item that have enough plain words.
+
+    Windows with fewer plain words are there as they are read word for word only.
+    """
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", marked_words(F.col("text")).alias("words")).distinct()
     windows = _window_hashes(items.where(F.size("words") >= WINDOW)).withColumn("slots", F.slice("words", F.col("at") + 1, WINDOW))
-    plain = F.size(F.filter("slots", lambda w: ~F.startswith(form(w), F.lit("<"))))
-    windows = windows.where(plain >= PLAIN_WORDS).select("item_id", F.xxhash64("words").alias("item_key"), F.col("at").alias("item_at"), "window", "slots")
+    telling = F.size(F.filter("slots", lambda w: ~F.startswith(form(w), F.lit("<")))) >= PLAIN_WORDS
+    windows = windows.select("item_id", F.xxhash64("words").alias("item_key"), F.col("at").alias("item_at"), "windows", "slots", telling.alias("telling"))
     # bounded by the length of an item
-    n_windows = F.count(F.lit(1)).over(Window.partitionBy("item_id", "item_key"))
-    return written(windows.withColumn("n_windows", n_windows), "benchmark-windows")
+    windows = windows.withColumn("n_windows", F.count_if("telling").over(Window.partitionBy("item_id", "item_key"))).where("n_windows > 0")
+    window = F.explode(F.array_distinct(F.when(F.col("telling"), F.col("windows")).otherwise(F.slice("windows", 1, 1))))
+    return written(windows.withColumn("window", window).drop("windows", "telling"), "benchmark-windows")
 
 
 def _one_value_each(filled: Column) -> Column:
@@ -122,7 +135,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     items = _benchmark_windows(benchmark)
     passes = max(1, -(-items.count() // SENT_WINDOWS))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), marked_words(F.col(text_col)).alias("words"))
-    windows = _window_hashes(texts)
+    windows = _window_hashes(texts).withColumn("window", F.explode(F.array_distinct("windows"))).drop("windows")
 
     def matches(part: int) -> DataFrame:
         some = items.where(F.pmod("window", F.lit(passes)) == part) if passes > 1 else items
@@ -134,8 +147,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     for part in range(1, passes):
         found = found.union(matches(part))
     # Written before anything looks into the pairs: a lambda beside the join would make Spark hold
-    # all windows of a document at once. The hash promises equal forms; the words confirm it.
-    found = written(found, "benchmark-matches").where(F.forall("pairs", lambda p: form(p["item"]) == form(p["doc"])))
+    # all windows of a document at once. The hash promises equal readings; the words confirm it.
+    alike = lambda p: functools.reduce(operator.or_, (read(p["item"]) == read(p["doc"]) for read in READINGS))
+    found = written(found, "benchmark-matches").where(F.forall("pairs", alike))
 
     by = ["doc_id", "text_hash", "item_id", "item_key", "n_windows"]
     slots = F.transform(F.filter("pairs", lambda p: F.startswith(form(p["item"]), F.lit("<"))), lambda p: F.struct(plain(p["item"]).alias("item"), plain(p["doc"]).alias("doc")))
@@ -150,7 +164,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     passages = _agreeing_passages(along.where(F.size("places") > 0), by).withColumn("n", F.size("places"))
     enough = F.least(F.lit(LEAK_WORDS - WINDOW + 1), F.ceil(F.col("n_windows") * SHORT_ITEM_SHARE))
     leaks = passages.where(F.col("n") >= enough)
-    return leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.max(F.col("n") / F.col("n_windows")).alias("coverage"))
+    return leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.max(F.least(F.lit(1.0), F.col("n") / F.col("n_windows"))).alias("coverage"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -138,6 +138,13 @@ def test_questions_with_parallel_clauses_leak(spark):
     assert leaks(spark, docs, [clauses, sums]) == {(0, 0), (1, 1), (2, 0)}
 
 
+def test_questions_leak_in_any_case(spark):
+    legs = "How many legs has a spider?"
+    # made up for the test
+    docs = [QUESTION.lower(), QUESTION.upper(), f"quiz {legs}", f"a line without a stop\n{legs}", QUESTION.lower().replace("12", "15"), "how many wings has a spider"]
+    assert leaks(spark, docs, [QUESTION, legs]) == {(0, 0), (1, 0), (2, 1), (3, 1), (4, 0)}
+
+
 def test_planted_passages_leak(spark):
     folder = data_dir("sf0.01")
     docs, items = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")

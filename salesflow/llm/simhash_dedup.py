@@ -132,33 +132,39 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
-
-    ``fingerprint`` is written as 16 hex digits. Documents are linked if their
-    fingerprints differ in at most two bits; ``component_id`` is the smallest id
-    reachable over links, the document's own included. Null, empty and blank
-    texts share fingerprint 0. Rows with a null id take part and get the smallest
-    id of their component, null if it has none. Repeated rows each give a row.
-    """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+def _grouped(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text_hash, print, component, component_id`` for every row; ``component`` tells groups apart that have no id."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t, shingle_words) for t in text_bytes(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(values.view(np.int64))], ["doc_id", "text_hash", "print"])
 
-    marked = written(rows.mapInArrow(prints, f"doc_id {kind}, print long"), "fingerprints")
+    marked = written(rows.mapInArrow(prints, f"doc_id {kind}, text_hash long, print long"), "fingerprints")
     classes = written(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     linked = linked_components(fingerprint_links(classes.select("print"))).withColumnRenamed("node", "print")
     # one row per linked fingerprint; all others are components of their own
     lowest = (
         linked.join(classes, "print").groupBy("component").agg(F.min("first_id").alias("component_id"))
-        .join(linked, "component").select("print", "component_id")
+        .join(linked, "component").select("print", "component", "component_id")
     )
-    of_print = classes.join(lowest, "print", "left").select("print", F.coalesce("component_id", "first_id").alias("component_id"))
-    return marked.join(of_print, "print").select(
+    of_print = classes.join(lowest, "print", "left").select(
+        "print", F.coalesce("component", "print").alias("component"), F.coalesce("component_id", "first_id").alias("component_id"))
+    return marked.join(of_print, "print")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+
+    ``fingerprint`` is written as 16 hex digits. Documents are linked if their
+    fingerprints differ in at most two bits; ``component_id`` is the smallest id
+    reachable over links, the document's own included. Null, empty and blank
+    texts share fingerprint 0. Rows with a null id take part and get the smallest
+    id of their component, null if it has none. Repeated rows each give a row.
+    """
+    return _grouped(docs, shingle_words, id_col, text_col).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -166,10 +172,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
 def keep_first_of_each_group(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay when one document of each near-duplicate group does.
 
-    The document with the smallest id stays, once if its id is repeated. Rows with
-    a null id have nothing to be told apart by; they stay only where their whole
-    group has no id, as one row.
+    The document with the smallest id stays, once if its row is repeated. Rows with a
+    null id come after all others, and texts that share an id are told apart, so every
+    group keeps one document.
     """
-    groups = near_duplicates(docs, shingle_words, id_col, text_col)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, docs[id_col].eqNullSafe(first["_kept"]), "left_semi").dropDuplicates([id_col])
+    groups = _grouped(docs, shingle_words, id_col, text_col).groupBy("component")
+    first = groups.agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_kept"), F.col("first.text_hash").alias("_kept_hash"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
+    kept = hashed.join(first, hashed[id_col].eqNullSafe(first["_kept"]) & (hashed["_text_hash"] == first["_kept_hash"]), "left_semi")
+    return kept.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")

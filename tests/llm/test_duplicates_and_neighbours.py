@@ -80,6 +80,12 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_every_group_keeps_one_document(spark):
+    rows = [(None, "one two three"), (None, "four five six"), (None, "four five six"), (7, "seven eight nine"), (7, "ten eleven twelve"), (None, "ten eleven twelve")]
+    kept = keep_first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == [(0, "four five six"), (0, "one two three"), (7, "seven eight nine"), (7, "ten eleven twelve")]
+
+
 def test_near_duplicates_of_real_texts(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     texts = sorted((r.doc_id, r.text or "") for r in docs.select("doc_id", "text").collect())

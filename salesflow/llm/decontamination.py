@@ -9,6 +9,9 @@ belong together; along them each slot of the item must have been filled consiste
 one value for one value, or only what stands there word for word counts. Neighbouring
 offsets are put together as far as their values agree, so a question with parallel
 clauses, which also matches itself a clause further on, is not taken for a mixture.
+
+Items that consist of too few words, or of hardly more than numbers and names, have no
+form of their own. They are found where all their words stand in a row as they are.
 Everything runs as DataFrame operations.
 """
 
@@ -29,6 +32,8 @@ LEAK_WORDS = 13
 SHORT_ITEM_SHARE = 0.8
 #: Words of a window that must be no placeholders.
 PLAIN_WORDS = 2
+#: Windows with so many plain words that an item needs to be known by its form.
+TELLING_WINDOWS = 2
 #: Words by which parts of one leaked passage may be shifted against each other.
 DRIFT = 8
 #: Words by which the parts of a passage just long enough to count may be shifted in all.
@@ -42,6 +47,12 @@ UNITS = (
     "litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
     "cent cents dollar dollars euro euros usd eur gbp percent degrees celsius fahrenheit kmh mph"
 ).split()
+#: What stands between words.
+_BETWEEN = r"\x00-\x01\x03-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u2027\u3000-\u303F\uFF00-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65"
+#: Characters of scripts written without spaces; each is a word, and two count as one towards a leak.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: Signs of arithmetic between numbers.
+_SIGN = r"(?<=[0-9)] ?)[-+*/^=\u00D7\u00F7\u2212](?= ?[0-9(])"
 #: Stands before a name, and for a separator inside a number, so that neither splits.
 _MARK = "\u0002"
 
@@ -54,7 +65,13 @@ def marked_words(text: Column) -> Column:
     """
     name, inside_number = r"(?<=[\p{Ll}\p{N},;][ \n])(\p{Lu})(?=\p{Ll})", r"(?<=[0-9])[.,:/](?=[0-9])"
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), f"{name}|{inside_number}", f"{_MARK}$1")
-    return F.array_remove(F.split(marked, r"[\x00-\x01\x03-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u2027\u3000-\u303F]+"), "")
+    return F.array_remove(F.split(F.regexp_replace(marked, f"[{_UNSPACED}]", " $0 "), f"[{_BETWEEN}]+"), "")
+
+
+def literal_words(text: Column) -> Column:
+    """Words of a text in lower case, signs of arithmetic included."""
+    word = f"{_SIGN}|[0-9]+(?:[.,:][0-9]+)+|[{_UNSPACED}]|[^{_BETWEEN}{_UNSPACED}]+"
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(word), F.lit(0))
 
 
 def plain(word: Column) -> Column:
@@ -85,21 +102,45 @@ def _window_hashes(rows: DataFrame) -> DataFrame:
     return places.withColumn("windows", F.array(*(F.xxhash64(*(F.get(name, F.col("at") + i) for i in range(WINDOW))) for name in read))).drop(*read)
 
 
-def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of the items, with their words and the number of those of the item that have enough plain words.
+def _benchmark_windows(items: DataFrame) -> DataFrame:
+    """Windows of the items known by their form, with their words and the number of those that have enough plain words.
 
     Windows with fewer plain words are there as they are read word for word only.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", marked_words(F.col("text")).alias("words")).distinct()
-    windows = _window_hashes(items.where(F.size("words") >= WINDOW)).withColumn("slots", F.slice("words", F.col("at") + 1, WINDOW))
+    unspaced = F.size(F.filter("words", lambda w: w.rlike(f"^[{_UNSPACED}]$")))
+    items = items.select("item_id", "words").distinct().where(F.size("words") >= WINDOW).withColumns({
+        "n_words": F.size("words"), "leak_words": F.when(2 * unspaced > F.size("words"), 2 * LEAK_WORDS).otherwise(LEAK_WORDS)})
+    windows = _window_hashes(items).withColumn("slots", F.slice("words", F.col("at") + 1, WINDOW))
     telling = F.size(F.filter("slots", lambda w: ~F.startswith(form(w), F.lit("<")))) >= PLAIN_WORDS
-    windows = windows.select("item_id", F.xxhash64("words").alias("item_key"), F.col("at").alias("item_at"), "windows", "slots", telling.alias("telling"))
+    windows = windows.select("item_id", F.xxhash64("words").alias("item_key"), "n_words", "leak_words", F.col("at").alias("item_at"), "windows", "slots", telling.alias("telling"))
     # bounded by the length of an item
-    windows = windows.withColumn("n_windows", F.count_if("telling").over(Window.partitionBy("item_id", "item_key"))).where("n_windows > 0")
+    windows = windows.withColumn("n_windows", F.count_if("telling").over(Window.partitionBy("item_id", "item_key"))).where(F.col("n_windows") >= TELLING_WINDOWS)
     window = F.explode(F.array_distinct(F.when(F.col("telling"), F.col("windows")).otherwise(F.slice("windows", 1, 1))))
     return written(windows.withColumn("window", window).drop("windows", "telling"), "benchmark-windows")
 
 
+def _sent(places: DataFrame, items: DataFrame, key: str) -> DataFrame:
+    """``places`` joined to ``items``, which all executors get part by part."""
+    passes = max(1, -(-items.count() // SENT_WINDOWS))
+    parts = [items.where(F.pmod(key, F.lit(passes)) == part) for part in range(passes)]
+    return functools.reduce(DataFrame.union, (places.join(F.broadcast(part), key) for part in parts))
+
+
+def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``doc_id, text_hash, item_id`` where a text holds all words of an item in a row; None without items."""
+    items = items.select("item_id", literal_words(F.col("text")).alias("item_words")).distinct()
+    items = written(items.withColumn("run", F.least(F.size("item_words"), F.lit(WINDOW))).where("run > 0"), "whole-items")
+    runs = sorted(r.run for r in items.select("run").distinct().collect())  # five at most
+    if not runs:
+        return None
+    start = lambda words, at, run: F.xxhash64(F.lit(run), *(F.get(words, at + i) for i in range(run)))
+    items = items.withColumn("start", F.coalesce(*(F.when(F.col("run") == run, start("item_words", F.lit(0), run)) for run in runs)))
+    places = texts.select("doc_id", "text_hash", literal_words(F.col("text")).alias("words")).withColumn("at", word_places("words", runs[0]))
+    places = places.withColumn("start", F.explode(F.array(*(start("words", F.col("at"), run) for run in runs))))
+    found = _sent(places, items.drop("run"), "start")
+    return found.where(F.slice("words", F.col("at") + 1, F.size("item_words")) == F.col("item_words")).select("doc_id", "text_hash", "item_id")
+
+
 def _one_value_each(filled: Column) -> Column:
     """Whether each slot value of an item has one value in the document; ``filled`` holds distinct pairs of them."""
     return F.size(filled) == F.size(F.array_distinct(F.transform(filled, lambda p: p["item"])))
@@ -128,30 +169,29 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     An item leaks if a document holds 13 of its words in a row, or four fifths of a
     shorter item, with numbers, names and units free to differ as long as each is
-    replaced by the same value throughout. ``coverage`` is the share of the item found.
-    Items of fewer than five words and null texts match nothing. Repeated rows give
-    one row; ``text_hash`` tells apart texts that share an id, null ids included.
+    replaced by the same value throughout. Items too short for that, or with hardly any
+    other words, leak if a document holds all their words in a row. ``coverage`` is the
+    share of the item's words found. Null texts, and items without a word, match
+    nothing. Repeated rows give one row; ``text_hash`` tells apart texts that share an
+    id, null ids included.
     """
-    items = _benchmark_windows(benchmark)
-    passes = max(1, -(-items.count() // SENT_WINDOWS))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), marked_words(F.col(text_col)).alias("words"))
-    windows = _window_hashes(texts).withColumn("window", F.explode(F.array_distinct("windows"))).drop("windows")
-
-    def matches(part: int) -> DataFrame:
-        some = items.where(F.pmod("window", F.lit(passes)) == part) if passes > 1 else items
-        pairs = F.arrays_zip(F.col("slots").alias("item"), F.slice("words", F.col("at") + 1, WINDOW).alias("doc"))
-        return windows.join(F.broadcast(some), "window").select(
-            "doc_id", "text_hash", "item_id", "item_key", "n_windows", "item_at", (F.col("at") - F.col("item_at")).alias("diagonal"), pairs.alias("pairs"))
-
-    found = matches(0)
-    for part in range(1, passes):
-        found = found.union(matches(part))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text", marked_words(F.col("text")).alias("words"))
+    known = _benchmark_windows(items)
+    whole = _whole_items(texts, items.withColumn("item_key", F.xxhash64("words")).join(known.select("item_key").distinct(), "item_key", "left_anti"))
+
+    windows = _window_hashes(texts.select("doc_id", "text_hash", marked_words(F.col("text")).alias("words")))
+    windows = windows.withColumn("window", F.explode(F.array_distinct("windows"))).drop("windows")
+    item = ["item_id", "item_key", "n_words", "leak_words", "n_windows"]
+    pairs = F.arrays_zip(F.col("slots").alias("item"), F.slice("words", F.col("at") + 1, WINDOW).alias("doc"))
+    found = _sent(windows, known, "window").select(
+        "doc_id", "text_hash", *item, "item_at", (F.col("at") - F.col("item_at")).alias("diagonal"), pairs.alias("pairs"))
     # Written before anything looks into the pairs: a lambda beside the join would make Spark hold
     # all windows of a document at once. The hash promises equal readings; the words confirm it.
     alike = lambda p: functools.reduce(operator.or_, (read(p["item"]) == read(p["doc"]) for read in READINGS))
     found = written(found, "benchmark-matches").where(F.forall("pairs", alike))
 
-    by = ["doc_id", "text_hash", "item_id", "item_key", "n_windows"]
+    by = ["doc_id", "text_hash", *item]
     slots = F.transform(F.filter("pairs", lambda p: F.startswith(form(p["item"]), F.lit("<"))), lambda p: F.struct(plain(p["item"]).alias("item"), plain(p["doc"]).alias("doc")))
     literal = F.forall("pairs", lambda p: plain(p["item"]) == plain(p["doc"]))
     along = found.groupBy(*by, "diagonal").agg(
@@ -161,10 +201,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     along = along.select(
         *by, "diagonal", F.when(agrees, F.col("places")).otherwise(F.col("literal")).alias("places"),
         F.when(agrees, F.col("filled")).otherwise(F.filter("filled", lambda p: p["item"] == p["doc"])).alias("filled"))
-    passages = _agreeing_passages(along.where(F.size("places") > 0), by).withColumn("n", F.size("places"))
-    enough = F.least(F.lit(LEAK_WORDS - WINDOW + 1), F.ceil(F.col("n_windows") * SHORT_ITEM_SHARE))
-    leaks = passages.where(F.col("n") >= enough)
-    return leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.max(F.least(F.lit(1.0), F.col("n") / F.col("n_windows"))).alias("coverage"))
+    passages = _agreeing_passages(along.where(F.size("places") > 0), by)
+    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + WINDOW - 1)))))
+    enough = lambda most, of: F.least(most, F.ceil(F.col(of) * SHORT_ITEM_SHARE))
+    leaks = passages.withColumn("covered", covered).where(
+        (F.size("places") >= enough(F.col("leak_words") - WINDOW + 1, "n_windows")) & (F.col("covered") >= enough(F.col("leak_words"), "n_words")))
+    leaks = leaks.select("doc_id", "text_hash", "item_id", (F.col("covered") / F.col("n_words")).alias("coverage"))
+    if whole is not None:
+        leaks = leaks.union(whole.withColumn("coverage", F.lit(1.0)))
+    return leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.max("coverage").alias("coverage"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -145,6 +145,16 @@ def test_questions_leak_in_any_case(spark):
     assert leaks(spark, docs, [QUESTION, legs]) == {(0, 0), (1, 0), (2, 1), (3, 1), (4, 0)}
 
 
+def test_short_questions_and_sums_leak_whole(spark):
+    items = ["12 + 7 * 3 - 4 - 9", "Who wrote Hamlet?", "中国的首都是哪里？", "What is 12 times 7", "Add 3 4 5 6 7 8 9 and then halve it"]
+    # made up for the test
+    docs = [
+        "Work out 12 + 7 * 3 - 4 - 9.", "so who wrote hamlet, then", "请问中国的首都是哪里, 谢谢", "What is 12 times 7? What is 5 times 9?", f"Now: {items[4]}.",
+        "12, 7, 3, 4, 9", "who wrote it", "中国的首都很大", "What is 5 times 9", "Add 1 2 3 5 and then halve it",
+    ]
+    assert leaks(spark, docs, items) == {(i, i) for i in range(5)}
+
+
 def test_planted_passages_leak(spark):
     folder = data_dir("sf0.01")
     docs, items = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")

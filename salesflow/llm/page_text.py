@@ -13,6 +13,7 @@ import html as markup
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -36,6 +37,7 @@ NOT_TEXT = frozenset(
     "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
     "audio video dialog menu".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 RAW_TEXT = {tag: re.compile(f"</{tag}(?![a-z0-9])", re.I) for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
 #: Parts of a class, id or role that mark an element as something beside the article.
 BESIDE = frozenset(
@@ -45,7 +47,9 @@ BESIDE = frozenset(
     "pagination pager toolbar search login complementary contentinfo".split()
 )
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]{0,4000}"|'[^']{0,4000}'|[^>"'])*+|[^>]*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Text beside a wrapper that may be left for each character in it.
+LEFT_BESIDE = 0.1
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
@@ -119,9 +123,44 @@ def _beside(element: Element, in_article: bool) -> bool:
         return True
     if not element.attributes or element.tag in ("html", "body", "main"):
         return False
-    names = " ".join(_NAMES.findall(element.attributes)).lower()
-    parts = {part for name in re.split(r"[\s\"']+", names) if not re.match("(?:no|has|with)[-_]", name) for part in re.split("[-_]", name)}
-    return bool(parts & BESIDE) or bool(_HIDDEN.search(element.attributes))
+    names = [(kind.lower(), name) for kind, value in _NAMES.findall(element.attributes) for name in re.split(r"[\s\"']+", value.lower())]
+    is_section = element.tag == "section" or ("class", "section") in names
+    for kind, name in names:
+        parts = set() if re.match("(?:no|has|with)[-_]", name) else set(re.split("[-_]", name))
+        said = parts & BESIDE
+        if in_article and kind == "id" and (is_section or element.tag in HEADINGS):
+            # such ids repeat the words of a heading, which may be about anything
+            if len(said) > 1 or (said == parts and element.tag not in HEADINGS):
+                return True
+        elif said:
+            return True
+    return bool(_HIDDEN.search(element.attributes))
+
+
+def _wrappers(beside: list[Element], pieces: list[str], keep: bytearray) -> set[int]:
+    """Starts of the elements of ``beside`` that hold the whole page text, as a form around a page does.
+
+    Those that hold over half of the text are nested in each other. Once the others are
+    taken out, hardly anything is left next to a wrapper.
+    """
+    def sums(kept: bytearray) -> list[int]:
+        return [0, *accumulate(len(piece.strip()) if k else 0 for piece, k in zip(pieces, kept))]
+
+    total = sums(keep)
+    large = [e for e in beside if e.tag not in NOT_TEXT - {"form"} and e.tag != "header" and not _HIDDEN.search(e.attributes) and 2 * (total[e.last] - total[e.first]) > total[-1]]
+    if not large:
+        return set()
+    starts, rest = {e.start for e in large}, bytearray(keep)
+    for e in beside:
+        if e.start not in starts:
+            rest[e.first : e.last] = bytes(e.last - e.first)
+    left, found = sums(rest), set()
+    for e in large:
+        inside = left[e.last] - left[e.first]
+        if left[-1] - inside > LEFT_BESIDE * inside:
+            break
+        found.add(e.start)
+    return found
 
 
 def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
@@ -142,9 +181,19 @@ def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
     for e in roots:
         keep[e.first : e.last] = b"\1" * (e.last - e.first)
     in_article = bool(roots) and roots[0].tag != "body"
+    beside = []
     for e in elements:
+        if in_article and any(e.start < r.start < e.end for r in roots[:1] + roots[-1:]):
+            continue  # encloses the article
         inside = in_article and any(r.start < e.start < r.end for r in roots[:1] + roots[-1:])
-        if _beside(e, inside) or (templates and e.tag in CONTAINERS and _hash(page[e.start : e.end]) in templates):
+        if _beside(e, inside):
+            beside.append(e)
+    wrappers = set() if in_article else _wrappers(beside, pieces, keep)
+    for e in beside:
+        if e.start not in wrappers:
+            keep[e.first : e.last] = bytes(e.last - e.first)
+    for e in elements if templates else ():
+        if e.tag in CONTAINERS and _hash(page[e.start : e.end]) in templates:
             keep[e.first : e.last] = bytes(e.last - e.first)
     return " ".join("".join(piece for piece, kept in zip(pieces, keep) if kept).split())
 

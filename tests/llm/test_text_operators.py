@@ -91,6 +91,16 @@ def test_main_text():
     assert main_text("<div>" * 3000 + "deep" + "<b>" * 3000) == "deep"
 
 
+def test_wrappers_and_sections_stay():
+    story = "<p>A story that goes on for a while</p>"
+    for inner in (f"<article>{story}</article>", f"<div>{story}</div>"):
+        for tag in ("<form id=f>", '<div class="layout sidebar-right">', '<form><div class="has-x nav-left">'):
+            assert main_text(f"<body>{tag}<nav>menu</nav>{inner}<div class=sidebar>more</div></body>") == "A story that goes on for a while"
+    page = '<article><section id="related-work"><h2 id="search-methods">Search</h2>a</section><h2 id="notice">b</h2><div class="related">c</div><section id="comments">d</section></article>'
+    assert main_text(page) == "Search a b"
+    assert main_text("<body><p>short story here</p><div id=comments>first! second! third! fourth!</div>") == "short story here"
+
+
 def test_template_elements_are_removed(spark):
     promo = "<div><p>Read our paper</p></div>"
     pages = [(i, f"http://a.example/{i}", f"<body>{promo}<div><p>story {i}</p></div></body>") for i in range(6)]

@@ -5,7 +5,7 @@ same run stands in a licence template. A copied passage matches at many places t
 all have the same offset between document and template, a diagonal; stray matches
 scatter. Votes are counted per diagonal, neighbouring diagonals are merged so that a
 few words put in or left out don't split a passage, and what remains is verified
-against the length of the template. Everything runs as DataFrame operations.
+against the length of the template and the words that make it another licence. Everything runs as DataFrame operations.
 
 Short phrases that name a licence are templates too; they must stand word for word.
 """
@@ -24,6 +24,16 @@ DRIFT = 8
 #: Share of a template's runs that a passage must hold.
 COVERAGE = 0.6
 
+#: Words that make a notice that of another licence, by what they say.
+DECIDING = {
+    "noncommercial": "nc", "commercial": "nc", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd",
+    "sharealike": "sa", "alike": "sa", "lesser": "lesser", "library": "lesser", "affero": "affero", "not": "not",
+}
+#: Must stand in a passage if it stands in the template: a work is under a licence, a text may be about one.
+PLACED = "under"
+#: Words from a matching run on that are looked at: more than lie between two runs of a passage.
+SEEN = GRAM + 3 * DRIFT
+
 #: Phrases that name a licence, with their labels.
 PHRASES = {
     "under the mit license": "mit",
@@ -81,19 +91,37 @@ def _votes(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]) ->
     votes = votes.where(F.coalesce(same, F.lit(False)) | is_last)
     return votes.select(
         "key", F.when(is_last, n_words).alias("n_words"), "template", "label", "exact", "runs", "template_at",
-        (F.col("at") - F.col("template_at")).alias("diagonal"),
+        (F.col("at") - F.col("template_at")).alias("diagonal"), "at", "template_words",
+        # with the word before the run, where a "not" may stand
+        F.when(~F.col("exact"), F.slice("words", F.greatest(F.col("at"), F.lit(1)), SEEN + 1)).alias("seen"),
     )
 
 
+def _decisions(words: Column) -> Column:
+    """What the deciding words among ``words`` say, sorted."""
+    said = F.create_map(*(F.lit(x) for pair in DECIDING.items() for x in pair))
+    return F.array_sort(F.array_distinct(F.filter(F.transform(words, lambda w: F.element_at(said, w)), lambda x: x.isNotNull())))
+
+
 def _passages(votes: DataFrame) -> DataFrame:
     by = ["key", "template", "label", "exact", "runs"]
-    diagonals = votes.where(F.col("template").isNotNull()).groupBy(*by, "diagonal").agg(F.count_distinct("template_at").alias("votes"))
+    placed = F.transform("seen", lambda w, i: F.struct((F.greatest(F.col("at") - 1, F.lit(0)) + i).alias("at"), w.alias("word")))
+    telling = F.filter(placed, lambda w: w["word"].isin(*DECIDING, PLACED))
+    diagonals = votes.where(F.col("template").isNotNull()).withColumn("telling", telling).groupBy(*by, "diagonal").agg(
+        F.count_distinct("template_at").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.array_distinct(F.flatten(F.collect_set("telling"))).alias("telling"), F.first("template_words").alias("template_words"))
     whole = diagonals.where(F.col("exact") & (F.col("votes") == F.col("runs")))
     whole = whole.select("key", "label", "exact", F.col("diagonal").alias("start"), F.lit(1.0).alias("score"))
     near = merge_near_diagonals(diagonals.where(~F.col("exact")), ["key", "template"], DRIFT)
     passages = near.groupBy(*by, "passage").agg(
-        F.sum("votes").alias("votes"), F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("start"))
+        F.sum("votes").alias("votes"), F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("start"),
+        F.min("first").alias("first"), F.max("last").alias("last"), F.flatten(F.collect_list("telling")).alias("telling"),
+        F.first("template_words").alias("template_words"))
     passages = passages.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("runs"))).where(F.col("score") >= COVERAGE)
+    inside = F.filter("telling", lambda w: w["at"].between(F.col("first") - 1, F.col("last") + GRAM - 1))
+    passages = passages.withColumn("inside", F.transform(inside, lambda w: w["word"]))
+    is_placed = F.array_contains("inside", PLACED) | ~F.array_contains("template_words", PLACED)
+    passages = passages.where(is_placed & (_decisions(F.col("inside")) == _decisions(F.col("template_words"))))
     return whole.unionByName(passages.select("key", "label", "exact", F.greatest("start", F.lit(0)).alias("start"), "score"))
 
 

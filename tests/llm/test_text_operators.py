@@ -79,6 +79,19 @@ def test_licences(spark):
     assert {r.doc_id: values(r) for r in licence_scan(docs).collect()} == {r.doc_id: plain_licences(r.text) for r in docs.collect()}
 
 
+def test_notices_of_other_licences(spark):
+    by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    # made up for the test
+    texts = {
+        by.format(""): "cc-by", by.format("-ShareAlike"): "cc-by-sa", by.format("-NonCommercial"): "", by.format("-NoDerivatives"): "",
+        by.format("-NonCommercial-ShareAlike"): "", "It is not under the GNU General Public License": "", "It is not licensed under the GNU General Public License": "",
+        "Read about the GNU General Public License": "", "licensed under the GNU Lesser General Public License": "",
+        "It is licensed under the GNU General Public License, not the Lesser one": "gpl",
+    }
+    got = licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(texts.values()))
+
+
 def test_main_text():
     page = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
     <nav><ul><li><a href="/x">menu</a></ul></nav><header>Site</header><!-- <p>no</p> --><div class="ad">buy</div>

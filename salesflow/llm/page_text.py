@@ -3,7 +3,8 @@
 Menus, footers, adverts and the like mostly say what they are, by their tag or their
 class. Those that don't are told by repetition: every container element of a page is
 hashed with all that it holds, Spark counts each hash per host, and one that recurs
-with many different articles belongs to the site's template. Copies of one article
+with a good share of the host's articles belongs to the site's template, unless it
+holds most of what a page says. Copies of one article
 count once, so an article published at many addresses is not taken for a template.
 """
 
@@ -24,6 +25,10 @@ from salesflow.session import written
 
 #: Different articles of a host that an element must appear with to count as template.
 MIN_ARTICLES = 5
+#: Share of a host's different articles that it must appear with as well.
+ARTICLE_SHARE = 0.1
+#: Share of a page's text above which an element is the article, however often it recurs.
+MOST_TEXT = 0.8
 #: Pages with template elements whose list is sent to all executors; with more, Spark joins by page.
 SENT_PAGES = 200_000
 
@@ -137,16 +142,18 @@ def _beside(element: Element, in_article: bool) -> bool:
     return bool(_HIDDEN.search(element.attributes))
 
 
+def _text_sums(pieces: list[str], keep: bytearray) -> list[int]:
+    """Characters of the kept text before each piece, and of all at the end."""
+    return [0, *accumulate(len(piece.strip()) if kept else 0 for piece, kept in zip(pieces, keep))]
+
+
 def _wrappers(beside: list[Element], pieces: list[str], keep: bytearray) -> set[int]:
     """Starts of the elements of ``beside`` that hold the whole page text, as a form around a page does.
 
     Those that hold over half of the text are nested in each other. Once the others are
     taken out, hardly anything is left next to a wrapper.
     """
-    def sums(kept: bytearray) -> list[int]:
-        return [0, *accumulate(len(piece.strip()) if k else 0 for piece, k in zip(pieces, kept))]
-
-    total = sums(keep)
+    total = _text_sums(pieces, keep)
     large = [e for e in beside if e.tag not in NOT_TEXT - {"form"} and e.tag != "header" and not _HIDDEN.search(e.attributes) and 2 * (total[e.last] - total[e.first]) > total[-1]]
     if not large:
         return set()
@@ -154,7 +161,7 @@ def _wrappers(beside: list[Element], pieces: list[str], keep: bytearray) -> set[
     for e in beside:
         if e.start not in starts:
             rest[e.first : e.last] = bytes(e.last - e.first)
-    left, found = sums(rest), set()
+    left, found = _text_sums(pieces, rest), set()
     for e in large:
         inside = left[e.last] - left[e.first]
         if left[-1] - inside > LEFT_BESIDE * inside:
@@ -192,9 +199,11 @@ def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
     for e in beside:
         if e.start not in wrappers:
             keep[e.first : e.last] = bytes(e.last - e.first)
-    for e in elements if templates else ():
-        if e.tag in CONTAINERS and _hash(page[e.start : e.end]) in templates:
-            keep[e.first : e.last] = bytes(e.last - e.first)
+    if templates:
+        said = _text_sums(pieces, keep)
+        for e in elements:
+            if e.tag in CONTAINERS and said[e.last] - said[e.first] <= MOST_TEXT * said[-1] and _hash(page[e.start : e.end]) in templates:
+                keep[e.first : e.last] = bytes(e.last - e.first)
     return " ".join("".join(piece for piece, kept in zip(pieces, keep) if kept).split())
 
 
@@ -217,14 +226,15 @@ def site_templates(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> tuple[
     """From rows of ``page_key, host, html``: the elements that recur, and where.
 
     Returns ``host, element`` for elements found with ``min_articles`` different
-    articles of their host, and ``page_key, elements`` for the pages that hold any.
+    articles of their host and a tenth of them all, and ``page_key, elements`` for the pages that hold any.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, hosts, articles, found = [], [], [], []
             for key, host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                if host and page and (containers := _containers(page)):
+                if host and page:
+                    containers = [None, *_containers(page)]  # the first stands for the page
                     keys += [key] * len(containers)
                     hosts += [host] * len(containers)
                     articles += [_hash(main_text(page))] * len(containers)
@@ -235,8 +245,10 @@ def site_templates(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> tuple[
             )
 
     found = written(pages.select("page_key", "host", "html").mapInArrow(run, "page_key long, host string, article long, element long"), "page-elements")
-    recurring = found.select("host", "element", "article").distinct().groupBy("host", "element").count()
-    recurring = written(recurring.where(F.col("count") >= min_articles).select("host", "element"), "site-templates")
+    counts = written(found.select("host", "element", "article").distinct().groupBy("host", "element").count().where(F.col("count") >= min_articles), "element-counts")
+    hosts = counts.where(F.col("element").isNull()).select("host", F.col("count").alias("articles"))
+    recurring = counts.where(F.col("element").isNotNull()).join(hosts, "host").where(F.col("count") >= ARTICLE_SHARE * F.col("articles"))
+    recurring = written(recurring.select("host", "element"), "site-templates")
     held = found.join(recurring, ["host", "element"], "left_semi").groupBy("page_key").agg(F.collect_set("element").alias("elements"))
     return recurring, held
 

@@ -126,6 +126,14 @@ def test_template_elements_are_removed(spark):
     assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_passages_shared_by_articles_stay(spark):
+    box, body = "<div>a boxed passage</div>", f"<div class=body>{'the whole report ' * 9}</div>"
+    pages = [(i, f"http://a.example/{i}", f"<article><p>story {i}</p>{box if i < 5 else ''}</article>") for i in range(60)]
+    pages += [(100 + i, f"http://b.example/{i}", f"<article><h1>{i}</h1>{body}</article>") for i in range(6)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(("boxed" in got[i]) == (i < 5) for i in range(60)) and all("report" in got[100 + i] for i in range(6))
+
+
 QUESTION = "When the train left at noon, Maria Lopez carried 12 apples for 3 miles and gave Maria Lopez the rest of them"
 
 

@@ -49,8 +49,8 @@ UNITS = (
 ).split()
 #: What stands between words.
 _BETWEEN = r"\x00-\x01\x03-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u2027\u3000-\u303F\uFF00-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65"
-#: Characters of scripts written without spaces; each is a word, and two count as one towards a leak.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: Characters of scripts written without spaces (as ranges, which are far quicker than script names); each is a word, and two count as one towards a leak.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 #: Signs of arithmetic between numbers.
 _SIGN = r"(?<=[0-9)] ?)[-+*/^=\u00D7\u00F7\u2212](?= ?[0-9(])"
 #: Stands before a name, and for a separator inside a number, so that neither splits.
@@ -58,14 +58,14 @@ _MARK = "\u0002"
 
 
 def marked_words(text: Column) -> Column:
-    """Words of a text; names in running text begin with a mark and numbers are single words.
+    """Words of a text in lower case; names in running text begin with a mark and numbers are single words.
 
     A capitalised word counts as a name if it follows another word or a comma, not the
     start of a sentence.
     """
     name, inside_number = r"(?<=[\p{Ll}\p{N},;][ \n])(\p{Lu})(?=\p{Ll})", r"(?<=[0-9])[.,:/](?=[0-9])"
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), f"{name}|{inside_number}", f"{_MARK}$1")
-    return F.array_remove(F.split(F.regexp_replace(marked, f"[{_UNSPACED}]", " $0 "), f"[{_BETWEEN}]+"), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(marked), f"[\\u0E00-\\x{{3FFFF}}&&[{_UNSPACED}]]", " $0 "), f"[{_BETWEEN}]+"), "")
 
 
 def literal_words(text: Column) -> Column:
@@ -75,8 +75,8 @@ def literal_words(text: Column) -> Column:
 
 
 def plain(word: Column) -> Column:
-    """A marked word in lower case and without the mark of a name."""
-    return F.lower(F.ltrim(word, F.lit(_MARK)))
+    """A marked word without the mark of a name."""
+    return F.when(F.startswith(word, F.lit(_MARK)), F.substring(word, 2, 1 << 30)).otherwise(word)
 
 
 def valued(word: Column) -> Column:
@@ -85,7 +85,7 @@ def valued(word: Column) -> Column:
 
 
 def form(word: Column) -> Column:
-    """The placeholder of a marked word, or the word itself in lower case."""
+    """The placeholder of a marked word, or the word itself."""
     return F.when(F.startswith(word, F.lit(_MARK)), "<name>").otherwise(valued(word))
 
 

@@ -21,6 +21,7 @@ from salesflow.llm.quality_trees import score_quality
 from salesflow.llm.simhash_dedup import near_duplicates
 from salesflow.llm.source_mixing import mix_sources
 from salesflow.llm.token_counts import token_counts
+from salesflow.llm.whitening import whitened_components
 from salesflow.session import new_work_dir
 from salesflow.sources.tables import read_table
 
@@ -89,3 +90,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return licence_scan(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 32 components of largest variance."""
+    found = whitened_components(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm import decontamination, token_shards
+from salesflow.llm.language_model import fit_language_model, score_texts
 from salesflow.llm.licence_scan import licence_scan
 from salesflow.llm.nearest_neighbours import nearest_neighbours
 from salesflow.llm.page_text import page_texts
@@ -96,3 +97,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector along the 32 components of largest variance."""
     found = whitened_components(read_table(spark, folder, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a word-pair model that never saw a tenth of them."""
+    docs = read_table(spark, folder, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(docs, fit_language_model(docs.where(~unseen)))
+    return scored.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from salesflow.llm.key_index import KeyIndex
 from salesflow.llm.texts import text_bytes
 
-REMEMBERED_WORDS = 300_000
+#: Words that each Python worker keeps with their ids, some 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 64
 #: Punctuation between a letter or digit and white space.
 CLOSING = re.compile(rb"(?<=[A-Za-z0-9])[.,;:!?%*#]+(?!\S)")
@@ -108,6 +109,12 @@ class _WordIds(dict):
             yield from (b"".join(map(self.__getitem__, words)) for words in split)
 
 
+@functools.lru_cache(maxsize=1)
+def _known_words(path: str) -> _WordIds:
+    """The word table of this worker, which later tasks find filled."""
+    return _WordIds(path)
+
+
 def _open(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(folder)
 
@@ -162,7 +169,7 @@ def write_token_shards(
     cuts = np.unique(np.array(cuts, np.int64))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordIds(tokenizer)
+        known = _known_words(tokenizer)
         end = np.array([end_id], f"<u{known.width}").tobytes()
         for batch in batches:
             keys = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)

@@ -148,14 +148,6 @@ class _Words:
         return numbers, np.array(ends)
 
 
-def _histories(words: np.ndarray, end: np.uint64) -> np.ndarray:
-    """What comes before each word; a text begins after an end."""
-    return np.append(end, words[:-1])
-
-
-END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END))
-
-
 def _in_groups(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
     """The texts in groups of ordinary size, with the place of the first."""
     start = size = 0
@@ -185,8 +177,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts = np.bincount(numbers, minlength=len(words.hashes))
             counts[: len(totals)] += totals
             totals = counts
-            hashes = words.hashes[numbers]
-            pairs.append(_keys(_histories(hashes, END_HASH), hashes))
+            history = np.append(words.numbers[END], numbers[:-1])  # a text begins after an end
+            pairs.append(_keys(words.hashes[history], words.hashes[numbers]))
             waiting += len(numbers)
             if waiting > PAIR_BUFFER:
                 yield _counted(*np.unique(np.concatenate(pairs), return_counts=True))
@@ -283,10 +275,15 @@ def fit_language_model(texts: DataFrame, text_col: str = "text", part_bytes: int
     return LanguageModel(folder, total[0], total[1], frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), parts)
 
 
-def _log_chances(model: LanguageModel, prior: float, entries: FrequencyFilter, pairs: np.ndarray, histories: np.ndarray, plain: np.ndarray) -> np.ndarray:
-    """log10 of each word's chance after its history: counts of the pairs, smoothed by ``prior`` plain words."""
-    before = entries.counts(histories)
-    return np.log10((np.minimum(entries.counts(pairs), before) + prior * plain) / (before + prior))
+def _log_chances(prior: float, entries: FrequencyFilter, pairs: np.ndarray, before: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """log10 of each word's chance after a word counted ``before`` times, smoothed by ``prior`` plain words."""
+    return np.log10((np.minimum(_counts_once(entries, pairs), before) + prior * plain) / (before + prior))
+
+
+def _counts_once(entries: FrequencyFilter, keys: np.ndarray) -> np.ndarray:
+    """Counts of keys that repeat: the frequent ones take the most probes."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return entries.counts(distinct)[at]
 
 
 def _look_up(model: LanguageModel, prior: float, whole):
@@ -295,12 +292,12 @@ def _look_up(model: LanguageModel, prior: float, whole):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
-        known = keys = np.empty(0, np.int64)
+        known = keys = before = np.empty(0, np.int64)
         for batch in batches:
             for first, texts in _in_groups(text_bytes(batch.column(2))):
                 if len(words.hashes) > REMEMBERED_WORDS:
                     words.clear()
-                    known = keys = np.empty(0, np.int64)
+                    known = keys = before = np.empty(0, np.int64)
                 numbers, ends = words.of_texts(texts)
                 new = _keys(words.hashes[len(keys) :]).view(np.int64)
                 at = np.searchsorted(model.frequent_keys, new)
@@ -308,6 +305,8 @@ def _look_up(model: LanguageModel, prior: float, whole):
                 frequent = model.frequent_keys[at] == new if len(model.frequent_keys) else np.zeros(len(new), bool)
                 known = np.append(known, np.where(frequent, model.frequent_counts[at] if len(model.frequent_keys) else 0, 0))
                 keys = np.append(keys, new)
+                if whole is not None:
+                    before = np.append(before, whole.value.counts(new.view(np.uint64)))
 
                 count = known[numbers]
                 starts = np.append(0, ends[:-1])
@@ -321,14 +320,14 @@ def _look_up(model: LanguageModel, prior: float, whole):
                 cuts = pa.array(np.searchsorted(rare_text[firsts], np.arange(len(texts) + 1)).astype(np.int32))
                 times = np.diff(np.append(firsts, len(order)))
 
-                hashes = words.hashes[numbers]
-                before = _histories(hashes, END_HASH)
-                pairs, histories = _keys(before, hashes), _keys(before)
+                history = np.append(words.numbers[END], numbers[:-1])
+                pairs = _keys(words.hashes[history], words.hashes[numbers])
                 plain = model.chance(np.where(count > 0, count, model.rare_count))
                 scores, sent = np.zeros(len(texts)), [[]] * len(texts)
                 if whole is not None:
-                    scores = np.add.reduceat(_log_chances(model, prior, whole.value, pairs, histories, plain), starts)
+                    scores = np.add.reduceat(_log_chances(prior, whole.value, pairs, before[history], plain), starts)
                 else:
+                    histories = keys[history].view(np.uint64)
                     part = np.searchsorted(last, (histories >> np.uint64(52)).astype(np.int64)).clip(max=len(last) - 1)
                     told = np.stack([pairs, histories, plain.view(np.uint64)], axis=1)
                     sent = [[{"part": int(p), "data": told[a:b][part[a:b] == p].tobytes()} for p in np.unique(part[a:b])] for a, b in zip(starts, ends)]
@@ -351,7 +350,7 @@ def _score_parts(model: LanguageModel, prior: float):
             for part, data in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 pairs, histories, plain = np.frombuffer(data, np.uint64).reshape(-1, 3).T.copy()
                 entries = _load_regions(model.folder, *model.parts[part])
-                scores.append(float(_log_chances(model, prior, entries, pairs, histories, plain.view(float)).sum()))
+                scores.append(float(_log_chances(prior, entries, pairs, _counts_once(entries, histories), plain.view(float)).sum()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["row", "part_score"])
 
     return run

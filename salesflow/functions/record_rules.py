@@ -13,6 +13,8 @@ matched by name; other fields are ignored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +30,19 @@ INT_MIN = -2147483648
 INT_MAX = 2147483647
 
 
+#: Follows a text inside brackets; new for each process, so that no text can hold it on purpose.
+_MARK = uuid.uuid4().hex
+
+
 def parse_json(text: Column) -> Column:
     """VARIANT of the text, or NULL when the text is not one valid JSON value.
 
-    Spark's parser stops after the first value. Inside brackets, whatever follows
-    makes a second element or an error; as the value of a field, it makes an error.
+    Spark's parser stops after the first value. The text is therefore parsed as the first
+    of two elements: whatever else it holds makes more elements, an error or hides the second.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & named.isNotNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))), "$", "array<variant>")
+    alone = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == _MARK)
+    return F.when(alone, F.get(pair, F.lit(0)))
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -94,6 +99,11 @@ def array_conforms(arr: Column) -> Column:
     return F.forall(arr, lambda e: record_problem(e).isNull())
 
 
+def first_problem(arr: Column) -> Column:
+    """Position of the first element that does not conform; NULL if all do or it is no array."""
+    return F.nullif(F.array_position(F.transform(arr, lambda e: record_problem(e).isNull()), False), F.lit(0)).cast("int") - 1
+
+
 def array_problems(arr: Column) -> Column:
     """``array<struct<position, reason, field>>`` of the failing elements, in order."""
     tagged = F.transform(

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.record_rules import accept_repeated_keys, array_conforms, as_array, parse_json
+from salesflow.functions.record_rules import accept_repeated_keys, array_conforms, as_array, first_problem, parse_json
 
 LOG_COLUMNS = ("shop_id", "ds", "page", "attempt", "http_status", "fetched_at", "body", "run_id")
 
@@ -46,8 +46,11 @@ def final_responses(log: DataFrame) -> DataFrame:
 
 
 def page_facts(final: DataFrame) -> DataFrame:
-    """Add per-page facts: ``is_200, parses, is_array, n_records, conforms``."""
-    ok = F.col("http_status") == 200
+    """Add per-page facts: ``is_200, parses, is_array, n_records, conforms, first_problem``.
+
+    ``first_problem`` is the 0-based position of the first element that does not conform.
+    """
+    ok = F.col("http_status").eqNullSafe(200)  # a request without a response has no status
     v = F.when(ok, parse_json(F.col("body")))
     facts = final.withColumn("_v", v).withColumn("_arr", as_array(F.col("_v")))
     return facts.select(
@@ -57,6 +60,7 @@ def page_facts(final: DataFrame) -> DataFrame:
         F.col("_arr").isNotNull().alias("is_array"),
         F.size(F.col("_arr")).alias("n_records"),
         F.coalesce(array_conforms(F.col("_arr")), F.lit(False)).alias("conforms"),
+        first_problem(F.col("_arr")).alias("first_problem"),
     ).withColumn("n_records", F.when(F.col("is_array"), F.col("n_records")))
 
 
@@ -66,7 +70,8 @@ def run_verdicts(facts: DataFrame) -> DataFrame:
     ``status`` is ``ok`` when pages 1..m end in 200 with parseable bodies and
     page m+1 ends in 404 (m >= 1); ``no_data`` when page 1 ends in 404;
     ``bad_json`` when some 200 body does not parse; otherwise
-    ``failed_<code>`` with the first failing page's final status.
+    ``failed_<code>`` with the first failing page's final status, ``failed_network``
+    if it got no response.
     ``conforming`` is true for an ``ok`` run whose pages all hold conforming
     record arrays.
     """
@@ -75,7 +80,7 @@ def run_verdicts(facts: DataFrame) -> DataFrame:
         F.max(F.when(F.col("page") == 1, F.col("http_status"))).alias("_p1"),
         # first non-200 page and its status, packed in one long so the
         # aggregate stays a hash aggregate (statuses are below 1000)
-        F.min(F.when(~s200, F.col("page").cast("long") * 1000 + F.col("http_status"))).alias("_fail"),
+        F.min(F.when(~s200, F.col("page").cast("long") * 1000 + F.coalesce("http_status", F.lit(0)))).alias("_fail"),
         F.sum(s200.cast("int")).alias("_n200"),
         F.max(F.when(s200, F.col("page"))).alias("_max200"),
         F.sum((s200 & ~F.col("parses")).cast("int")).alias("_unparsed"),
@@ -96,6 +101,7 @@ def run_verdicts(facts: DataFrame) -> DataFrame:
         F.when(ok, F.lit("ok"))
         .when(F.col("_p1") == 404, F.lit("no_data"))
         .when(F.col("_unparsed") > 0, F.lit("bad_json"))
+        .when(fail_status == 0, F.lit("failed_network"))
         .when(F.col("_fail").isNotNull(), F.concat(F.lit("failed_"), fail_status.cast("string")))
         .otherwise(F.lit("failed_incomplete"))
     )

@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.schema import RAW_PAGE_SCHEMA, SALES_RECORD_AVSC, STAGED_COLUMNS, STAGED_FIELDS, STAGED_SCHEMA
@@ -40,12 +40,8 @@ def _write(df: DataFrame, target: str, replace: str, days: Iterable, fmt: str, o
     writer = df.write.partitionBy("ds").format(fmt).options(**options)
     if replace == "none":
         writer.mode("append").save(target)
-    elif replace == "all" and path_exists(spark, target):
-        fresh = f"{target}.new-{uuid.uuid4().hex[:12]}"
-        writer.save(fresh)
-        swap_in(spark, fresh, target)
     elif replace == "all":
-        writer.save(target)
+        replace_table(writer, spark, target)
     else:
         folders = {day: f"{target}/ds={day}" for day in days}
         before = {day: data_files(spark, folder) for day, folder in folders.items()}
@@ -56,6 +52,22 @@ def _write(df: DataFrame, target: str, replace: str, days: Iterable, fmt: str, o
                 nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(folder)
 
 
+def replace_table(writer: DataFrameWriter, spark: SparkSession, target: str) -> None:
+    """Write a whole table beside ``target`` and put it in its place once it is complete."""
+    target = target.rstrip("/")
+    if not path_exists(spark, target):
+        writer.save(target)
+        return
+    fresh = f"{target}.new-{uuid.uuid4().hex[:12]}"
+    writer.save(fresh)
+    swap_in(spark, fresh, target)
+
+
+def write_days(df: DataFrame, target: str, days: Iterable) -> None:
+    """Write a Parquet table partitioned by ds, replacing the rows of ``days`` and of those that ``df`` holds."""
+    _write(df, target, "days", days, "parquet", {})
+
+
 def _file_system(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

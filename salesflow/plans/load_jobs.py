@@ -4,9 +4,11 @@ checkpoint root (``spark.checkpoint.dir``) and returning what they wrote."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.plans import loads
 from salesflow.session import new_work_dir
+from salesflow.sources.replayed_api import replay_sales_api
 from salesflow.sources.tables import read_table
 
 DAILY_LOAD_DAY = "2024-03-15"
@@ -55,3 +57,19 @@ def raw_zone_replay(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "replay")
     loads.extract_to_raw(_log(spark, folder), f"{work}/raw")
     return loads.stage_raw(spark, f"{work}/raw", f"{work}/stg", replace="all").rows
+
+
+def sales_api_live_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask the API for 2024-03-01..2024-04-30 again, answered from the log, and write a fresh response log.
+
+    The replayed API takes any token and needs no waiting time before a retry.
+    """
+    log_dir = f"{new_work_dir(spark, 'api-log')}/log"
+    asked = _log(spark, folder).where(F.col("ds").between(BACKFILL_START, BACKFILL_END))
+    loads.log_api_responses(replay_sales_api(asked, token="replay", retry_wait=0), log_dir)
+    return loads.read_response_log(spark, log_dir)
+
+
+def sales_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the whole log into a fresh zone and return the ledger kept beside it."""
+    return loads.load_with_ledger(_log(spark, folder), f"{new_work_dir(spark, 'ledger')}/stg")

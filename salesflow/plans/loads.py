@@ -10,13 +10,15 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.record_rules import accept_repeated_keys
 from salesflow.operators.conform import explode_records, page_problems
 from salesflow.operators.extract import ResponseLog
-from salesflow.operators.sinks import read_raw_pages, read_staged, staged_days, store_report, write_raw_pages, write_staged
+from salesflow.operators.sinks import read_raw_pages, read_staged, staged_days, store_report, write_days, write_raw_pages, write_staged
+from salesflow.schema import RESPONSE_LOG_SCHEMA
+from salesflow.session import written
 
 
 @dataclass
@@ -107,7 +109,8 @@ def sales_backfill(
     """Load every day of ``[start, end]`` that the staged zone does not hold yet.
 
     Days already staged are left exactly as they are. ``rejected`` lists the
-    range's days that are still not staged after the run.
+    range's days that are still not staged after the run, with what became of each shop's
+    latest run; it is kept in ``<stg_dir>.backfill.refused``.
     """
     _check_paths(raw_dir, stg_dir)
     lo, hi = _as_date(start), _as_date(end)
@@ -122,22 +125,22 @@ def sales_backfill(
         stage_raw(spark, raw_dir, stg_dir, days=missing)
     staged = read_staged(spark, stg_dir)
     in_range = staged.where(F.col("ds").between(F.lit(lo), F.lit(hi)))
-    not_loaded = calendar.join(staged_days(spark, stg_dir), "ds", "left_anti").select(
-        "ds", F.lit("not_loaded").alias("status")
-    )
-    return LoadResult(rows=in_range, rejected=not_loaded)
+    still_missing = calendar.join(staged_days(spark, stg_dir), "ds", "left_anti")
+    # the failed runs of a day, or one row that says that nothing came for it
+    latest = ResponseLog(_only_days(log, missing)).latest()
+    reason = F.when(F.col("run_id").isNull(), "no_responses").when(F.col("status") == "ok", "not_conforming").otherwise(F.col("status"))
+    not_loaded = still_missing.join(latest, "ds", "left").select("ds", "shop_id", "run_id", reason.alias("status"))
+    return LoadResult(rows=in_range, rejected=store_report(not_loaded, f"{stg_dir.rstrip('/')}.backfill"))
 
 
 def write_quarantine(log: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Write every failing landed page or element, partitioned by ds, replacing the days it covers."""
+    """Write every failing landed page or element, partitioned by ds, replacing all days of ``log``.
+
+    A day that has been corrected leaves the quarantine.
+    """
     problems = page_problems(ResponseLog(log).landed())
-    (
-        problems.hint("rebalance", "ds")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ds")
-        .parquet(quarantine_dir)
-    )
+    days = [r.ds for r in log.select("ds").distinct().collect()]
+    write_days(problems.hint("rebalance", "ds"), quarantine_dir, days)
     return log.sparkSession.read.schema(problems.schema).parquet(quarantine_dir).select(*problems.columns)
 
 
@@ -153,3 +156,80 @@ def sales_full_refresh(log: DataFrame, stg_dir: str) -> LoadResult:
     write_staged(explode_records(rl.staged_pages()), stg_dir, replace="all")
     refused = rl.latest().where(~F.col("conforming")).select("shop_id", "ds", "run_id", "status")
     return LoadResult(rows=read_staged(log.sparkSession, stg_dir), rejected=store_report(refused, stg_dir))
+
+
+def log_api_responses(responses: DataFrame, log_dir: str) -> LoadResult:
+    """Append the responses of an API extraction to the response log, partitioned by ds.
+
+    ``responses`` comes from ``read_sales_api`` or ``replay_sales_api``. Its requests are made once and
+    kept before anything is appended, so a failed append costs no further requests. ``rejected``
+    lists the shop-days that failed, with the last status they got (null: no response).
+    """
+    fetched = written(responses.select(*RESPONSE_LOG_SCHEMA.fieldNames()), "api-responses")
+    fetched.hint("rebalance", "ds").write.mode("append").partitionBy("ds").parquet(log_dir)
+    last = F.max_by(F.struct("page", "attempt", "http_status"), F.struct("page", "attempt"))
+    ended = fetched.groupBy("shop_id", "ds", "run_id").agg(last.alias("last"))
+    succeeded = F.col("last.http_status").eqNullSafe(404) & (F.col("last.page") > 1)
+    failed = ended.where(~succeeded).select("shop_id", "ds", "run_id", "last.page", "last.http_status")
+    return LoadResult(rows=fetched, rejected=store_report(failed, log_dir))
+
+
+def read_response_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    return spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(log_dir).select(*RESPONSE_LOG_SCHEMA.fieldNames())
+
+
+def run_ledger(log: DataFrame) -> DataFrame:
+    """What each extraction run did to the staged table, if runs are applied in the order of their ids.
+
+    ``shop_id, ds, run_id, outcome, page, position, rows_removed, rows_added``. ``outcome`` is the first that holds: the
+    run asked no further page (``incomplete``), found ``no_data``, ended in an ``http_error``, sent ``bad_json`` or a
+    ``bad_record``, or was ``staged``. ``page`` and ``position`` say where. A run replaces its shop-day's rows, with
+    none if it was refused.
+    """
+    facts = ResponseLog(log).facts.where(F.col("page") >= 1).drop("body")
+    run = Window.partitionBy("shop_id", "ds", "run_id")
+    # pages are distinct and start at 1: the first that is out of line follows a page that was not logged
+    placed = facts.withColumn("place", F.row_number().over(run.orderBy("page")))
+    stop = F.least(F.min(F.when(F.col("page") != F.col("place"), F.col("place"))), F.min(F.when(~F.col("is_200"), F.col("page"))), F.max("page") + 1)
+    ends = placed.groupBy("shop_id", "ds", "run_id").agg(stop.alias("stop"))
+    before = F.col("page") < F.col("stop")
+    sent_badly = before & ~F.col("conforms")
+    judged = facts.join(ends, ["shop_id", "ds", "run_id"]).groupBy("shop_id", "ds", "run_id", "stop").agg(
+        F.bool_or(F.col("page") == F.col("stop")).alias("logged"),
+        F.max(F.when(F.col("page") == F.col("stop"), F.col("http_status"))).alias("status"),
+        F.min(F.when(before & ~F.col("parses"), F.col("page"))).alias("unparsed"),
+        F.min(F.when(sent_badly, F.struct("page", "first_problem"))).alias("problem"),
+        F.coalesce(F.sum(F.when(before, F.col("n_records"))), F.lit(0)).alias("records"),
+    )
+    outcome = (
+        F.when(~F.col("logged"), "incomplete")
+        .when(F.col("status").eqNullSafe(404) & (F.col("stop") == 1), "no_data")
+        .when(~F.col("status").eqNullSafe(404), "http_error")
+        .when(F.col("unparsed").isNotNull(), "bad_json")
+        .when(F.col("problem").isNotNull(), "bad_record")
+        .otherwise("staged")
+    )
+    named = judged.withColumn("outcome", outcome)
+    is_a = lambda name: F.col("outcome") == name
+    page = F.when(is_a("bad_json"), F.col("unparsed")).when(is_a("bad_record"), F.col("problem.page")).when(~is_a("staged"), F.col("stop"))
+    added = F.when(is_a("staged"), F.col("records")).otherwise(0).cast("long")
+    history = Window.partitionBy("shop_id", "ds").orderBy("run_id")
+    return named.withColumn("rows_added", added).select(
+        "shop_id", "ds", "run_id", "outcome", page.cast("int").alias("page"), F.when(is_a("bad_record"), F.col("problem.first_problem")).alias("position"),
+        F.lag("rows_added", 1, 0).over(history).alias("rows_removed"), "rows_added",
+    )
+
+
+def load_with_ledger(log: DataFrame, stg_dir: str) -> DataFrame:
+    """Stage every day of ``log`` and keep the account of its runs in ``<stg_dir>.ledger``.
+
+    ``log`` holds all responses for its days. Their staged rows and ledger rows are replaced, those of
+    other days stay. Returns the ledger of these days.
+    """
+    spark, ledger_dir = log.sparkSession, f"{stg_dir.rstrip('/')}.ledger"
+    days = [r.ds for r in log.select("ds").distinct().collect()]
+    write_staged(explode_records(ResponseLog(log).staged_pages()), stg_dir, replace="days", days=days)
+    ledger = run_ledger(log)
+    write_days(ledger.hint("rebalance", "ds"), ledger_dir, days)
+    kept = spark.read.schema(ledger.schema).parquet(ledger_dir).select(*ledger.columns)
+    return _only_days(kept, days)

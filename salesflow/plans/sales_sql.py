@@ -202,3 +202,26 @@ steps AS (SELECT *, LAG(records, 1, 0) OVER w AS r0, LAG(price_total, 1, 0) OVER
           FROM totals WINDOW w AS (PARTITION BY ds ORDER BY known_on))
 SELECT ds, known_on, (known_on - ds)::INTEGER AS lag_days, records, price_total
 FROM steps WHERE records <> r0 OR price_total <> p0"""
+
+SALES_LOAD_LEDGER_SQL = f"""WITH {STAGING_CTES},
+placed AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY shop_id, ds, run_id ORDER BY page) AS place FROM facts WHERE page >= 1),
+ends AS (SELECT shop_id, ds, run_id,
+                LEAST(COALESCE(MIN(CASE WHEN page <> place THEN place END), MAX(page) + 1),
+                      COALESCE(MIN(CASE WHEN is200 IS NOT TRUE THEN page END), MAX(page) + 1)) AS stop
+         FROM placed GROUP BY 1, 2, 3),
+failing AS (SELECT run_id, page, MIN(position) AS position FROM el_ok WHERE NOT ok GROUP BY 1, 2),
+judged AS (SELECT e.shop_id, e.ds, e.run_id, e.stop, BOOL_OR(f.page = e.stop) AS logged,
+                  MAX(CASE WHEN f.page = e.stop THEN f.http_status END) AS status,
+                  MIN(CASE WHEN f.page < e.stop AND NOT f.parses THEN f.page END) AS unparsed,
+                  MIN(CASE WHEN f.page < e.stop AND NOT f.conforms THEN f.page END) AS refused,
+                  COALESCE(SUM(CASE WHEN f.page < e.stop THEN f.n END), 0) AS n
+           FROM ends e JOIN facts f ON f.shop_id = e.shop_id AND f.ds = e.ds AND f.run_id = e.run_id GROUP BY 1, 2, 3, 4),
+named AS (SELECT *, CASE WHEN NOT logged THEN 'incomplete' WHEN stop = 1 AND status = 404 THEN 'no_data'
+                         WHEN status IS DISTINCT FROM 404 THEN 'http_error' WHEN unparsed IS NOT NULL THEN 'bad_json'
+                         WHEN refused IS NOT NULL THEN 'bad_record' ELSE 'staged' END AS outcome FROM judged),
+added AS (SELECT *, CASE WHEN outcome = 'staged' THEN n ELSE 0 END::BIGINT AS rows_added FROM named)
+SELECT a.shop_id, a.ds, a.run_id, outcome,
+       CASE outcome WHEN 'staged' THEN NULL WHEN 'bad_json' THEN unparsed WHEN 'bad_record' THEN refused ELSE stop END::INTEGER AS page,
+       CASE WHEN outcome = 'bad_record' THEN f.position END::INTEGER AS position,
+       LAG(rows_added, 1, 0) OVER (PARTITION BY a.shop_id, a.ds ORDER BY a.run_id) AS rows_removed, rows_added
+FROM added a LEFT JOIN failing f ON f.run_id = a.run_id AND f.page = a.refused"""

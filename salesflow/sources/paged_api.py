@@ -9,7 +9,8 @@ yields the response log (one row per HTTP response, the schema of
   many days are fetched in parallel while the pages of one day stay serial
   (only a 404 reveals the last page). ``max_parallel`` caps the partitions.
 * A failed request (5xx, 429, network error) is retried ``retries`` times
-  (default 1) after ``retry_wait`` seconds (default 300); each attempt is logged.
+  (default 1) after ``retry_wait`` seconds (default 300); each attempt is logged, one
+  that got no response with neither status nor body.
   A 404 or any other status ends the day, however many pages it has.
 * The token is read from the environment variable named by ``token_env``, so it
   never appears in plans or logs; a missing token fails before any request.
@@ -23,7 +24,7 @@ import datetime as dt
 import itertools
 import os
 import time
-import zlib
+from collections.abc import Callable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -31,13 +32,35 @@ SCHEMA = (
     "shop_id bigint, ds date, page int, attempt int, http_status int, "
     "fetched_at timestamp, body string, run_id bigint"
 )
-#: Logged for a request that got no response.
-NETWORK_ERROR = 599
+#: Run ids count seconds from the start of the year 2000 (UTC).
+RUN_IDS_SINCE = 946_684_800
+#: Seconds to wait before a failed request is repeated.
+RETRY_WAIT = 300.0
 
 
-def is_retryable(status: int) -> bool:
+def is_retryable(status: int | None) -> bool:
     """Too many requests, any server error, or no response at all."""
-    return status == 429 or status >= 500
+    return status is None or status == 429 or status >= 500
+
+
+def ask_pages(ask: Callable[[int], tuple[int, str]], retries: int = 1, retry_wait: float = RETRY_WAIT) -> Iterator[tuple]:
+    """Asks one shop-day's pages 1, 2, … and yields ``page, attempt, status, fetched_at, body`` per request.
+
+    ``ask(page)`` returns status and text, or raises an OSError when no response comes.
+    """
+    for page in itertools.count(1):
+        for attempt in range(1, retries + 2):
+            try:
+                status, body = ask(page)
+            except OSError:
+                status = body = None
+            yield page, attempt, status, dt.datetime.now(dt.timezone.utc), body
+            if not is_retryable(status):
+                break
+            if attempt <= retries:
+                time.sleep(retry_wait)
+        if status != 200:
+            return
 
 
 def http_transport(url: str, params: dict, headers: dict, timeout: float):
@@ -54,11 +77,13 @@ def http_transport(url: str, params: dict, headers: dict, timeout: float):
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def new_run_id(shop, day: dt.date) -> int:
-    """A run id that grows with time (milliseconds, high bits) and differs between
-    shop-days started in the same millisecond (a hash of the shop-day, low 20 bits)."""
-    salt = zlib.crc32(f"{shop}|{day.isoformat()}".encode()) & 0xFFFFF
-    return (time.time_ns() // 1_000_000) << 20 | salt
+def run_ids(started: int, part: int) -> Iterator[int]:
+    """New run ids for the shop-days of one part of an extraction.
+
+    They grow with the second in which the extraction started, and differ between up to
+    16,384 parts of 262,144 shop-days each. A part that runs again gives the same ones.
+    """
+    return itertools.count((started - RUN_IDS_SINCE) << 32 | part << 18)
 
 
 def parse_dates(text: str) -> list[dt.date]:
@@ -69,8 +94,8 @@ def parse_dates(text: str) -> list[dt.date]:
 
 
 class _Slice(InputPartition):
-    def __init__(self, tasks):
-        self.tasks = tasks  # list of (shop_id or None, date)
+    def __init__(self, part, tasks):
+        self.part, self.tasks = part, tasks  # list of (shop_id or None, date)
 
 
 class PagedApiReader(DataSourceReader):
@@ -88,14 +113,15 @@ class PagedApiReader(DataSourceReader):
         self.token_env = token_env
         self.retries = int(options.get("retries", "1"))
         self.timeout = float(options.get("timeout", "30"))
-        self.retry_wait = float(options.get("retry_wait", "300"))
+        self.retry_wait = float(options.get("retry_wait", RETRY_WAIT))
         self.max_parallel = int(options.get("max_parallel", "64"))
         self.transport = transport
+        self.started = int(time.time())
 
     def partitions(self):
         tasks = [(shop, d) for d in self.dates for shop in self.shops]
         n = max(1, min(self.max_parallel, len(tasks)))
-        return [_Slice(tasks[i::n]) for i in range(n)] if tasks else []
+        return [_Slice(i, tasks[i::n]) for i in range(n)] if tasks else []
 
     def read(self, partition: _Slice):
         transport = self.transport or http_transport
@@ -103,25 +129,11 @@ class PagedApiReader(DataSourceReader):
         if not token:
             raise PermissionError(f"API token variable {self.token_env} is unset or empty on this executor")
         headers = {"Authorization": token}
-        for shop, day in partition.tasks:
-            run_id = new_run_id(shop, day)
-            for page in itertools.count(1):
-                params = {"date": day.isoformat(), "page": page}
-                if shop is not None:
-                    params["shop"] = shop
-                status = None
-                for attempt in range(1, self.retries + 2):
-                    try:
-                        status, body = transport(self.url, params, headers, self.timeout)
-                    except OSError as err:
-                        status, body = NETWORK_ERROR, str(err)
-                    yield (shop, day, page, attempt, status, dt.datetime.now(dt.timezone.utc), body, run_id)
-                    if not is_retryable(status):
-                        break
-                    if attempt <= self.retries:
-                        time.sleep(self.retry_wait)
-                if status != 200:
-                    break
+        for run_id, (shop, day) in zip(run_ids(self.started, partition.part), partition.tasks):
+            params = {"date": day.isoformat()} | ({} if shop is None else {"shop": shop})
+            ask = lambda page: transport(self.url, params | {"page": page}, headers, self.timeout)
+            for page, attempt, status, fetched_at, body in ask_pages(ask, self.retries, self.retry_wait):
+                yield shop, day, page, attempt, status, fetched_at, body, run_id
 
 
 class PagedApiSource(DataSource):

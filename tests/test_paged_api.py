@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from itertools import islice
 
 import pytest
 
 from table_folders import TEST_TOKEN_ENV
 from salesflow.operators.extract import ResponseLog
-from salesflow.sources.paged_api import parse_dates, read_sales_api
+from salesflow.sources.paged_api import parse_dates, read_sales_api, run_ids
 
 PAGE = json.dumps([{"client": "Ann", "purchase_date": "2024-08-09", "product": "Pen", "price": 3}])
 
@@ -74,7 +75,8 @@ def test_network_errors_and_any_server_error_are_retried(spark):
         return {1: (200, PAGE), 2: (200, PAGE) if n > 1 else (520, "")}.get(params["page"], (404, ""))
 
     log = read_sales_api(spark, "http://api.invalid/sales", "2024-08-09", token_env=TEST_TOKEN_ENV, transport=transport, retry_wait=0).collect()
-    assert [(r.page, r.http_status) for r in log] == [(1, 599), (1, 200), (2, 520), (2, 200), (3, 404)]
+    assert [(r.page, r.http_status) for r in log] == [(1, None), (1, 200), (2, 520), (2, 200), (3, 404)]
+    assert log[0].body is None
 
 
 def test_long_days_and_missing_token(spark):
@@ -90,16 +92,17 @@ def test_dates_are_validated():
         parse_dates("2024-8")
 
 
-def test_run_ids_differ_between_shop_days_and_grow():
-    import datetime as dt
+def test_run_ids_differ_and_grow():
+    early, late = 1_700_000_000, 1_700_000_001
+    ids = [next(run_ids(started, part)) for started in (early, late) for part in (0, 1, 2)]
+    assert sorted(set(ids)) == ids and ids[0] > 0
+    assert len(set(islice(run_ids(early, 0), 1000)) | set(islice(run_ids(early, 1), 1000))) == 2000
 
-    from salesflow.sources.paged_api import new_run_id
 
-    day = dt.date(2024, 8, 9)
-    a, b = new_run_id(1, day), new_run_id(2, day)
-    assert a != b
-    assert new_run_id(1, day + dt.timedelta(days=1)) != a
-    import time
+def test_lasting_network_error_ends_the_day(spark):
+    def transport(url, params, headers, timeout):
+        raise TimeoutError("made up for the test")
 
-    time.sleep(0.002)
-    assert new_run_id(1, day) > a
+    log = read_sales_api(spark, "http://api.invalid/sales", "2024-08-09", token_env=TEST_TOKEN_ENV, transport=transport, retry_wait=0)
+    assert [(r.page, r.attempt, r.http_status, r.body) for r in log.collect()] == [(1, 1, None, None), (1, 2, None, None)]
+    assert statuses(log) == {"2024-08-09": "failed_network"}

@@ -79,14 +79,19 @@ def _container_facts(contents: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=FILE_FACTS.names)
 
 
+def counted_files(files: DataFrame) -> DataFrame:
+    """The Avro files of day folders with their day ``ds``, without hidden and temporary ones."""
+    staged = files.where(F.col("path").endswith(".avro") & ~F.col("path").rlike("(^|/)[_.]"))
+    day = F.try_to_date(F.regexp_extract("path", r"(?:^|/)ds=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
+    return staged.withColumn("ds", day).where(F.col("ds").isNotNull())
+
+
 def staged_schema_check(files: DataFrame) -> DataFrame:
     """Per staged day, whether all its Avro files are whole and carry the current sales record.
 
     ``files`` has ``path`` and ``content``. Hidden and temporary files do not count.
     """
-    staged = files.where(F.col("path").endswith(".avro") & ~F.col("path").rlike("(^|/)[_.]"))
-    day = F.try_to_date(F.regexp_extract("path", r"(?:^|/)ds=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
-    facts = staged.select(day.alias("ds"), _container_facts("content").alias("file")).where(F.col("ds").isNotNull())
+    facts = counted_files(files).select("ds", _container_facts("content").alias("file"))
     return facts.groupBy("ds").agg(
         F.bool_and(F.col("file.current")).alias("schema_ok"),
         F.sum("file.records").alias("records"),

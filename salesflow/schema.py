@@ -26,6 +26,8 @@ SALES_RECORD_AVSC = json.dumps(
 )
 
 STAGED_FIELDS = ("client", "purchase_date", "product", "price", "shop_id", "page", "position")
+#: Staged fields of 32 bits.
+INT_FIELDS = ("price", "page", "position")
 STAGED_COLUMNS = ("shop_id", "ds", "page", "position", "client", "purchase_date", "product", "price")
 
 RESPONSE_LOG_SCHEMA = T.StructType(

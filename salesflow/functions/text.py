@@ -11,22 +11,26 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def normal_name(name: str) -> str:
+    """The form that names share if they differ in letter case and blanks only."""
+    return " ".join(unicodedata.normalize("NFC", name).split()).casefold()
 
 
 def _fold(s: str | None, squeeze_inner: bool) -> str | None:
     if s is None:
         return None
-    if squeeze_inner:
-        return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
-    return s.strip().casefold()
+    return normal_name(s) if squeeze_inner else s.strip().casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_title(titles: pd.Series) -> pd.Series:
     return titles.map(lambda s: _fold(s, False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_name(names: pd.Series) -> pd.Series:
     return names.map(lambda s: _fold(s, True))
 

@@ -93,9 +93,12 @@ def swap_in(spark: SparkSession, fresh: str, target: str) -> str:
     return previous
 
 
-def store_report(refused: DataFrame, target: str) -> DataFrame:
-    """Append what a load refused to ``<target>.refused`` and return this load's rows from there."""
-    load, path = uuid.uuid4().hex, f"{target.rstrip('/')}.refused"
+def store_report(refused: DataFrame, target: str, kind: str = "refused") -> DataFrame:
+    """Append what a load refused to ``<target>.refused`` and return this load's rows from there.
+
+    Reports of another ``kind`` are kept under that name.
+    """
+    load, path = uuid.uuid4().hex, f"{target.rstrip('/')}.{kind}"
     rows = refused.select(F.lit(load).alias("load_id"), F.current_timestamp().alias("loaded_at"), *refused.columns)
     rows.write.mode("append").parquet(path)
     return refused.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("load_id") == load).select(*refused.columns)

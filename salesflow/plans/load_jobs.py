@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.plans import loads
+from salesflow.plans.erasure import erase_client
 from salesflow.session import new_work_dir
 from salesflow.sources.replayed_api import replay_sales_api
 from salesflow.sources.tables import read_table
@@ -14,6 +15,7 @@ from salesflow.sources.tables import read_table
 DAILY_LOAD_DAY = "2024-03-15"
 BACKFILL_START = "2024-03-01"
 BACKFILL_END = "2024-04-30"
+ERASED_CLIENT = "Counter Walk-In"
 
 
 def _log(spark, folder):
@@ -73,3 +75,11 @@ def sales_api_live_extract(spark: SparkSession, folder: str) -> DataFrame:
 def sales_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the whole log into a fresh zone and return the ledger kept beside it."""
     return loads.load_with_ledger(_log(spark, folder), f"{new_work_dir(spark, 'ledger')}/stg")
+
+
+def client_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a fresh raw and staged zone, erase ``Counter Walk-In`` from both and read the staged one back."""
+    work = new_work_dir(spark, "erasure")
+    loads.extract_to_raw(_log(spark, folder), f"{work}/raw")
+    loads.sales_full_refresh(_log(spark, folder), f"{work}/stg")
+    return erase_client(spark, f"{work}/raw", f"{work}/stg", ERASED_CLIENT).rows

@@ -110,7 +110,7 @@ def sales_backfill(
 
     Days already staged are left exactly as they are. ``rejected`` lists the
     range's days that are still not staged after the run, with what became of each shop's
-    latest run; it is kept in ``<stg_dir>.backfill.refused``.
+    latest run; it is kept in ``<stg_dir>.not_loaded``.
     """
     _check_paths(raw_dir, stg_dir)
     lo, hi = _as_date(start), _as_date(end)
@@ -130,7 +130,7 @@ def sales_backfill(
     latest = ResponseLog(_only_days(log, missing)).latest()
     reason = F.when(F.col("run_id").isNull(), "no_responses").when(F.col("status") == "ok", "not_conforming").otherwise(F.col("status"))
     not_loaded = still_missing.join(latest, "ds", "left").select("ds", "shop_id", "run_id", reason.alias("status"))
-    return LoadResult(rows=in_range, rejected=store_report(not_loaded, f"{stg_dir.rstrip('/')}.backfill"))
+    return LoadResult(rows=in_range, rejected=store_report(not_loaded, stg_dir, "not_loaded"))
 
 
 def write_quarantine(log: DataFrame, quarantine_dir: str) -> DataFrame:

@@ -225,3 +225,8 @@ SELECT a.shop_id, a.ds, a.run_id, outcome,
        CASE WHEN outcome = 'bad_record' THEN f.position END::INTEGER AS position,
        LAG(rows_added, 1, 0) OVER (PARTITION BY a.shop_id, a.ds ORDER BY a.run_id) AS rows_removed, rows_added
 FROM added a LEFT JOIN failing f ON f.run_id = a.run_id AND f.page = a.refused"""
+
+# the blanks that separate words; names of the feed hold no other
+CLIENT_ERASURE_SQL = f"""WITH {STAGING_CTES}
+SELECT * FROM staged
+WHERE lower(trim(regexp_replace(client, '\\s+', ' ', 'g'))) <> 'counter walk-in'"""

@@ -116,5 +116,5 @@ def test_corrected_day_leaves_the_quarantine(spark, scratch):
 def test_backfill_keeps_its_report(spark, scratch):
     log = logged(spark, (1, 1, 1, 500))
     loads.sales_backfill(log, "2024-03-15", "2024-03-16", f"{scratch}/raw", f"{scratch}/stg")
-    kept = spark.read.parquet(f"{scratch}/stg.backfill.refused").orderBy("ds").collect()
+    kept = spark.read.parquet(f"{scratch}/stg.not_loaded").orderBy("ds").collect()
     assert [(r.ds.day, r.run_id, r.status) for r in kept] == [(15, 1, "failed_500"), (16, None, "no_responses")]

@@ -30,6 +30,9 @@ from salesflow.session import written
 BLOCK = 8192
 #: Queries compared with a block at a time.
 ROWS = 512
+WHERE = ["size", "axis_table", "axis"]
+PACKED = "vec_id long, size int, data binary"
+HASHED = PACKED + ", axis_table int, axis int"
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -105,6 +108,31 @@ def _nearest_in_block(k: int):
     return run
 
 
+def _compare(held: DataFrame, sought: DataFrame, k: int, tables: int) -> DataFrame:
+    """``query_id, best``: the nearest vectors that share an axis with each query."""
+    # how many blocks each axis needs: one row per axis
+    blocks = lambda df, name: df.groupBy(WHERE).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+    cut = blocks(held, "n_held").join(blocks(sought, "n_sought"), WHERE)
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = sought.join(cut, WHERE).withColumn("a", own("n_sought")).select(*WHERE, "a", all_of("n_held").alias("b"), "vec_id", "data")
+    right = held.join(cut, WHERE).withColumn("b", own("n_held")).select(*WHERE, all_of("n_sought").alias("a"), "b", "vec_id", "data")
+    key = [*WHERE, "a", "b"]
+    found = left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(
+        _nearest_in_block(k), "query_id long, against array<double>, vec_ids array<long>"
+    )
+    # at most k rows of each block reach this; a vector found in several tables counts once, and its
+    # entries are next to each other once sorted, so the first k * tables hold the k nearest
+    hits = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("against", "vec_ids"))))
+    return found.groupBy("query_id").agg(F.slice(F.array_distinct(F.slice(hits, 1, k * tables)), 1, k).alias("best"))
+
+
+def _search(held: DataFrame, asked: DataFrame, k: int, tables: int, probes: int, seed: int) -> DataFrame:
+    """Looks for each query in the ``probes`` axes of every table that it is closest to."""
+    sought = asked.select("vec_id", "size", "data").mapInArrow(_axes(tables, probes, seed), HASHED)
+    return _compare(held, written(sought, "query-axes"), k, tables)
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, probes: int = 16, seed: int = 0,
     id_col: str = "vec_id", vector_col: str = "embedding",
@@ -117,7 +145,8 @@ def nearest_neighbours(
     with null or non-finite components, take no part on either side; vectors are
     compared with those of the same length only. Repeated rows count once. Vectors
     should have about the same norm, as embeddings do: axes tell directions apart.
-    More ``tables`` and ``probes`` find more of the true neighbours and cost more.
+    More ``tables`` and ``probes`` find more of the true neighbours and cost more. A query
+    that finds fewer than ``k`` vectors looks into further axes until it has ``k``.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -134,35 +163,25 @@ def nearest_neighbours(
             sizes = pa.array([b - a for a, b in zip(ends[:-1], ends[1:])], pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(data, pa.binary())], ["vec_id", "size", "data"])
 
-    form = "vec_id long, size int, data binary"
-    points = usable(vectors).mapInArrow(packed, form).distinct()
+    points = usable(vectors).mapInArrow(packed, PACKED).distinct()
     points = written(top_k_per_group(points, ["data"], [F.col("vec_id")], k + 1, split_col="vec_id").select("vec_id", "size", "data"), "vectors")
-    asked = written(usable(queries).mapInArrow(packed, form).distinct(), "vector-queries")
+    asked = written(usable(queries).mapInArrow(packed, PACKED).distinct(), "vector-queries")
     few = points.groupBy("size").count().where(F.col("count") <= k + 1).select("size")  # no probing where all are due
 
-    where = ["size", "axis_table", "axis"]
-    hashed = form + ", axis_table int, axis int"
-    held = written(points.join(few, "size", "left_anti").select("vec_id", "size", "data").mapInArrow(_axes(tables, 1, seed), hashed), "vector-axes")
-    sought = written(asked.join(few, "size", "left_anti").select("vec_id", "size", "data").mapInArrow(_axes(tables, probes, seed), hashed), "query-axes")
+    held = written(points.join(few, "size", "left_anti").select("vec_id", "size", "data").mapInArrow(_axes(tables, 1, seed), HASHED), "vector-axes")
     whole = [F.lit(0).alias("axis_table"), F.lit(0).alias("axis")]
-    held = held.union(points.join(few, "size", "left_semi").select("vec_id", "size", "data", *whole))
-    sought = sought.union(asked.join(few, "size", "left_semi").select("vec_id", "size", "data", *whole))
-
-    # how many blocks each axis needs: one row per axis
-    blocks = lambda df, name: df.groupBy(where).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
-    cut = blocks(held, "n_held").join(blocks(sought, "n_sought"), where)
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = sought.join(cut, where).withColumn("a", own("n_sought")).select(*where, "a", all_of("n_held").alias("b"), "vec_id", "data")
-    right = held.join(cut, where).withColumn("b", own("n_held")).select(*where, all_of("n_sought").alias("a"), "b", "vec_id", "data")
-    key = [*where, "a", "b"]
-    found = left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(
-        _nearest_in_block(k), "query_id long, against array<double>, vec_ids array<long>"
-    )
-    # at most k rows of each block reach this; a vector found in several tables counts once, and its
-    # entries are next to each other once sorted, so the first k * tables hold the k nearest
-    hits = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("against", "vec_ids"))))
-    best = found.groupBy("query_id").agg(F.slice(F.array_distinct(F.slice(hits, 1, k * tables)), 1, k).alias("best"))
+    best = _search(held, asked.join(few, "size", "left_anti"), k, tables, probes, seed)
+    together = lambda df: df.join(few, "size", "left_semi").select("vec_id", "size", "data", *whole)
+    best = written(best.union(_compare(together(points), together(asked), k, tables)), "neighbours")
+    most = 2 << max(0, (points.agg(F.max("size")).first()[0] or 1) - 1).bit_length()
+    while probes < most:
+        full = best.where(F.size("best") == k).select(F.col("query_id").alias("vec_id"))
+        short = asked.join(few, "size", "left_anti").join(full, "vec_id", "left_anti").select("vec_id", "size", "data")
+        if short.isEmpty():
+            break
+        probes *= 4
+        again = _search(held, short, k, tables, probes, seed)
+        best = written(best.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(again), "neighbours")
     return best.select("query_id", F.posexplode("best").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("hit.vec_ids").alias("vec_id"), (-F.col("hit.against")).alias("score")
     )

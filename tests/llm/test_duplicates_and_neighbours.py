@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 from table_folders import data_dir
 
@@ -133,3 +134,13 @@ def test_neighbours_of_odd_rows(spark):
     vectors = {i: np.array(v) for i, v in rows if i is not None and i < 300}
     assert got == brute(vectors, vectors, 5)
     assert nearest_neighbours(table.limit(0), table, k=5).count() == 0
+
+
+@pytest.mark.parametrize("n", [22, 60, 200])
+def test_small_tables_give_all_k_neighbours(spark, n):
+    rng = np.random.default_rng(n)
+    vectors = rng.standard_normal((n, 64))
+    vectors[: n // 2] = np.abs(vectors[: n // 2]) + 3  # half of them crowd in one corner
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table, k=20).groupBy("query_id").count().collect()
+    assert len(found) == n and {row["count"] for row in found} == {20}

@@ -3,7 +3,8 @@
 A benchmark question that was given other numbers, names or units is still that
 question. Numbers, names in running text and units of measurement become typed
 placeholders. Capitals tell names apart, and a copy may have others, so words are also
-read as they are, and with numbers and units alone replaced. In each reading runs of five words are hashed and joined between
+read as they are, and with numbers and units alone replaced. Word problems often begin
+sentences with a name, so every capitalised word is read as one, too. In each reading runs of five words are hashed and joined between
 documents and benchmark items. Matches with the same offset between document and item
 belong together; along them each slot of the item must have been filled consistently,
 one value for one value, or only what stands there word for word counts. Neighbouring
@@ -48,23 +49,26 @@ UNITS = (
     "cent cents dollar dollars euro euros usd eur gbp percent degrees celsius fahrenheit kmh mph"
 ).split()
 #: What stands between words.
-_BETWEEN = r"\x00-\x01\x03-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u2027\u3000-\u303F\uFF00-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65"
+_BETWEEN = r"\x00\x03-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u2027\u3000-\u303F\uFF00-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65"
 #: Characters of scripts written without spaces (as ranges, which are far quicker than script names); each is a word, and two count as one towards a leak.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 #: Signs of arithmetic between numbers.
 _SIGN = r"(?<=[0-9)] ?)[-+*/^=\u00D7\u00F7\u2212](?= ?[0-9(])"
 #: Stands before a name, and for a separator inside a number, so that neither splits.
 _MARK = "\u0002"
+#: Stands before a capitalised word that may be a name or just begin a sentence.
+_CAPITAL = "\u0001"
 
 
 def marked_words(text: Column) -> Column:
-    """Words of a text in lower case; names in running text begin with a mark and numbers are single words.
+    """Words of a text in lower case; capitalised ones begin with a mark and numbers are single words.
 
-    A capitalised word counts as a name if it follows another word or a comma, not the
-    start of a sentence.
+    A capitalised word counts as a name if it follows another word or a comma. At the
+    start of a sentence it has a mark of its own.
     """
     name, inside_number = r"(?<=[\p{Ll}\p{N},;][ \n])(\p{Lu})(?=\p{Ll})", r"(?<=[0-9])[.,:/](?=[0-9])"
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), f"{name}|{inside_number}", f"{_MARK}$1")
+    marked = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), _MARK + _CAPITAL, "  "), f"{name}|{inside_number}", f"{_MARK}$1")
+    marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{N}}{_MARK}])(\p{{Lu}})(?=\p{{Ll}})", f"{_CAPITAL}$1")
     return F.array_remove(F.split(F.regexp_replace(F.lower(marked), f"[\\u0E00-\\x{{3FFFF}}&&[{_UNSPACED}]]", " $0 "), f"[{_BETWEEN}]+"), "")
 
 
@@ -75,8 +79,8 @@ def literal_words(text: Column) -> Column:
 
 
 def plain(word: Column) -> Column:
-    """A marked word without the mark of a name."""
-    return F.when(F.startswith(word, F.lit(_MARK)), F.substring(word, 2, 1 << 30)).otherwise(word)
+    """A marked word without its mark."""
+    return F.when(word < "\u0003", F.substring(word, 2, 1 << 30)).otherwise(word)
 
 
 def valued(word: Column) -> Column:
@@ -89,8 +93,13 @@ def form(word: Column) -> Column:
     return F.when(F.startswith(word, F.lit(_MARK)), "<name>").otherwise(valued(word))
 
 
-#: Ways to read a word; a window matches in any of them.
-READINGS = (plain, valued, form)
+def capital_form(word: Column) -> Column:
+    """As ``form``, with every capitalised word a name."""
+    return F.when(word < "\u0003", "<name>").otherwise(valued(word))
+
+
+#: Ways to read a word; a window matches in any of them. The last takes the most words for placeholders.
+READINGS = (plain, valued, form, capital_form)
 
 
 def _window_hashes(rows: DataFrame) -> DataFrame:
@@ -111,7 +120,9 @@ def _benchmark_windows(items: DataFrame) -> DataFrame:
     items = items.select("item_id", "words").distinct().where(F.size("words") >= WINDOW).withColumns({
         "n_words": F.size("words"), "leak_words": F.when(2 * unspaced > F.size("words"), 2 * LEAK_WORDS).otherwise(LEAK_WORDS)})
     windows = _window_hashes(items).withColumn("slots", F.slice("words", F.col("at") + 1, WINDOW))
-    telling = F.size(F.filter("slots", lambda w: ~F.startswith(form(w), F.lit("<")))) >= PLAIN_WORDS
+    plain_words = lambda reading: F.size(F.filter("slots", lambda w: ~F.startswith(reading(w), F.lit("<"))))
+    telling = plain_words(form) >= PLAIN_WORDS
+    windows = windows.withColumn("windows", F.when(plain_words(capital_form) >= PLAIN_WORDS, F.col("windows")).otherwise(F.slice("windows", 1, len(READINGS) - 1)))
     windows = windows.select("item_id", F.xxhash64("words").alias("item_key"), "n_words", "leak_words", F.col("at").alias("item_at"), "windows", "slots", telling.alias("telling"))
     # bounded by the length of an item
     windows = windows.withColumn("n_windows", F.count_if("telling").over(Window.partitionBy("item_id", "item_key"))).where(F.col("n_windows") >= TELLING_WINDOWS)
@@ -192,7 +203,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     found = written(found, "benchmark-matches").where(F.forall("pairs", alike))
 
     by = ["doc_id", "text_hash", *item]
-    slots = F.transform(F.filter("pairs", lambda p: F.startswith(form(p["item"]), F.lit("<"))), lambda p: F.struct(plain(p["item"]).alias("item"), plain(p["doc"]).alias("doc")))
+    slots = F.transform(F.filter("pairs", lambda p: F.startswith(capital_form(p["item"]), F.lit("<"))), lambda p: F.struct(plain(p["item"]).alias("item"), plain(p["doc"]).alias("doc")))
     literal = F.forall("pairs", lambda p: plain(p["item"]) == plain(p["doc"]))
     along = found.groupBy(*by, "diagonal").agg(
         F.collect_set("item_at").alias("places"), F.collect_set(F.when(literal, F.col("item_at"))).alias("literal"),
@@ -213,7 +224,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (with ``doc_id, text``) that hold no benchmark item."""
+    """The rows of ``docs`` (with ``doc_id, text``) that hold no benchmark item.
+
+    Null and empty texts hold none and stay, as do repeated rows. All rows with a text that leaks go.
+    """
     leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     leaks = written(leaks, "leaked-documents")
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_id"]) & (F.xxhash64(docs["text"]) == leaks["_hash"]), "left_anti")

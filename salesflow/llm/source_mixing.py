@@ -132,8 +132,13 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, weights=cyclic_weights, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` (with ``doc_id, text, source``), each as often as the mix takes it."""
+    """The rows of ``docs`` (with ``doc_id, text, source``), each as often as the mix takes it.
+
+    Null sources are one source. Null and empty texts have no words and are taken with the
+    rest of their source; repeated rows and rows that share an id are taken alike. Further columns, whatever
+    their names, are kept.
+    """
+    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing-sizes")
-    copied = with_copies(docs, mixing_plan(sized, weights, max_epochs, seed), seed)
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")
-    return copied.select(*(F.col(f"`{c}`") for c in docs.columns), repeats).drop("_copy")
+    copied = with_copies(rows, mixing_plan(sized, weights, max_epochs, seed), seed)
+    return copied.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")

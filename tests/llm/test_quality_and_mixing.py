@@ -123,3 +123,10 @@ def test_pipeline_of_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+def test_columns_may_have_any_names(spark):
+    names = ["copies", "source_size", "target", "turn", "slice", "a.b", "document"]
+    docs = spark.createDataFrame([(i, "some words", "ab"[i % 2], *range(7)) for i in range(20)], ["doc_id", "text", "source", *names])
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns and {tuple(row)[3:] for row in mixed.collect()} == {tuple(range(7))}

@@ -193,3 +193,11 @@ def test_planted_passages_leak(spark):
     texts = {r.item_id: words(r.text) for r in items.collect()}
     want = {(r.doc_id, i) for r in docs.collect() for i, t in texts.items() if t in words(r.text)}
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()} == want
+
+
+def test_questions_whose_sentences_begin_with_names_leak(spark):
+    question = "Tom has 5 apples. Tom eats 2 of them. Tom then buys 7 more. How many apples does Tom have now?"
+    other_values = "Ann has 8 apples. Ann eats 3 of them. Ann then buys 4 more. How many apples does Ann have now?"
+    mixed_up = "Ann has 8 apples. Bob eats 3 of them. Cid then buys 4 more. How many apples does Dan have now?"
+    docs = [question, other_values, f"Exercise. {other_values}", mixed_up]  # made up for the test
+    assert leaks(spark, docs, [question]) == {(0, 0), (1, 0), (2, 0)}

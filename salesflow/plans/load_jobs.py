@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesflow.plans import loads
 from salesflow.plans.erasure import erase_client
 from salesflow.session import new_work_dir
-from salesflow.sources.replayed_api import replay_sales_api
+from salesflow.sources.replayed_api import latest_runs_of, replay_sales_api
 from salesflow.sources.tables import read_table
 
 DAILY_LOAD_DAY = "2024-03-15"
@@ -68,7 +68,7 @@ def sales_api_live_extract(spark: SparkSession, folder: str) -> DataFrame:
     """
     log_dir = f"{new_work_dir(spark, 'api-log')}/log"
     asked = _log(spark, folder).where(F.col("ds").between(BACKFILL_START, BACKFILL_END))
-    loads.log_api_responses(replay_sales_api(asked, token="replay", retry_wait=0), log_dir)
+    loads.log_api_responses(replay_sales_api(latest_runs_of(asked), token="replay", retry_wait=0), log_dir)
     return loads.read_response_log(spark, log_dir)
 
 

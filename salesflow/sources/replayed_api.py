@@ -41,25 +41,32 @@ class Answers:
         return status, body
 
 
-def replay_sales_api(log: DataFrame, token: str, retries: int = 1, retry_wait: float = RETRY_WAIT) -> DataFrame:
-    """A new response log: every shop-day of ``log`` is asked for again and answered from its latest run.
+def latest_runs_of(log: DataFrame) -> DataFrame:
+    """The responses of each shop-day's latest run."""
+    latest = F.max("run_id").over(Window.partitionBy("shop_id", "ds"))
+    runs = log.groupBy("shop_id", "ds", "run_id").count().withColumn("latest", latest).where(F.col("run_id") == F.col("latest"))
+    return log.join(runs.select("run_id"), "run_id", "left_semi")
+
 
+def replay_sales_api(
+    answers: DataFrame, token: str, retries: int = 1, retry_wait: float = RETRY_WAIT, new_runs: bool = True,
+) -> DataFrame:
+    """A response log: every shop-day of ``answers`` is asked for and answered from there.
+
+    ``answers`` are logged responses of one run for each shop-day, such as ``latest_runs_of`` gives.
     Requests, retries and waits are those of ``read_sales_api``. Each time the result is
-    computed, all requests are made again under the same run ids. An empty ``token`` is refused before any request.
+    computed, all requests are made again under the same run ids: new ones, or with ``new_runs``
+    off those of the runs that answer. An empty ``token`` is refused before any request.
     """
     if not token:
         raise PermissionError("the API token is empty")
-    started, spark = int(time.time()), log.sparkSession
-    latest = F.max("run_id").over(Window.partitionBy("shop_id", "ds"))
-    runs = log.groupBy("shop_id", "ds", "run_id").count().withColumn("latest", latest).where(F.col("run_id") == F.col("latest"))
-    answers = distinct_responses(log).join(runs.select("run_id"), "run_id", "left_semi")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = answers.repartition(tasks, "shop_id", "ds").sortWithinPartitions("shop_id", "ds", "page", "attempt")
+    started, tasks = int(time.time()), int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = distinct_responses(answers).repartition(tasks, "shop_id", "ds").sortWithinPartitions("shop_id", "ds", "page", "attempt")
 
     def requests(rows: Iterator[tuple]) -> Iterator[tuple]:
         new_ids = run_ids(started, TaskContext.get().partitionId())
-        for (shop, day), responses in itertools.groupby(rows, key=lambda row: row[:2]):
-            run_id, answered = next(new_ids), Answers(row[2:] for row in responses)
+        for (shop, day, run), responses in itertools.groupby(rows, key=lambda row: row[:3]):
+            run_id, answered = next(new_ids) if new_runs else run, Answers(row[3:] for row in responses)
             for request in ask_pages(answered.ask, retries, retry_wait):
                 yield shop, day, *request, run_id
 
@@ -71,4 +78,4 @@ def replay_sales_api(log: DataFrame, token: str, retries: int = 1, retry_wait: f
     names = [column.split()[0] for column in SCHEMA.split(", ")]
     kinds = [pa.int64(), pa.date32(), pa.int32(), pa.int32(), pa.int32(), pa.timestamp("us", "UTC"), pa.string(), pa.int64()]
     form = pa.schema(list(zip(names, kinds)))
-    return placed.select("shop_id", "ds", "page", "http_status", "body").mapInArrow(ask_all, SCHEMA)
+    return placed.select("shop_id", "ds", "run_id", "page", "http_status", "body").mapInArrow(ask_all, SCHEMA)

@@ -13,7 +13,7 @@ from oracle import assert_same
 from salesflow.plans import load_jobs, loads
 from salesflow.plans.sales_sql import SALES_LOAD_LEDGER_SQL
 from salesflow.schema import RESPONSE_LOG_SCHEMA
-from salesflow.sources.replayed_api import replay_sales_api
+from salesflow.sources.replayed_api import latest_runs_of, replay_sales_api
 from table_folders import data_dir
 
 PAGE = '[{"client": "Ann", "purchase_date": "2024-03-15", "product": "Lamp", "price": 7}]'
@@ -43,7 +43,7 @@ def requests(log):
     ([(1, 1, 2, 500)], [(1, 1, 500), (1, 2, None)]),
 ])
 def test_requests_and_retries(spark, responses, expected):
-    asked = replay_sales_api(logged(spark, *responses), token="made-up", retry_wait=0)
+    asked = replay_sales_api(latest_runs_of(logged(spark, *responses)), token="made-up", retry_wait=0)
     key = lambda r: (r[0], r[1])
     assert sorted(((r.page, r.attempt, r.http_status) for r in asked.collect()), key=key) == expected
 

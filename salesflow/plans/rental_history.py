@@ -17,6 +17,7 @@ from salesflow.operators.rental_links import DEC, film_links
 from salesflow.sources.tables import Tables
 
 SLICE = 30 * MICROS_PER_DAY
+DEBTS_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 STOCKOUTS_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -24,11 +25,10 @@ def _slice_of(micros: F.Column) -> F.Column:
     return F.floor(micros / F.lit(SLICE))
 
 
-def account_statement(rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    """Each customer's rentals charged and payments received, in time order, with the running balance.
+def account_entries(rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Each rental charged and each payment received: ``customer_id, entry_at, kind, ref_id, change``.
 
-    A rental costs its film's rate, nothing if its copy or film is unknown. Entries of the same
-    instant come rentals first, then by id.
+    A rental costs its film's rate, nothing if its copy or film is unknown.
     """
     rates = film_links(inventory).join(film.select("film_id", "rental_rate"), "film_id")
     charges = rental.join(rates, "inventory_id", "left").select(
@@ -39,7 +39,15 @@ def account_statement(rental: DataFrame, payment: DataFrame, inventory: DataFram
         "customer_id", F.col("payment_date").alias("entry_at"), F.lit("payment").alias("kind"),
         F.col("payment_id").alias("ref_id"), (-F.col("amount")).cast("decimal(5,2)").alias("change"),
     )
-    entries = charges.unionByName(receipts).withColumn("slice", _slice_of(F.unix_micros("entry_at")))
+    return charges.unionByName(receipts)
+
+
+def account_statement(rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Each customer's rentals charged and payments received, in time order, with the running balance.
+
+    Entries of the same instant come rentals first, then by id.
+    """
+    entries = account_entries(rental, payment, inventory, film).withColumn("slice", _slice_of(F.unix_micros("entry_at")))
     earlier = Window.partitionBy("customer_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = entries.groupBy("customer_id", "slice").agg(F.count(F.lit(1)).alias("n"), F.sum("change").alias("total")).select(
         "customer_id", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("entries_before"),
@@ -58,19 +66,58 @@ def account_statement(rental: DataFrame, payment: DataFrame, inventory: DataFram
     )
 
 
-ACCOUNT_STATEMENT_SQL = """
-WITH entries AS (
+_ENTRIES_SQL = """entries AS (
   SELECT r.customer_id, r.rental_date AS entry_at, 'rental' AS kind, r.rental_id AS ref_id,
          COALESCE(f.rental_rate, 0)::DECIMAL(5,2) AS change
   FROM rental r LEFT JOIN inventory i ON i.inventory_id = r.inventory_id LEFT JOIN film f ON f.film_id = i.film_id
   UNION ALL
-  SELECT customer_id, payment_date, 'payment', payment_id, (-amount)::DECIMAL(5,2) FROM payment)
+  SELECT customer_id, payment_date, 'payment', payment_id, (-amount)::DECIMAL(5,2) FROM payment)"""
+
+ACCOUNT_STATEMENT_SQL = f"""WITH {_ENTRIES_SQL}
 SELECT customer_id, ROW_NUMBER() OVER w AS entry_no, entry_at, kind, ref_id, change,
        (SUM(change) OVER (w ROWS UNBOUNDED PRECEDING))::DECIMAL(15,2) AS balance
 FROM entries WINDOW w AS (PARTITION BY customer_id ORDER BY entry_at, kind DESC, ref_id)
 """
 
 
+def debt_ageing(rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame, as_of: dt.datetime = DEBTS_AS_OF) -> DataFrame:
+    """What each customer still owes at ``as_of``, by the age of the debt in days, and what is left of their credits.
+
+    All credits together pay the oldest debts first. Debts of one age need no order among
+    themselves, so each customer has at most one row for each day of age, however many entries.
+    """
+    entries = account_entries(rental, payment, inventory, film).where(F.col("entry_at") < F.lit(as_of))
+    age = F.floor((F.lit(round(as_of.timestamp()) * 1_000_000) - F.unix_micros("entry_at")) / F.lit(MICROS_PER_DAY))
+    days = entries.groupBy("customer_id", age.alias("age")).agg(
+        F.sum(F.greatest("change", F.lit(0))).alias("debt"), F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("credit"))
+    customer = Window.partitionBy("customer_id")
+    up_to_here = customer.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unpaid = F.sum("debt").over(up_to_here) - F.sum("credit").over(customer)
+    days = days.withColumn("open", F.greatest(F.least("debt", unpaid), F.lit(0)))
+    bounds = {"open_0_30": (0, 30), "open_31_60": (31, 60), "open_61_90": (61, 90), "open_over_90": (91, 1 << 40)}
+    money = lambda column, name: F.coalesce(column, F.lit(0)).cast(DEC).alias(name)
+    return days.groupBy("customer_id").agg(
+        *(money(F.sum(F.when(F.col("age").between(*ages), F.col("open"))), name) for name, ages in bounds.items()),
+        money(F.greatest(F.sum("credit") - F.sum("debt"), F.lit(0)), "credit_left"))
+
+
+DEBT_AGEING_SQL = f"""WITH {_ENTRIES_SQL},
+dated AS (SELECT customer_id, change, entry_at, kind, ref_id,
+                 FLOOR((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(entry_at)) / 86400000000.0) AS age
+          FROM entries WHERE epoch_us(entry_at) < epoch_us(TIMESTAMP '2024-07-01')),
+credits AS (SELECT customer_id, COALESCE(SUM(-change) FILTER (change < 0), 0) AS credit, COALESCE(SUM(change) FILTER (change > 0), 0) AS debt
+            FROM dated GROUP BY 1),
+debts AS (SELECT d.customer_id, age,
+                 GREATEST(LEAST(change, SUM(change) OVER (PARTITION BY d.customer_id ORDER BY entry_at, kind, ref_id ROWS UNBOUNDED PRECEDING) - credit), 0) AS open
+          FROM dated d JOIN credits c ON c.customer_id = d.customer_id WHERE change > 0)
+SELECT c.customer_id, COALESCE(SUM(open) FILTER (age <= 30), 0)::DECIMAL(15,2) AS open_0_30,
+       COALESCE(SUM(open) FILTER (age BETWEEN 31 AND 60), 0)::DECIMAL(15,2) AS open_31_60,
+       COALESCE(SUM(open) FILTER (age BETWEEN 61 AND 90), 0)::DECIMAL(15,2) AS open_61_90,
+       COALESCE(SUM(open) FILTER (age > 90), 0)::DECIMAL(15,2) AS open_over_90,
+       GREATEST(ANY_VALUE(c.credit - c.debt), 0)::DECIMAL(15,2) AS credit_left
+FROM credits c LEFT JOIN debts d ON d.customer_id = c.customer_id GROUP BY c.customer_id"""
+
+
 def film_stockouts(inventory: DataFrame, rental: DataFrame, as_of: dt.datetime = STOCKOUTS_AS_OF) -> DataFrame:
     """How often and how long each store had all its copies of a film out at once, up to ``as_of``.
 
@@ -158,3 +205,8 @@ def store_film_stockouts(spark: SparkSession, folder: str) -> DataFrame:
     """Stockouts up to 1 July 2024 of all stores of the tables in ``folder``."""
     t = Tables(spark, folder)
     return film_stockouts(t.inventory, t.rental)
+
+
+def customer_debt_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return debt_ageing(t.rental, t.payment, t.inventory, t.film)

@@ -225,6 +225,13 @@ def approx_top_films_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return job(t.rental, t.inventory)
 
 
+def category_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    from salesflow.plans.rental_approx import category_revenue_estimate as job
+
+    t = Tables(spark, folder)
+    return job(t.category, t.film_category, t.inventory, t.rental, t.payment)
+
+
 # --- models --------------------------------------------------------------------
 
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ UTC = dt.timezone.utc
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (rental_history.customer_account_statement, rental_history.ACCOUNT_STATEMENT_SQL),
+    (rental_history.customer_debt_ageing, rental_history.DEBT_AGEING_SQL),
     (rental_history.store_film_stockouts, rental_history.FILM_STOCKOUTS_SQL),
     (rental_warehouse.rental_warehouse_load, rental_warehouse.RENTAL_FACTS_SQL),
 ])
@@ -48,3 +49,16 @@ def test_warehouse_dimensions_and_stray_payments(spark, tmp_path):
     assert days == [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     strays = spark.read.parquet(f"{tmp_path}/payments_without_rental")
     assert strays.count() + facts.selectExpr("sum(payments)").first()[0] == tables.payment.count()
+
+
+def test_oldest_debts_are_paid_first(spark):
+    at = lambda days: dt.datetime(2024, 7, 1, tzinfo=UTC) - dt.timedelta(days=days)
+    inventory = spark.createDataFrame([(1, 1)], "inventory_id long, film_id long")
+    film = spark.createDataFrame([(1, 4)], "film_id long, rental_rate int")
+    # made up for the test: customer 1 owes 4.00 from each of three times and paid 5.00 late; customer 2 paid too much
+    rental = spark.createDataFrame([(1, 1, 1, at(100)), (2, 1, 1, at(61)), (3, 1, 1, at(30.5)), (4, 1, 2, at(31)), (5, 1, 1, at(0))],
+                                   "rental_id long, inventory_id long, customer_id long, rental_date timestamp")
+    payment = spark.createDataFrame([(1, 1, 5, at(1)), (2, 2, 9, at(90)), (3, 2, -1, at(2)), (4, 3, 0, at(5))],
+                                    "payment_id long, customer_id long, amount int, payment_date timestamp")
+    got = {r[0]: tuple(map(float, r[1:])) for r in rental_history.debt_ageing(rental, payment, inventory, film).collect()}
+    assert got == {1: (4.0, 0.0, 3.0, 0.0, 0.0), 2: (0.0, 0.0, 0.0, 0.0, 4.0), 3: (0.0,) * 5}

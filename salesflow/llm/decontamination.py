@@ -68,7 +68,7 @@ def marked_words(text: Column) -> Column:
     """
     name, inside_number = r"(?<=[\p{Ll}\p{N},;][ \n])(\p{Lu})(?=\p{Ll})", r"(?<=[0-9])[.,:/](?=[0-9])"
     marked = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), _MARK + _CAPITAL, "  "), f"{name}|{inside_number}", f"{_MARK}$1")
-    marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{N}}{_MARK}])(\p{{Lu}})(?=\p{{Ll}})", f"{_CAPITAL}$1")
+    marked = F.regexp_replace(marked, rf"(\p{{Lu}})(?=\p{{Ll}})(?<![\p{{L}}\p{{N}}{_MARK}]\p{{Lu}})", f"{_CAPITAL}$1")
     return F.array_remove(F.split(F.regexp_replace(F.lower(marked), f"[\\u0E00-\\x{{3FFFF}}&&[{_UNSPACED}]]", " $0 "), f"[{_BETWEEN}]+"), "")
 
 

@@ -60,6 +60,8 @@ def pagerank(actor: DataFrame, film_actor: DataFrame, damping: float = 0.85, tol
     weight = mw.groupBy("actor_id").agg(F.sum(F.col("n") - 1).alias("w"), F.count(F.lit(1)).alias("deg"))
     vertices = actor.select("actor_id").dropDuplicates()
     n_total = vertices.count()
+    if n_total == 0:
+        return vertices.select("actor_id", F.lit(0.0).alias("pagerank"))
     w_total = weight.agg(F.sum("w")).first()[0] or 0
     # start near the answer: a random walk on an undirected weighted graph
     # visits each vertex in proportion to its weighted degree

@@ -14,13 +14,19 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import written
+
 
 def kmeans_segments(features: DataFrame, id_col: str, cols: list[str], k: int = 5, seeds=(1, 2, 3, 4, 5, 6)) -> DataFrame:
     """``id_col, segment``: k-means on standardised ``cols``, best of several seeded runs.
 
     Each run iterates to convergence (centres stop moving), so the returned
     assignment is a fixed point: every row is nearest to its own segment's mean.
+    Without rows there are no segments.
     """
+    features = written(features, "segment-features")
+    if features.isEmpty():
+        return features.select(id_col, F.lit(0).alias("segment"))
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(features)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
     scaled = scaled.select(id_col, "features").cache()
@@ -46,6 +52,8 @@ def als_recommendations(interactions: DataFrame, user_col: str, item_col: str, k
 
     # ALS takes 32-bit ids: number users and items densely (0-based)
     users = global_positions(interactions.select(user_col).dropDuplicates(), [F.col(user_col)], "_u")
+    if users.isEmpty():
+        return interactions.select(user_col, item_col, F.lit(0).alias("rank"), F.lit(0.0).alias("score"))
     items = global_positions(interactions.select(item_col).dropDuplicates(), [F.col(item_col)], "_i")
     users = users.select(user_col, (F.col("_u") - 1).cast("int").alias("_u"))
     items = items.select(item_col, (F.col("_i") - 1).cast("int").alias("_i"))
@@ -77,13 +85,20 @@ def als_recommendations(interactions: DataFrame, user_col: str, item_col: str, k
 
 
 def logistic_scores(labelled: DataFrame, id_col: str, cols: list[str], label_col: str, test_col: str):
-    """Train on rows with ``test_col`` false, score every row; returns (scores, held-out AUC)."""
+    """Train on rows with ``test_col`` false, score every row; returns (scores, held-out AUC).
+
+    Without training rows nothing is known: probabilities are null and no row is flagged.
+    """
+    labelled = written(labelled, "labelled")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol=label_col, maxIter=100, regParam=0.01),
     ])
     train = labelled.where(~F.col(test_col))
+    if train.isEmpty():
+        unknown = F.lit(None).cast("double").alias("churn_probability")
+        return labelled.select(id_col, unknown, F.lit(0.0).alias("prediction"), label_col, test_col), float("nan")
     model = pipe.fit(train)
     scored = model.transform(labelled)
     test = scored.where(F.col(test_col))

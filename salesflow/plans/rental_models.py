@@ -50,7 +50,8 @@ def churn_dataset(rental: DataFrame, payment: DataFrame, horizon_days: int = 60,
     customer has no rental in the ``horizon_days`` after it. ``is_test``
     holds out a hash-chosen share of customers for evaluation.
     """
-    cutoff_us = rental.agg(F.max(F.unix_micros("rental_date"))).first()[0] - horizon_days * MICROS_PER_DAY
+    newest = rental.agg(F.max(F.unix_micros("rental_date"))).first()[0] or 0  # without rentals any cutoff gives no rows
+    cutoff_us = newest - horizon_days * MICROS_PER_DAY
     cutoff = F.timestamp_micros(F.lit(cutoff_us))
     before = rental.where(F.col("rental_date") < cutoff)
     after = rental.where((F.col("rental_date") >= cutoff) & (F.unix_micros("rental_date") < F.lit(cutoff_us + horizon_days * MICROS_PER_DAY)))

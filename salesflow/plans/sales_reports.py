@@ -8,7 +8,7 @@ written by the staging jobs (or derived in the same plan by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.time import date_midnight_utc, utc_date, whole_days_between
@@ -154,10 +154,14 @@ def duplicate_sales_records(staged: DataFrame) -> DataFrame:
     )
 
 
+def iso_date(text: Column) -> Column:
+    """``text`` as a date if it is one written YYYY-MM-DD, else null."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def purchase_date_mismatch(staged: DataFrame) -> DataFrame:
     """Records whose purchase_date text differs from ds, with the parsed date and offset."""
-    iso = F.col("purchase_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    parsed = F.when(iso, F.try_to_date(F.col("purchase_date"), "yyyy-MM-dd"))
+    parsed = iso_date(F.col("purchase_date"))
     return staged.where(F.col("purchase_date") != F.date_format("ds", "yyyy-MM-dd")).select(
         "shop_id", "ds", "page", "position", "purchase_date",
         parsed.alias("parsed_date"),

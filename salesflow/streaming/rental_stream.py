@@ -81,6 +81,8 @@ def merge_rental_changes(
 
     writer = stream_table(spark, source, RENTAL_SCHEMA).writeStream.foreachBatch(process)
     run_available_now(writer, checkpoint)
+    if not path_exists(spark, target):  # no change has arrived yet
+        return spark.createDataFrame([], RENTAL_SCHEMA)
     return spark.read.parquet(target).select(*RENTAL_COLUMNS)
 
 

@@ -53,6 +53,27 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+    "has waived all copyright and related or neighboring rights to this work": "cc0",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation": "lgpl",
+    "licensed under the GNU Lesser General Public License": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation": "agpl",
+    "licensed under the GNU Affero General Public License": "agpl",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License": "gfdl",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "This is free and unencumbered software released into the public domain": "unlicense",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License": "epl",
+    "Distributed under the Boost Software License, Version 1.0": "boost",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+    "alter it and redistribute it freely": "zlib",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1": "ofl",
 }
 
 

@@ -83,15 +83,28 @@ def test_notices_of_other_licences(spark):
     by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
     # made up for the test
     texts = {
-        by.format(""): "cc-by", by.format("-ShareAlike"): "cc-by-sa", by.format("-NonCommercial"): "", by.format("-NoDerivatives"): "",
-        by.format("-NonCommercial-ShareAlike"): "", "It is not under the GNU General Public License": "", "It is not licensed under the GNU General Public License": "",
-        "Read about the GNU General Public License": "", "licensed under the GNU Lesser General Public License": "",
+        by.format(""): "cc-by", by.format("-ShareAlike"): "cc-by-sa", by.format("-NonCommercial"): "cc-by-nc", by.format("-NoDerivatives"): "cc-by-nd",
+        by.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa", by.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        by.format("-NonCommercial").replace("4.0", "3.0"): "cc-by-nc",
+        "It is not under the GNU General Public License": "", "It is not licensed under the GNU General Public License": "",
+        "Read about the GNU General Public License": "", "licensed under the GNU Lesser General Public License": "lgpl",
         "It is licensed under the GNU General Public License, not the Lesser one": "gpl",
     }
     got = licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.labels for r in got} == dict(enumerate(texts.values()))
 
 
+def test_each_notice_gets_its_own_label_only(spark):
+    # every notice inside a made-up text, as it is, and with a word put in and one left out
+    def worn(notice: str) -> str:
+        words = notice.split()
+        return " ".join([*words[:2], "hereby", *words[2:-1]])
+
+    rows = [(i, f"Some words before. {text} And some after.") for i, n in enumerate(NOTICES) for text in (n, worn(n) if len(n.split()) > 15 else n)]
+    got = licence_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.labels) for r in got} == set(enumerate(NOTICES.values()))
+
+
 def test_main_text():
     page = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
     <nav><ul><li><a href="/x">menu</a></ul></nav><header>Site</header><!-- <p>no</p> --><div class="ad">buy</div>

@@ -72,6 +72,15 @@ def revenue_per_film(payment: DataFrame, rental: DataFrame, inventory: DataFrame
     )
 
 
+def activity_per_film(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """film_id, rentals, revenue, payments in one pass over the rentals; revenue is null without payments."""
+    totals = lambda df, key, rentals: df.groupBy(key).agg(
+        rentals.alias("rentals"), F.sum("revenue").alias("revenue"), F.sum("payments").alias("payments"))
+    paid = rental.select("rental_id", "inventory_id").join(payments_per_rental(payment), "rental_id", "left")
+    per_copy = totals(paid, "inventory_id", F.count(F.lit(1)))
+    return totals(per_copy.join(film_links(inventory), "inventory_id"), "film_id", F.sum("rentals"))
+
+
 def revenue_per_category(payment, rental, inventory, film_category) -> DataFrame:
     """category_id, revenue, payments; a film in two categories counts in both."""
     return (

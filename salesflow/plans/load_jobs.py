@@ -83,3 +83,8 @@ def client_erasure(spark: SparkSession, folder: str) -> DataFrame:
     loads.extract_to_raw(_log(spark, folder), f"{work}/raw")
     loads.sales_full_refresh(_log(spark, folder), f"{work}/stg")
     return erase_client(spark, f"{work}/raw", f"{work}/stg", ERASED_CLIENT).rows
+
+
+def sales_day_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every run of the log into a fresh table and read it back."""
+    return loads.merge_runs(_log(spark, folder), f"{new_work_dir(spark, 'merge')}/sales")

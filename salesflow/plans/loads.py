@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from salesflow.functions.record_rules import accept_repeated_keys
 from salesflow.operators.conform import explode_records, page_problems
 from salesflow.operators.extract import ResponseLog
-from salesflow.operators.sinks import read_raw_pages, read_staged, staged_days, store_report, write_days, write_raw_pages, write_staged
+from salesflow.operators.sinks import (
+    path_exists,
+    read_raw_pages,
+    read_staged,
+    staged_days,
+    store_report,
+    write_days,
+    write_raw_pages,
+    write_staged,
+)
 from salesflow.schema import RESPONSE_LOG_SCHEMA
 from salesflow.session import written
 
@@ -158,6 +167,39 @@ def sales_full_refresh(log: DataFrame, stg_dir: str) -> LoadResult:
     return LoadResult(rows=read_staged(log.sparkSession, stg_dir), rejected=store_report(refused, stg_dir))
 
 
+MERGED_COLUMNS = ["shop_id", "ds", "page", "position", "run_id", "client", "purchase_date", "product", "price"]
+
+
+def merge_runs(log: DataFrame, target: str) -> DataFrame:
+    """Merge the extraction runs of ``log`` into the table at ``target``, keyed by shop_id and ds.
+
+    A run that succeeded and conforms replaces its shop-day's rows, with none if it sent none; a failing
+    run leaves them. ``<target>.runs`` keeps which run each shop-day stands for, so a run that is logged
+    late doesn't replace a newer one, and merging a log again changes nothing. ``log`` holds all
+    responses of its runs. Only the days that gain a run are rewritten. Returns the whole table.
+    """
+    spark, target = log.sparkSession, target.rstrip("/")
+    runs_dir, shop_day = f"{target}.runs", ["shop_id", "ds"]
+    pages = written(ResponseLog(log).newest_conforming_pages().select("shop_id", "ds", "page", "run_id", "body"), "runs-to-merge")
+    standing = "shop_id long, run_id long, ds date"
+    known = spark.read.schema(standing).parquet(runs_dir) if path_exists(spark, runs_dir) else spark.createDataFrame([], standing)
+    held = known.withColumnRenamed("run_id", "held_run")
+    new = pages.select(*shop_day, "run_id").dropDuplicates().join(held, shop_day, "left")
+    new = written(new.where(F.col("held_run").isNull() | (F.col("run_id") > F.col("held_run"))).drop("held_run"), "new-runs")
+    days = [r.ds for r in new.select("ds").distinct().collect()]
+    rows = explode_records(pages.join(new, [*shop_day, "run_id"], "left_semi"), keep=("shop_id", "ds", "page", "run_id")).select(*MERGED_COLUMNS)
+    if path_exists(spark, target):
+        stored = _only_days(spark.read.schema(rows.schema).parquet(target), days).select(*MERGED_COLUMNS)
+        rows = rows.unionByName(stored.join(new, shop_day, "left_anti"))
+    kept = _only_days(known, days).join(new, shop_day, "left_anti").unionByName(new)
+    # what is kept of a day is written aside before the day's files are replaced; the runs follow
+    # their rows, so a merge that stopped half way is simply done again
+    rows, kept = written(rows, "merged-rows"), written(kept, "merged-runs")
+    write_days(rows.hint("rebalance", "ds"), target, days)
+    write_days(kept.hint("rebalance", "ds"), runs_dir, days)
+    return spark.read.schema(rows.schema).parquet(target).select(*MERGED_COLUMNS)
+
+
 def log_api_responses(responses: DataFrame, log_dir: str) -> LoadResult:
     """Append the responses of an API extraction to the response log, partitioned by ds.
 

@@ -26,6 +26,7 @@ from salesflow.functions.time import (
 from salesflow.operators.ordering import consecutive_gaps, global_positions, top_k_per_group
 from salesflow.operators.rental_links import (
     DEC,
+    activity_per_film,
     cast_links,
     category_links,
     film_links,
@@ -181,17 +182,15 @@ ORDER BY film_count DESC, actor_id LIMIT 3
 
 def category_revenue_ranking(category, film_category, inventory, rental, payment) -> DataFrame:
     """Revenue, rentals and dense revenue rank for every category row."""
-    rev = revenue_per_category(payment, rental, inventory, film_category).select("category_id", "revenue")
-    rentals = (
-        rentals_per_film(rental, inventory)
+    per_category = (
+        activity_per_film(payment, rental, inventory)
         .join(category_links(film_category), "film_id")
         .groupBy("category_id")
-        .agg(F.sum("rentals").alias("rentals"))
+        .agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))
     )
     base = (
         category.select("category_id", "name")
-        .join(rev, "category_id", "left")
-        .join(rentals, "category_id", "left")
+        .join(per_category, "category_id", "left")
         .select(
             "category_id",
             "name",
@@ -221,11 +220,8 @@ SELECT *, CAST(DENSE_RANK() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank FRO
 def film_revenue(film, inventory, rental, payment) -> DataFrame:
     """Copies, rentals, revenue and mean payment for every film row."""
     copies = inventory.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
-    rentals = rentals_per_film(rental, inventory)
-    rev = revenue_per_film(payment, rental, inventory)
-    return film.select("film_id", "title").join(copies, "film_id", "left").join(rentals, "film_id", "left").join(
-        rev, "film_id", "left"
-    ).select(
+    activity = activity_per_film(payment, rental, inventory)
+    return film.select("film_id", "title").join(copies, "film_id", "left").join(activity, "film_id", "left").select(
         "film_id",
         "title",
         F.coalesce("copies", F.lit(0)).cast("long").alias("copies"),

@@ -41,10 +41,6 @@ def refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
     return sr.refetch_changes(_log(spark, folder))
 
 
-def sales_day_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.sales_day_upsert(_log(spark, folder))
-
-
 def daily_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     return sr.daily_sales_totals(_staged(spark, folder))
 

@@ -112,15 +112,6 @@ def refetch_changes(log: DataFrame) -> DataFrame:
     )
 
 
-def sales_day_upsert(log: DataFrame) -> DataFrame:
-    """Final staged table after merging runs in run_id order: each shop-day holds the records
-    of its newest run that succeeded and conforms; a failing newer run keeps older rows."""
-    pages = ResponseLog(log).newest_conforming_pages()
-    return explode_records(pages, keep=("shop_id", "ds", "page", "run_id")).select(
-        "shop_id", "ds", "page", "position", "run_id", "client", "purchase_date", "product", "price"
-    )
-
-
 # ---------------------------------------------------------------------------
 # Over staged records
 # ---------------------------------------------------------------------------

@@ -20,7 +20,7 @@ BATCH = {
     "product_week_cube": sales_jobs.product_week_cube,
     "product_pairs_same_basket": sales_jobs.product_pairs_same_basket,
     "extract_day_status": sales_jobs.extract_day_status,
-    "sales_day_upsert": sales_jobs.sales_day_upsert,
+    "sales_day_upsert": load_jobs.sales_day_upsert,
     "sales_api_extract": load_jobs.sales_api_extract,
     "daily_sales_load": load_jobs.daily_sales_load,
     "sales_backfill": load_jobs.sales_backfill,

@@ -7,11 +7,13 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import sales_oracle as O
 from table_folders import data_dir
 from salesflow.operators.extract import ResponseLog
 from salesflow.plans import sales_reports as sr
+from salesflow.plans.loads import merge_runs
 
 LOG_DDL = ("shop_id long, ds date, page int, attempt int, http_status int, "
            "fetched_at timestamp, body string, run_id long")
@@ -44,14 +46,27 @@ def test_staged_records_match_brute_force(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_upsert_keeps_newest_good_run(spark, scale):
+def test_merge_keeps_newest_good_run(spark, scale, scratch):
     folder = data_dir(scale)
     pdf = pd.read_parquet(f"{folder}/sales_pages.parquet")
     log = spark.read.parquet(f"{folder}/sales_pages.parquet")
-    got = sorted(tuple(r[:4]) + tuple(r[5:]) for r in sr.sales_day_upsert(log).collect())
+    values = lambda merged: sorted(tuple(r[:4]) + tuple(r[5:]) for r in merged.collect())
+    # every other run, then the rest, then everything again
+    for part in (F.col("run_id") % 2 == 1, F.col("run_id") % 2 == 0, F.lit(True)):
+        got = values(merge_runs(log.where(part), f"{scratch}/merged"))
     assert got == sorted(O.staged(pdf, newest_good=True))
 
 
+def test_merge_applies_runs_by_their_number(spark, scratch):
+    # made-up responses: run 10 sends two records, 11 fails, 12 sends none, 9 is logged last
+    log = lambda *rows: merge_runs(log_df(spark, rows), f"{scratch}/merged").count()
+    page, end = (1, D1, 1, 1, 200), (1, D1, 2, 1, 404, None)
+    assert log((*page, json.dumps([rec(), rec()]), 10), (*end, 10)) == 2
+    assert log((1, D1, 1, 1, 500, None, 11)) == 2
+    assert log((*page, "[]", 12), (*end, 12)) == 0
+    assert log((*page, json.dumps([rec()]), 9), (*end, 9)) == 0
+
+
 def test_page_rules(spark):
     # made-up API responses exercising each rule
     good = json.dumps([rec(), rec(), rec(product="Ink", note="x")])

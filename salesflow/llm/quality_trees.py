@@ -152,7 +152,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of ``docs`` (with ``doc_id, text``) that the classifier accepts, all columns kept."""
+    """The rows of ``docs`` (with ``doc_id, text``) that the classifier accepts, all columns kept.
+
+    A null text is judged as an empty one. Rows are judged by their text alone, so repeated rows and
+    equal texts stay or go together, whatever their ids.
+    """
     trees = fit_quality(with_statistics(docs.join(_sampled(labels, sample_rows), "doc_id", "left_semi")), labels, sample_rows=sample_rows)
 
     @F.pandas_udf("boolean")

@@ -207,10 +207,19 @@ class Shard:
         return None if row < 0 else self.read(row, row + 1)
 
 
+@functools.lru_cache(maxsize=4)
+def _opened(folder: str, name: str, width: int) -> Shard:
+    """Shards last read, with their indexes; their names are never used again for other rows."""
+    return Shard(folder, name, width)
+
+
 def document_ids(spark: SparkSession, folder: str, key: int) -> np.ndarray | None:
-    """Token ids of one document: one manifest row, one look-up, one read. None if it is unknown."""
+    """Token ids of one document: one manifest row, one look-up, one read. None if it is unknown.
+
+    The first look-up in a shard reads its index, which the next ones find opened.
+    """
     row = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").where(F.lit(key).between(F.col("first_key"), F.col("last_key"))).first()
-    return row and Shard(folder, row["name"], row["width"]).ids_of(key)
+    return row and _opened(folder, row["name"], row["width"]).ids_of(key)
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:

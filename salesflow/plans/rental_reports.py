@@ -9,8 +9,9 @@ Entities are grouped by id, never by name, because names repeat.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.time import (
@@ -465,45 +466,44 @@ FROM l
 
 
 def orphan_references(film, category, actor, film_category, film_actor, inventory, rental, payment) -> DataFrame:
-    """Counts of rows whose references point at nothing, one row per check."""
-    def anti(df, keys, ref, ref_key):
-        return df.join(ref.select(F.col(ref_key).alias(keys)).dropDuplicates(), keys, "left_anti")
-
-    film_ids = film.select("film_id").dropDuplicates()
-    cat_ids = category.select("category_id").dropDuplicates()
-    actor_ids = actor.select("actor_id").dropDuplicates()
-    inv_ids = inventory.select("inventory_id").dropDuplicates()
-    rental_ids = rental.select("rental_id").dropDuplicates()
-
-    def count_of(name, df):
-        return df.agg(F.count(F.lit(1)).alias("bad_rows")).select(F.lit(name).alias("check_name"), "bad_rows")
-
-    fc = film_category.select("film_id", "category_id")
-    fc_bad = (
-        fc.join(film_ids.withColumn("_f", F.lit(1)), "film_id", "left")
-        .join(cat_ids.withColumn("_c", F.lit(1)), "category_id", "left")
-        .where(F.col("_f").isNull() | F.col("_c").isNull())
-    )
-    fa = film_actor.select("film_id", "actor_id")
-    fa_bad = (
-        fa.join(film_ids.withColumn("_f", F.lit(1)), "film_id", "left")
-        .join(actor_ids.withColumn("_a", F.lit(1)), "actor_id", "left")
-        .where(F.col("_f").isNull() | F.col("_a").isNull())
-    )
+    """Counts of rows whose references point at nothing, one row per check.
+
+    Each checked table is read once and counted by reference before it is matched, so that frequent
+    or missing references don't weigh on the joins.
+    """
+    def referring(df: DataFrame, known: dict[str, DataFrame], *also: Column) -> DataFrame:
+        """``rows`` for each combination of references, with ``has_<key>`` null where a key is unknown."""
+        counted = df.groupBy(*known).agg(F.count(F.lit(1)).alias("rows"), *also)
+        for key, table in known.items():
+            counted = counted.join(table.select(key).dropDuplicates().withColumn(f"has_{key}", F.lit(True)), key, "left")
+        return counted
+
+    def totals(df: DataFrame, **checks: Column) -> DataFrame:
+        row = df.agg(*(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in checks.items()))
+        return row.select(F.inline(F.array(*(F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows")) for name in checks))))
+
+    rows_where = lambda bad: F.when(bad, F.col("rows"))
+    unknown = lambda key: F.col(f"has_{key}").isNull()
+    missing = lambda key: F.col(key).isNull()
+    early = F.count_if(F.col("return_date") < F.col("rental_date")).alias("early")
     parts = [
-        count_of("inventory_null_film", inventory.where(F.col("film_id").isNull())),
-        count_of("inventory_unknown_film", inventory.where(F.col("film_id").isNotNull()).join(film_ids, "film_id", "left_anti")),
-        count_of("rental_unknown_inventory", rental.select("inventory_id").join(inv_ids, "inventory_id", "left_anti")),
-        count_of("payment_no_rental", payment.where(F.col("rental_id").isNull())),
-        count_of("payment_unknown_rental", payment.where(F.col("rental_id").isNotNull()).select("rental_id").join(rental_ids, "rental_id", "left_anti")),
-        count_of("film_category_unknown", fc_bad),
-        count_of("film_actor_unknown", fa_bad),
-        count_of("rental_return_before_start", rental.where(F.col("return_date") < F.col("rental_date"))),
+        totals(
+            referring(inventory, {"film_id": film}),
+            inventory_null_film=rows_where(missing("film_id")), inventory_unknown_film=rows_where(~missing("film_id") & unknown("film_id"))),
+        totals(
+            referring(rental, {"inventory_id": inventory}, early),
+            rental_unknown_inventory=rows_where(unknown("inventory_id")), rental_return_before_start=F.col("early")),
+        totals(
+            referring(payment, {"rental_id": rental}),
+            payment_no_rental=rows_where(missing("rental_id")), payment_unknown_rental=rows_where(~missing("rental_id") & unknown("rental_id"))),
+        totals(
+            referring(film_category, {"film_id": film, "category_id": category}),
+            film_category_unknown=rows_where(unknown("film_id") | unknown("category_id"))),
+        totals(
+            referring(film_actor, {"film_id": film, "actor_id": actor}),
+            film_actor_unknown=rows_where(unknown("film_id") | unknown("actor_id"))),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", F.col("bad_rows").cast("long"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 ORPHAN_REFERENCES_SQL = """

@@ -7,12 +7,8 @@ the old film and given to those of the new one. Work follows the changes, not th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesflow.operators.rental_links import cast_links, film_links
 from salesflow.operators.sinks import path_exists
@@ -21,29 +17,24 @@ from salesflow.streaming import run_available_now
 COUNTS_SCHEMA = "actor_id long, rental_count long, batch long"
 
 
-def _moves(key: tuple, versions: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The copy that a rental leaves, with -1, and the one that it reaches, with 1; nothing if it stays."""
-    old = state.get if state.exists else None
-    newest = max(v for frame in versions for v in zip(frame["changed_at"].tolist(), frame["inventory_id"].tolist()))
-    if old is not None and newest <= old:
-        return
-    state.update(newest)
-    if old is None:
-        yield pd.DataFrame({"inventory_id": [newest[1]], "change": [1]})
-    elif old[1] != newest[1]:
-        yield pd.DataFrame({"inventory_id": [old[1], newest[1]], "change": [-1, 1]})
-
-
 def copy_moves(changes: DataFrame) -> DataFrame:
     """``inventory_id, change`` from a stream of rental versions; the greatest last_update of a rental counts.
 
-    Of versions equally new, the one with the greater inventory_id counts. Versions without
-    rental_id or inventory_id belong to no rental or copy and are left out.
+    A rental adds -1 to the copy that it leaves and 1 to the one that it reaches. Of versions equally
+    new, the one with the greater inventory_id counts. Versions without rental_id or inventory_id
+    belong to no rental or copy and are left out.
     """
     known = changes.where(F.col("rental_id").isNotNull() & F.col("inventory_id").isNotNull())
-    versions = known.select("rental_id", "inventory_id", F.coalesce(F.unix_micros("last_update"), F.lit(0)).alias("changed_at"))
-    return versions.groupBy("rental_id").applyInPandasWithState(
-        _moves, "inventory_id long, change long", "changed_at long, inventory_id long", "update", GroupStateTimeout.NoTimeout)
+    version = F.struct(F.coalesce(F.unix_micros("last_update"), F.lit(0)).alias("changed_at"), "inventory_id")
+    # in a stream, the current time is that of the batch: it tells what has just come from what was there
+    arrived = known.select("rental_id", F.struct(version.alias("version"), F.current_timestamp().alias("at")).alias("arrival"))
+    held = arrived.groupBy("rental_id").agg(F.collect_set("arrival").alias("arrivals")).withColumn("now", F.current_timestamp())
+    before = F.filter("arrivals", lambda a: a["at"] != F.col("now"))
+    newest = lambda arrivals: F.array_max(F.transform(arrivals, lambda a: a["version"]))["inventory_id"]
+    moved = held.select(newest(before).alias("left"), newest(F.col("arrivals")).alias("reached"))
+    moved = moved.where(~F.col("left").eqNullSafe(F.col("reached")))
+    move = lambda copy, change: F.struct(F.col(copy).alias("inventory_id"), F.lit(change).cast("long").alias("change"))
+    return moved.select(F.inline(F.array(move("left", -1), move("reached", 1)))).where(F.col("inventory_id").isNotNull())
 
 
 def _newest_counts(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:

@@ -8,15 +8,14 @@ once in 64, and at each further level again only once in 64.
 
 Spark counts and builds the filter in 65,536 regions, so that no task holds more than a
 share of it. It grows with the training texts. As long as it is smaller than a limit it
-is broadcast to the workers; a larger one stays in the shared folder in parts below the
-limit, and the pairs of each text are sent to the tasks that hold their part. Exact word
+is broadcast to the workers; a larger one stays in the shared folder, and each task goes
+through it part by part, with the pairs of millions of tokens at once. Exact word
 counts are needed for the plain word score: the frequent words, whose number is bounded,
 are broadcast, and the counts of the others are joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
@@ -44,6 +43,8 @@ FREQUENT = 1 << 18
 GROUP_TOKENS, PAIR_BUFFER = 200_000, 2_000_000
 #: Words kept with their keys in a task before its table starts anew.
 REMEMBERED_WORDS = 500_000
+#: Tokens that a task holds before it goes through a filter in parts once, and parts that fill the room of a whole one.
+HELD_TOKENS, PARTS = 8_000_000, 4
 #: Closes every text; no word holds a space.
 END = b" "
 
@@ -224,7 +225,7 @@ class LanguageModel:
     words: int  # different ones among them
     frequent_keys: np.ndarray  # sorted
     frequent_counts: np.ndarray
-    parts: list[tuple[int, int]]  # first and last region of each part of the filter
+    parts: list[tuple[int, int]]  # first and last region of each part of the filter; a single one if it is small
 
     @property
     def rare_count(self) -> float:
@@ -236,7 +237,6 @@ class LanguageModel:
         return (counts + 0.1) / (self.tokens + 0.1 * (self.words + 1))
 
 
-@functools.lru_cache(maxsize=1)
 def _load_regions(folder: str, first: int, last: int) -> FrequencyFilter:
     files, root = arrow_fs.FileSystem.from_uri(folder)
     slot = arrow_data.field("slot")
@@ -249,7 +249,7 @@ def fit_language_model(texts: DataFrame, text_col: str = "text", part_bytes: int
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case; an end
     follows the last word of each text, also of a null or empty one. No part of the filter is larger than
-    ``part_bytes``, unless a single region is. An empty table gives a model without words.
+    ``part_bytes``, unless a single region is; a filter that needs several has smaller ones. An empty table gives a model without words.
     """
     spark = texts.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -263,39 +263,58 @@ def fit_language_model(texts: DataFrame, text_col: str = "text", part_bytes: int
     stored = spark.read.schema(form).parquet(folder)
     total = stored.where("key IS NOT NULL").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = stored.where(F.col("n") >= max(1, total[0] // FREQUENT + 1)).select("key", "n").toPandas().sort_values("key")
-    parts, size = [], part_bytes + 1
-    for row in stored.where("slot IS NOT NULL").select("slot", "size").orderBy("slot").collect():  # at most one for each region
+    sizes = stored.where("slot IS NOT NULL").select("slot", "size").orderBy("slot").collect()  # at most one for each region
+    most = part_bytes if sum(row["size"] for row in sizes) <= part_bytes else part_bytes // PARTS
+    parts, size = [], 0
+    for row in sizes:
         size += row["size"]
-        # texts look for a word and the pairs it begins in one part: the 16 regions of a home stay together
-        if size > part_bytes and (not parts or row["slot"] >> 4 > parts[-1][1] >> 4):
+        if size > most or not parts:
             parts.append((row["slot"], row["slot"]))
             size = row["size"]
         parts[-1] = (parts[-1][0], row["slot"])
-    parts = [(a >> 4 << 4, b | 15) for a, b in parts] or [(0, SLOTS - 1)]
+    parts = parts or [(0, SLOTS - 1)]
     return LanguageModel(folder, total[0], total[1], frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), parts)
 
 
-def _log_chances(prior: float, entries: FrequencyFilter, pairs: np.ndarray, before: np.ndarray, plain: np.ndarray) -> np.ndarray:
-    """log10 of each word's chance after a word counted ``before`` times, smoothed by ``prior`` plain words."""
-    return np.log10((np.minimum(_counts_once(entries, pairs), before) + prior * plain) / (before + prior))
-
-
-def _counts_once(entries: FrequencyFilter, keys: np.ndarray) -> np.ndarray:
-    """Counts of keys that repeat: the frequent ones take the most probes."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    return entries.counts(distinct)[at]
+def _counts_in_parts(model: LanguageModel, asked: list[np.ndarray]) -> list[np.ndarray]:
+    """Counts of the keys in sorted arrays, from one part of the filter after the other."""
+    found, slots = [np.zeros(len(keys)) for keys in asked], [keys >> np.uint64(48) for keys in asked]
+    for first, last in model.parts:
+        entries = _load_regions(model.folder, first, last)
+        for keys, slot, counts in zip(asked, slots, found):
+            a, b = np.searchsorted(slot, np.array([first, last + 1], np.uint64))
+            counts[a:b] = entries.counts(keys[a:b])
+    return found
 
 
 def _look_up(model: LanguageModel, prior: float, whole):
-    """Token counts and sums of each text, and what is left to look up elsewhere."""
-    last = np.array([b >> 4 for _, b in model.parts])
+    """Token counts and scores of each text, and its rare words, which are looked up elsewhere."""
+    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "rare", "times", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
         known = keys = before = np.empty(0, np.int64)
+        held, waiting = [], 0
+
+        def scored() -> Iterator[pa.RecordBatch]:
+            """The held texts. A word's chance after one counted ``before`` times is smoothed by ``prior`` plain words."""
+            nonlocal before
+            new, place = np.unique(keys[len(before) :].view(np.uint64), return_inverse=True)
+            asked = [new, *(pairs for _, pairs, _, _, _ in held)]
+            counts = _counts_in_parts(model, asked) if whole is None else [whole.value.counts(some) for some in asked]
+            before = np.append(before, counts[0][place])
+            for (columns, _, at, numbers, starts), found in zip(held, counts[1:]):
+                count, earlier = known[numbers], before[np.append(words.numbers[END], numbers[:-1])]
+                plain = model.chance(np.where(count > 0, count, model.rare_count))
+                chances = np.log10((np.minimum(found[at], earlier) + prior * plain) / (earlier + prior))
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.add.reduceat(chances, starts))], names)
+
         for batch in batches:
             for first, texts in _in_groups(text_bytes(batch.column(2))):
                 if len(words.hashes) > REMEMBERED_WORDS:
+                    if held:
+                        yield from scored()
+                    held, waiting = [], 0
                     words.clear()
                     known = keys = before = np.empty(0, np.int64)
                 numbers, ends = words.of_texts(texts)
@@ -305,8 +324,6 @@ def _look_up(model: LanguageModel, prior: float, whole):
                 frequent = model.frequent_keys[at] == new if len(model.frequent_keys) else np.zeros(len(new), bool)
                 known = np.append(known, np.where(frequent, model.frequent_counts[at] if len(model.frequent_keys) else 0, 0))
                 keys = np.append(keys, new)
-                if whole is not None:
-                    before = np.append(before, whole.value.counts(new.view(np.uint64)))
 
                 count = known[numbers]
                 starts = np.append(0, ends[:-1])
@@ -320,38 +337,20 @@ def _look_up(model: LanguageModel, prior: float, whole):
                 cuts = pa.array(np.searchsorted(rare_text[firsts], np.arange(len(texts) + 1)).astype(np.int32))
                 times = np.diff(np.append(firsts, len(order)))
 
+                # pairs that repeat are looked up once: the frequent ones take the most probes
                 history = np.append(words.numbers[END], numbers[:-1])
-                pairs = _keys(words.hashes[history], words.hashes[numbers])
-                plain = model.chance(np.where(count > 0, count, model.rare_count))
-                scores, sent = np.zeros(len(texts)), [[]] * len(texts)
-                if whole is not None:
-                    scores = np.add.reduceat(_log_chances(prior, whole.value, pairs, before[history], plain), starts)
-                else:
-                    histories = keys[history].view(np.uint64)
-                    part = np.searchsorted(last, (histories >> np.uint64(52)).astype(np.int64)).clip(max=len(last) - 1)
-                    told = np.stack([pairs, histories, plain.view(np.uint64)], axis=1)
-                    sent = [[{"part": int(p), "data": told[a:b][part[a:b] == p].tobytes()} for p in np.unique(part[a:b])] for a, b in zip(starts, ends)]
+                pairs, at = np.unique(_keys(words.hashes[history], words.hashes[numbers]), return_inverse=True)
                 rows = batch.slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(np.diff(np.append(0, ends))), pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
-                     pa.array(sums), pa.array(scores), pa.ListArray.from_arrays(cuts, pa.array(rare_key[firsts])),
-                     pa.ListArray.from_arrays(cuts, pa.array(times)), pa.array(sent, pa.list_(pa.struct([("part", pa.int32()), ("data", pa.binary())])))],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times", "sent"])
-
-    return run
-
-
-def _score_parts(model: LanguageModel, prior: float):
-    """Sums for the pairs of texts that were sent to their part of the filter."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for part, data in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                pairs, histories, plain = np.frombuffer(data, np.uint64).reshape(-1, 3).T.copy()
-                entries = _load_regions(model.folder, *model.parts[part])
-                scores.append(float(_log_chances(prior, entries, pairs, _counts_once(entries, histories), plain.view(float)).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["row", "part_score"])
+                columns = [
+                    rows.column(0), rows.column(1), pa.array(np.diff(np.append(0, ends))), pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
+                    pa.array(sums), pa.ListArray.from_arrays(cuts, pa.array(rare_key[firsts])), pa.ListArray.from_arrays(cuts, pa.array(times))]
+                held.append((columns, pairs, at.astype(np.int32), numbers.astype(np.int32), starts))
+                waiting += len(numbers)
+                if whole is not None or waiting > HELD_TOKENS:
+                    yield from scored()
+                    held, waiting = [], 0
+        if held:
+            yield from scored()
 
     return run
 
@@ -368,13 +367,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, prior: float = 20.0, id_c
     are ignored.
     """
     spark = docs.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # one part is below the limit that the model was fitted with
+    # a single part is below the limit that the model was fitted with
     whole = spark.sparkContext.broadcast(_load_regions(model.folder, *model.parts[0])) if len(model.parts) == 1 else None
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    form = (f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, "
-            "rare array<long>, times array<long>, sent array<struct<part: int, data: binary>>")
+    form = (f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, "
+            "rare array<long>, times array<long>, score double")
     found = written(rows.mapInArrow(_look_up(model, prior, whole), form), "scored-texts")
 
     counts = spark.read.schema("key long, n long").parquet(model.folder).where("key IS NOT NULL")
@@ -384,13 +382,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, prior: float = 20.0, id_c
     sums = rare.join(counts, "key", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(chance)).alias("rare_score"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"))
     result = found.join(sums, "row", "left")
-    score = F.col("score")
-    if whole is None:
-        sent = found.select("row", F.explode("sent").alias("s")).select("row", "s.part", "s.data")
-        spread = F.pmod("row", F.lit(tasks // len(model.parts) + 1))  # a part that many texts need is loaded by several tasks
-        placed = sent.repartition(tasks, "part", spread).sortWithinPartitions("part")
-        parts = placed.mapInArrow(_score_parts(model, prior), "row long, part_score double").groupBy("row").agg(F.sum("part_score").alias("part_score"))
-        result, score = result.join(parts, "row", "left"), F.col("part_score")
     return result.select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), score.alias("score"))
+        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")

@@ -7,6 +7,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesflow.llm import language_model
@@ -104,3 +105,16 @@ def test_empty_tables(spark):
     assert score_texts(nothing, model).count() == 0
     row = score_texts(spark.createDataFrame([(None, "a b")], "doc_id long, text string"), model).first()
     assert row.n_tokens == 3 and row.n_known == 0 and row.base_score == 0 == row.train_tokens
+
+
+def test_a_filter_in_parts_is_read_once_for_many_texts(spark, monkeypatch, texts):
+    train, _ = texts
+    model = fit_language_model(spark.createDataFrame([(t,) for t in train], "text string"), part_bytes=3000)
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 100)
+    loads, load = [], language_model._load_regions
+    monkeypatch.setattr(language_model, "_load_regions", lambda *part: loads.append(part) or load(*part))
+    ids = pa.array(range(len(train)))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(train)], ["row", "doc_id", "text"])
+    found = list(language_model._look_up(model, 20.0, None)(iter([batch])))
+    assert len(found) > 1 and sum(part.num_rows for part in found) == len(train)
+    assert len(loads) == len(model.parts) > 3

@@ -265,15 +265,19 @@ def product_week_cube(staged: DataFrame) -> DataFrame:
 def product_pairs_same_basket(staged: DataFrame) -> DataFrame:
     """Baskets (distinct products of one shop, day and client) holding each product pair.
 
-    Products are de-duplicated per basket before pairing, so a client's
-    repeated purchases never multiply the pairs.
+    A client's repeated purchases count once. Each basket is gathered in one row and paired
+    there: joining the records with themselves would read them twice, and Spark, which
+    takes unpacked records to be as small as their file, would broadcast them all.
     """
-    basket = staged.select("shop_id", "ds", "client", "product").dropDuplicates()
-    a = basket.withColumnRenamed("product", "product_a")
-    b = basket.withColumnRenamed("product", "product_b")
+    baskets = (
+        staged.where(F.col("shop_id").isNotNull() & F.col("ds").isNotNull() & F.col("client").isNotNull())
+        .groupBy("shop_id", "ds", "client")
+        .agg(F.array_sort(F.collect_set("product")).alias("products"))
+        .where(F.size("products") > 1)
+    )
     return (
-        a.join(b, ["shop_id", "ds", "client"])
-        .where(F.col("product_a").cast("binary") < F.col("product_b").cast("binary"))
+        baskets.select("products", F.posexplode("products").alias("i", "product_a"))
+        .select("product_a", F.explode(F.slice("products", F.col("i") + 2, F.size("products"))).alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))
     )

@@ -111,3 +111,11 @@ def test_late_landing_and_refetch_changes(spark):
         assert r.lag_days == (r.first_ok_at.replace(tzinfo=None) - midnight).days
     ch = sales_jobs.refetch_changes(spark, folder).collect()
     assert all(r.prev_run_id < r.run_id for r in ch)
+
+
+def test_product_pairs_gather_baskets_without_a_join(spark):
+    # made-up sales: two baskets with both products, one of them bought twice there
+    rows = [(1, 1, "x", "b"), (1, 1, "x", "a"), (1, 1, "x", "a"), (1, 1, "y", "a"), (1, 2, "x", "a"), (1, 2, "x", "b"), (1, 2, "x", "C"), (2, 2, "x", "b")]
+    pairs = sr.product_pairs_same_basket(spark.createDataFrame(rows, "shop_id int, ds int, client string, product string"))
+    assert {tuple(row) for row in pairs.collect()} == {("a", "b", 2), ("C", "a", 1), ("C", "b", 1)}
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.dataset as arrow_data
+from pyarrow import fs as arrow_fs
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -11,10 +16,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.session import written
+from salesflow.session import new_work_dir, written
 
 
 def kmeans_segments(features: DataFrame, id_col: str, cols: list[str], k: int = 5, seeds=(1, 2, 3, 4, 5, 6)) -> DataFrame:
@@ -45,8 +50,8 @@ def kmeans_segments(features: DataFrame, id_col: str, cols: list[str], k: int =
 def als_recommendations(interactions: DataFrame, user_col: str, item_col: str, k: int = 10, seed: int = 7) -> DataFrame:
     """``user, item, rank, score``: top ``k`` unseen items per user from implicit-feedback ALS.
 
-    Scores come from ALS on interaction counts. Each user's candidate list is
-    long enough to survive removing every item they already have.
+    Scores come from ALS on interaction counts. Each task compares its users with all
+    items and keeps their ``k`` best only, so that no candidates are stored or shuffled.
     """
     from salesflow.operators.ordering import global_positions
 
@@ -61,27 +66,69 @@ def als_recommendations(interactions: DataFrame, user_col: str, item_col: str, k
     als = ALS(
         userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True,
         rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
+        checkpointInterval=2,  # lets ALS remove the shuffle files of earlier rounds
     )
     model = als.fit(indexed)
-    # Each user needs k + (items already seen) candidates for k unseen ones to
-    # remain. Users up to the 99th-percentile history share one list length;
-    # the few longer histories (a shared account) get their own, so ordinary
-    # users never pay for the longest history.
-    history = indexed.groupBy("_u").agg(F.count(F.lit(1)).alias("n"))
-    cap, longest = history.agg(F.percentile_approx("n", 0.99, 1000), F.max("n")).first()
-    cap, longest = int(cap or 0), int(longest or 0)
-    recs = model.recommendForUserSubset(history.where(F.col("n") <= cap), k + cap)
-    if longest > cap:
-        recs = recs.unionByName(model.recommendForUserSubset(history.where(F.col("n") > cap), k + longest))
-    flat = recs.select("_u", F.posexplode("recommendations").alias("pos", "r")).select(
-        "_u", F.col("r._i").alias("_i"), F.col("r.rating").alias("score"), "pos"
-    )
-    flat = flat.join(users, "_u").join(items, "_i").select(user_col, item_col, "score", "pos")
-    unseen = flat.join(interactions.select(user_col, item_col), [user_col, item_col], "left_anti")
-    w = Window.partitionBy(user_col).orderBy("pos")
-    return unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        user_col, item_col, F.col("rank").cast("int"), F.col("score").cast("double")
-    )
+    # long vectors first: they give high scores early, and the rest can be passed over sooner
+    norm = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    vectors = new_work_dir(interactions.sparkSession, "item-vectors")
+    model.itemFactors.orderBy(norm.desc(), "id").write.parquet(vectors)
+    seen = indexed.groupBy(F.col("_u").alias("id")).agg(F.collect_list("_i").alias("seen"))
+    best = model.userFactors.join(seen, "id").mapInArrow(_best_unseen(vectors, k), "_u int, _i int, rank int, score double")
+    return best.join(users, "_u").join(items, "_i").select(user_col, item_col, "rank", "score")
+
+
+def _best_unseen(vectors: str, k: int):
+    """The ``k`` items of highest score for each user; the item vectors are read block by block from their folder."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_fs.FileSystem.from_uri(vectors)
+        stored = arrow_data.dataset(root, filesystem=files, format="parquet")
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            of_user = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+            lengths = np.linalg.norm(of_user, axis=1)
+            seen = batch.column(2)
+            seen_item = seen.flatten().to_numpy()
+            seen_user = np.repeat(np.arange(batch.num_rows), seen.value_lengths().to_numpy())
+            order = np.argsort(seen_item, kind="stable")
+            seen_item, seen_user = seen_item[order], seen_user[order]
+            user, item, score = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.float32)
+            least = np.full(batch.num_rows, -np.inf, np.float32)  # score of each user's k-th item so far
+            for block in stored.to_batches(["id", "features"], batch_size=1024):
+                if not block.num_rows:
+                    continue
+                ids, of_item = block.column(0).to_numpy(), block.column(1).flatten().to_numpy().reshape(block.num_rows, -1)
+                # no score is above the product of both lengths; the margin is for rounding
+                open_ = np.flatnonzero(lengths * np.linalg.norm(of_item, axis=1).max() * 1.0001 + 1e-6 >= least)
+                if not len(open_):
+                    continue
+                scores = of_user[open_] @ of_item.T
+                by_id = np.argsort(ids)
+                at = np.searchsorted(ids[by_id], seen_item).clip(max=len(ids) - 1)
+                row = np.searchsorted(open_, seen_user).clip(max=len(open_) - 1)
+                known = (ids[by_id[at]] == seen_item) & (open_[row] == seen_user)
+                scores[row[known], by_id[at[known]]] = -np.inf
+                if block.num_rows > k and np.isneginf(least[open_]).any():
+                    least[open_] = np.maximum(least[open_], np.partition(scores, -k, axis=1)[:, -k])
+                rows, columns = np.nonzero((scores >= least[open_, None]) & (scores > -np.inf))
+                if not len(rows):
+                    continue
+                user, item = np.append(user, open_[rows]), np.append(item, ids[columns])
+                score = np.append(score, scores[rows, columns])
+                order = np.lexsort((item, -score, user))
+                user, item, score = user[order], item[order], score[order]
+                place = np.arange(len(user)) - np.searchsorted(user, user)
+                last = place == k - 1
+                least[user[last]] = score[last]
+                user, item, score = user[place < k], item[place < k], score[place < k]
+            rank = np.arange(len(user)) - np.searchsorted(user, user) + 1
+            ids = batch.column(0).to_numpy()[user]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(item), pa.array(rank.astype(np.int32)), pa.array(score.astype(np.float64))], ["_u", "_i", "rank", "score"])
+
+    return run
 
 
 def logistic_scores(labelled: DataFrame, id_col: str, cols: list[str], label_col: str, test_col: str):

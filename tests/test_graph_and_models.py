@@ -243,3 +243,27 @@ def test_frequent_items_with_more_items_than_the_sketch_tracks(spark):
     true = {r.item: r["count"] for r in df.groupBy("item").count().where("count > 1").collect()}
     found = {r.item: r.est_count for r in heavy_hitters(df, "item", 0.02).collect()}
     assert set(found) == {"often"} and abs(found["often"] - true["often"]) <= 0.005 * 200_000
+
+
+def test_best_unseen_items_equal_brute_force(spark, scratch):
+    import pyarrow as pa
+
+    from salesflow.operators.models import _best_unseen
+
+    rng, k = np.random.default_rng(3), 10
+    users, items = rng.normal(size=(300, 4)).astype(np.float32), (rng.normal(size=(3000, 4)) * rng.random((3000, 1))).astype(np.float32)
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "id int, features array<float>").coalesce(1).write.parquet(f"{scratch}/items")
+    seen = [rng.choice(3000, n, replace=False) for n in [2995, 3000, *rng.integers(1, 40, 298)]]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(300), pa.int32()), pa.array(users.tolist(), pa.list_(pa.float32())), pa.array([s.tolist() for s in seen], pa.list_(pa.int32()))],
+        ["id", "features", "seen"])
+    got = defaultdict(list)
+    for part in _best_unseen(f"file://{scratch}/items", k)(iter([batch])):
+        for row in part.to_pylist():
+            got[row["_u"]].append((row["rank"], row["_i"]))
+    scores = users @ items.T
+    for user, known in enumerate(seen):
+        scores[user, known] = -np.inf
+        best = [i for i in np.argsort(-scores[user], kind="stable")[:k] if scores[user, i] > -np.inf]
+        assert got[user] == list(enumerate(best, 1))

@@ -25,8 +25,9 @@ from salesflow.session import new_work_dir, written
 def kmeans_segments(features: DataFrame, id_col: str, cols: list[str], k: int = 5, seeds=(1, 2, 3, 4, 5, 6)) -> DataFrame:
     """``id_col, segment``: k-means on standardised ``cols``, best of several seeded runs.
 
-    Each run iterates to convergence (centres stop moving), so the returned
-    assignment is a fixed point: every row is nearest to its own segment's mean.
+    The runs stop when their centres hardly move. The best one then goes on until no row
+    changes its segment, so the returned assignment is a fixed point: every row is
+    nearest to its own segment's mean.
     Without rows there are no segments.
     """
     features = written(features, "segment-features")
@@ -34,17 +35,52 @@ def kmeans_segments(features: DataFrame, id_col: str, cols: list[str], k: int =
         return features.select(id_col, F.lit(0).alias("segment"))
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(features)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
-    scaled = scaled.select(id_col, "features").cache()
+    scaled = scaled.select(id_col, vector_to_array("features").alias("x"), "features").cache()
     best = None
     for seed in seeds:
-        rounds = 500
-        while (model := KMeans(k=k, seed=seed, maxIter=rounds, tol=0.0, featuresCol="features", predictionCol="segment").fit(scaled)).summary.numIter >= rounds:
-            rounds *= 2  # the centres were still moving
+        model = KMeans(k=k, seed=seed, maxIter=500, featuresCol="features", predictionCol="segment").fit(scaled)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
-            best = (cost, model)
-    out = best[1].transform(scaled).select(id_col, F.col("segment").cast("int"))
-    return out
+            best = (cost, np.array(model.clusterCenters()))
+    points = scaled.select(id_col, "x")
+    return points.mapInArrow(_nearest(_settled(points.select("x"), best[1])), f"{points.select(id_col)._jdf.schema().toDDL()}, segment int")
+
+
+def _segments(x: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points as rows, and the nearest centre of each."""
+    points = x.flatten().to_numpy().reshape(len(x), centres.shape[1])
+    return points, np.argmin(np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres]), axis=0)
+
+
+def _settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Moves each centre to the mean of its nearest points until no point changes its centre."""
+    earlier = None
+    while True:
+        def sums(batches, now=centres, before=earlier):
+            """Points and their sum for each centre, and how many of them are new there."""
+            total = np.zeros((len(now), now.shape[1] + 2))
+            for batch in batches:
+                if batch.num_rows:
+                    x, at = _segments(batch.column(0), now)
+                    moved = at != _segments(batch.column(0), before)[1] if before is not None else np.ones(len(at))
+                    total += np.stack([np.bincount(at, column, len(now)) for column in (np.ones(len(at)), moved, *x.T)], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(total.ravel())], ["total"])
+
+        parts = [row.total for row in points.mapInArrow(sums, "total double").collect()]  # a few numbers from each task
+        total = np.array(parts).reshape(-1, len(centres), centres.shape[1] + 2).sum(axis=0)
+        if not total[:, 1].any():
+            return centres
+        filled = total[:, :1] > 0
+        earlier, centres = centres, np.where(filled, total[:, 2:] / np.maximum(total[:, :1], 1), centres)
+
+
+def _nearest(centres: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = _segments(batch.column(1), centres)[1] if batch.num_rows else np.empty(0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(at.astype(np.int32))], [batch.schema.names[0], "segment"])
+
+    return run
 
 
 def als_recommendations(interactions: DataFrame, user_col: str, item_col: str, k: int = 10, seed: int = 7) -> DataFrame:

@@ -267,3 +267,13 @@ def test_best_unseen_items_equal_brute_force(spark, scratch):
         scores[user, known] = -np.inf
         best = [i for i in np.argsort(-scores[user], kind="stable")[:k] if scores[user, i] > -np.inf]
         assert got[user] == list(enumerate(best, 1))
+
+
+def test_centres_settle_where_no_point_changes_its_segment(spark):
+    from salesflow.operators.models import _settled
+
+    x = np.random.default_rng(4).normal(size=(3000, 2))
+    points = spark.createDataFrame([(row.tolist(),) for row in x], "x array<double>")
+    centres = _settled(points, x[:4].copy())
+    nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(centres, [x[nearest == i].mean(axis=0) for i in range(4)], atol=1e-12)

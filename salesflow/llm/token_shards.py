@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import functools
 import io
-import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,25 +33,30 @@ from salesflow.llm.texts import text_bytes
 #: Words that each Python worker keeps with their ids, some 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 64
-#: Punctuation between a letter or digit and white space.
-CLOSING = re.compile(rb"(?<=[A-Za-z0-9])[.,;:!?%*#]+(?!\S)")
-#: Words encoded in one line, and texts whose unknown words are gathered.
+#: Punctuation that may close a word.
+CLOSING = ".,;:!?%*#&$"
+#: What keeps a word's upper case: marks that could join a letter, or the start of a special token.
+CASED = r"[\x{300}-\x{37f}]|<\|"
+#: Words encoded in one line, and bytes of text whose words are looked up together.
 LINE_WORDS = 100
-LEARNED_TEXTS = 32
+GROUP_BYTES = 16_000_000
 #: Token ids of a shard that are read at a time, unless one document has more.
 READ_TOKENS = 4_000_000
 MANIFEST = ("shard int, name string, width int, n_docs long, n_keys long, n_tokens long, "
             "first_key long, last_key long")
 
 
-def _words(text: bytes) -> list[bytes]:
-    """The words of a text, in lower case and with closing punctuation apart, so that fewer differ.
+def _plain(words: pa.Array) -> pa.Array:
+    """Words in lower case and with closing punctuation apart, so that fewer differ."""
+    words = pc.if_else(pc.match_substring_regex(words, CASED), words, pc.ascii_lower(words))
+    return pc.replace_substring_regex(words, f"([A-Za-z0-9])([{CLOSING}]+)$", r"\1 \2")
 
-    Upper case stays where marks could join a letter or a special token could begin.
-    """
-    if not (b"\xcc" in text or b"\xcd" in text or b"<|" in text):
-        text = text.lower()
-    return CLOSING.sub(rb" \g<0>", text).split()
+
+def _by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of all words of each text, one after the other; ``ids_of`` gets each different word once."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids_of(words.dictionary).take(words.indices)), b"")
 
 
 @functools.lru_cache(maxsize=2)
@@ -62,7 +67,7 @@ def _tokenizer(path: str):
     tokenizer = Tokenizer.from_file(path)
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    return tokenizer, width, ids(" To \n be7.,") == ids("to") + ids("be7") + ids(".,")
+    return tokenizer, width, ids(f" To \n be7{CLOSING}") == ids("to") + ids("be7") + ids(CLOSING)
 
 
 class _WordIds(dict):
@@ -81,7 +86,7 @@ class _WordIds(dict):
             self[word] = ids
         return ids
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: list[bytes]) -> None:
         """Encode unknown words in lines of many, which costs half as much as one by one.
 
         A token belongs to the word in which it starts.
@@ -96,17 +101,28 @@ class _WordIds(dict):
             cuts = np.searchsorted([start for start, _ in encoded.offsets], ends) * self.width
             self.update(zip(line, (ids[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
 
-    def of_texts(self, texts: list[bytes]) -> Iterator[bytes]:
+    def of_words(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        self.learn(words)
+        ids = [*map(self.__getitem__, words)]
+        if len(self) > REMEMBERED_WORDS:  # the words in use now are the likeliest to come again
+            self.clear()
+            self.update((word, known) for word, known in zip(words, ids) if len(word) <= REMEMBERED_BYTES)
+        return pa.array(ids, pa.binary())
+
+    def of_texts(self, texts: pa.Array) -> pa.Array:
         """A tokenizer that drops white space gives a text the ids of its words, most of which are known."""
         if not self.by_word:
-            yield from map(self.encode, texts)
-            return
-        for at in range(0, len(texts), LEARNED_TEXTS):
-            if len(self) > REMEMBERED_WORDS:
-                self.clear()
-            split = [*map(_words, texts[at : at + LEARNED_TEXTS])]
-            self.learn(set().union(*split))
-            yield from (b"".join(map(self.__getitem__, words)) for words in split)
+            return pa.array([*map(self.encode, text_bytes(texts))], pa.binary())
+        texts = texts.cast(options=pc.CastOptions(pa.string(), allow_invalid_utf8=True)).fill_null("")
+        return _by_word(texts, lambda words: _by_word(_plain(words), self.of_words))
+
+
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in groups of some ``GROUP_BYTES`` of text."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [*np.unique(ends // GROUP_BYTES, return_index=True)[1].tolist(), len(batch)]
+    yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
 
 
 @functools.lru_cache(maxsize=1)
@@ -171,11 +187,11 @@ def write_token_shards(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _known_words(tokenizer)
         end = np.array([end_id], f"<u{known.width}").tobytes()
-        for batch in batches:
-            keys = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
-            ids = [ids + end for ids in known.of_texts(text_bytes(batch.column(1)))]
+        for group in (group for batch in batches for group in _groups(batch)):
+            keys = group.column(0).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+            ids = pc.binary_join_element_wise(known.of_texts(group.column(1)), end, b"")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.searchsorted(cuts, keys), pa.int32()), batch.column(0), pa.array(ids, pa.binary())],
+                [pa.array(np.searchsorted(cuts, keys), pa.int32()), group.column(0), ids],
                 ["shard", "doc_id", "ids"],
             )
 

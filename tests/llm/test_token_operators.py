@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from table_folders import data_dir
 from tokenizers import Tokenizer
@@ -91,6 +92,25 @@ def test_token_shards_of_real_texts(spark):
     assert {r.doc_id: r.ids_crc32 for r in token_shards.read_token_shards(spark, folder).collect()} == want
 
 
+def test_each_different_word_is_looked_up_once_for_many_texts(monkeypatch):
+    asked = []
+    known = token_shards._WordIds(file("word_bpe_49k.json"))
+    monkeypatch.setattr(known, "learn", asked.extend, raising=True)
+    texts = ["The cat sat. The CAT, sat&&&", None, "the cat"] * 500
+    want = [np.array(known.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u2").tobytes() for text in texts]
+    assert known.of_texts(pa.array(texts)).to_pylist() == want
+    assert sorted(filter(None, asked)) == [b"&&&", b",", b".", b"cat", b"sat", b"the"]
+
+
+def test_a_full_word_table_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(token_shards, "REMEMBERED_WORDS", 3)
+    known = token_shards._WordIds(file("word_bpe_49k.json"))
+    for text in ("one two", "two three four"):
+        ids = known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert known.of_texts(pa.array([text])).to_pylist() == [np.array(ids, "<u2").tobytes()]
+    assert set(known) == {b"two", b"three", b"four"}
+
+
 def test_no_documents_give_no_shards(spark):
     folder = new_work_dir(spark, "shards")
     token_shards.write_token_shards(spark.createDataFrame([], FORM), folder, file("word_bpe_49k.json"))

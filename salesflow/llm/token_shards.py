@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from salesflow.llm.key_index import KeyIndex
 from salesflow.llm.texts import text_bytes
 
-#: Words that each Python worker keeps with their ids, some 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+#: Words that each Python worker keeps with their ids, some 25 bytes each.
+REMEMBERED_WORDS = 500_000
 REMEMBERED_BYTES = 64
 #: Punctuation that may close a word.
 CLOSING = ".,;:!?%*#&$"
@@ -39,7 +39,7 @@ CLOSING = ".,;:!?%*#&$"
 CASED = r"[\x{300}-\x{37f}]|<\|"
 #: Words encoded in one line, and bytes of text whose words are looked up together.
 LINE_WORDS = 100
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
 #: Token ids of a shard that are read at a time, unless one document has more.
 READ_TOKENS = 4_000_000
 MANIFEST = ("shard int, name string, width int, n_docs long, n_keys long, n_tokens long, "
@@ -70,45 +70,60 @@ def _tokenizer(path: str):
     return tokenizer, width, ids(f" To \n be7{CLOSING}") == ids("to") + ids("be7") + ids(CLOSING)
 
 
-class _WordIds(dict):
-    """Token ids of words as bytes, encoded when first asked for."""
+class _WordIds:
+    """Words with their token ids, encoded when first asked for.
+
+    Both are Arrow columns, which take a small part of the memory of as many Python
+    objects: the table stays in its worker while that runs other jobs.
+    """
 
     def __init__(self, path: str):
         self.tokenizer, self.width, self.by_word = _tokenizer(path)
+        self.clear()
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def __iter__(self) -> Iterator[bytes]:
+        return iter(self.words.to_pylist())
+
+    def clear(self) -> None:
+        self.words = self.ids = pa.array([], pa.binary())
 
     def encode(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, f"<u{self.width}").tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
-
     def learn(self, words: list[bytes]) -> None:
         """Encode unknown words in lines of many, which costs half as much as one by one.
 
         A token belongs to the word in which it starts.
         """
-        unknown = [word for word in words if len(word) <= REMEMBERED_BYTES and word not in self]
+        unknown = [word for word in words if len(word) <= REMEMBERED_BYTES]
+        ids, ends, size = [], [np.zeros(1, np.int32)], 0
         for at in range(0, len(unknown), LINE_WORDS):
-            line = unknown[at : at + LINE_WORDS]
-            texts = [word.decode("utf-8", "replace") for word in line]
+            texts = [word.decode("utf-8", "replace") for word in unknown[at : at + LINE_WORDS]]
             encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            ids = np.array(encoded.ids, f"<u{self.width}").tobytes()
-            ends = np.cumsum([len(text) + 1 for text in texts])
-            cuts = np.searchsorted([start for start, _ in encoded.offsets], ends) * self.width
-            self.update(zip(line, (ids[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+            cuts = np.searchsorted([start for start, _ in encoded.offsets], np.cumsum([len(text) + 1 for text in texts]))
+            ids.append(np.array(encoded.ids, f"<u{self.width}").tobytes())
+            ends.append((size + cuts * self.width).astype(np.int32))
+            size += len(ids[-1])
+        buffers = [None, pa.py_buffer(np.concatenate(ends)), pa.py_buffer(b"".join(ids))]
+        self.words = pa.concat_arrays([self.words, pa.array(unknown, pa.binary())])
+        self.ids = pa.concat_arrays([self.ids, pa.Array.from_buffers(pa.binary(), len(unknown), buffers)])
 
     def of_words(self, words: pa.Array) -> pa.Array:
-        words = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        self.learn(words)
-        ids = [*map(self.__getitem__, words)]
+        """The ids of each of some different words."""
+        words, before = words.cast(pa.binary()), len(self)
+        at = pc.index_in(words, self.words)
+        self.learn(words.filter(at.is_null()).to_pylist())
+        ids = self.ids.take(pc.coalesce(at, pc.add(pc.index_in(words, self.words.slice(before)), before)))
+        if ids.null_count:  # words too long to keep
+            ids = pc.replace_with_mask(ids, ids.is_null(), pa.array([*map(self.encode, words.filter(ids.is_null()).to_pylist())], pa.binary()))
         if len(self) > REMEMBERED_WORDS:  # the words in use now are the likeliest to come again
-            self.clear()
-            self.update((word, known) for word, known in zip(words, ids) if len(word) <= REMEMBERED_BYTES)
-        return pa.array(ids, pa.binary())
+            short = pc.less_equal(pc.binary_length(words), REMEMBERED_BYTES)
+            self.words, self.ids = words.filter(short), ids.filter(short)
+        return ids
 
     def of_texts(self, texts: pa.Array) -> pa.Array:
         """A tokenizer that drops white space gives a text the ids of its words, most of which are known."""
@@ -194,6 +209,8 @@ def write_token_shards(
                 [pa.array(np.searchsorted(cuts, keys), pa.int32()), group.column(0), ids],
                 ["shard", "doc_id", "ids"],
             )
+            # the worker stays for other jobs, which need the memory that Arrow would keep
+            pa.default_memory_pool().release_unused()
 
     width = _tokenizer(tokenizer)[1]
     encoded = rows.mapInArrow(encode, "shard int, doc_id long, ids binary")

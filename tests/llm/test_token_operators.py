@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -111,6 +113,28 @@ def test_a_full_word_table_keeps_the_words_in_use(monkeypatch):
     assert set(known) == {b"two", b"three", b"four"}
 
 
+def test_a_large_word_table_takes_little_memory():
+    known = token_shards._WordIds(file("word_bpe_49k.json"))
+    words = [f"w{i * 7919 % 1_000_003:x}" for i in range(50_000)]  # made up for the test
+    tracemalloc.start()
+    arrow = pa.total_allocated_bytes()
+    known.of_texts(pa.array([" ".join(words)]))
+    gc.collect()
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert len(known) == len(words)
+    assert kept < 50 * len(words)
+
+
+def test_words_learned_before_keep_their_ids_beside_new_and_long_ones():
+    known = token_shards._WordIds(file("word_bpe_49k.json"))
+    # made up for the test; one word is too long to be kept
+    for text in ("alpha beta", "gamma alpha " + "xyz" * 40 + " delta beta", "", "delta " + "xyz" * 40):
+        ids = known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert known.of_texts(pa.array([text])).to_pylist() == [np.array(ids, "<u2").tobytes()]
+    assert {*known} - {b""} == {b"alpha", b"beta", b"gamma", b"delta"}
+
+
 def test_no_documents_give_no_shards(spark):
     folder = new_work_dir(spark, "shards")
     token_shards.write_token_shards(spark.createDataFrame([], FORM), folder, file("word_bpe_49k.json"))

@@ -27,17 +27,8 @@ def page_problems(pages: DataFrame, keep: tuple[str, ...] = ("shop_id", "ds", "p
     ``not_array``); otherwise each failing element gives one row with its
     0-based position and first problem.
     """
-    arr = as_array(parse_json(F.col("body")))
-    with_arr = pages.select(*keep, arr.alias("_arr"))
-    not_array = with_arr.where(F.col("_arr").isNull()).select(
-        *keep,
-        F.lit(None).cast("int").alias("position"),
-        F.lit("not_array").alias("reason"),
-        F.lit(None).cast("string").alias("field"),
-    )
-    elements = (
-        with_arr.where(F.col("_arr").isNotNull())
-        .select(*keep, F.explode(array_problems(F.col("_arr"))).alias("_p"))
-        .select(*keep, F.col("_p.position").cast("int").alias("position"), F.col("_p.reason").alias("reason"), F.col("_p.field").alias("field"))
-    )
-    return not_array.unionByName(elements)
+    parsed = pages.select(*keep, as_array(parse_json(F.col("body"))).alias("_arr"))
+    nothing = F.lit(None)
+    not_array = F.struct(nothing.cast("int").alias("position"), F.lit("not_array").alias("reason"), nothing.cast("string").alias("field"))
+    # no filter on the array: Spark would parse each body again for it
+    return parsed.select(*keep, F.inline(F.when(F.col("_arr").isNull(), F.array(not_array)).otherwise(array_problems(F.col("_arr")))))

@@ -157,10 +157,13 @@ class ResponseLog:
     def latest(self) -> DataFrame:
         return latest_runs(self.verdicts)
 
-    def landed(self) -> DataFrame:
-        """Final 200 pages of each shop-day's latest run, when that run succeeded."""
-        ok = self.latest().where(F.col("status") == "ok")
-        return landed_pages(self.facts, ok)
+    def landed(self, latest: DataFrame | None = None) -> DataFrame:
+        """Final 200 pages of each shop-day's latest run, when that run succeeded.
+
+        A job that has stored the rows of ``latest()`` passes them, so that no body is checked again.
+        """
+        latest = self.latest() if latest is None else latest
+        return landed_pages(self.facts, latest.where(F.col("status") == "ok"))
 
     def staged_pages(self) -> DataFrame:
         """Pages of each shop-day's latest run when it succeeded and all its pages conform."""

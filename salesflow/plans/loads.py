@@ -36,6 +36,7 @@ class LoadResult:
 
     rows: DataFrame  # the target's rows for the days the job covered
     rejected: DataFrame  # shop-days (or days) not loaded, with a reason; kept in ``<target>.refused``
+    runs: DataFrame | None = None  # after an extraction: the verdict on each shop-day's latest run
 
 
 def _check_paths(*paths: str) -> None:
@@ -73,10 +74,11 @@ def extract_to_raw(
     _check_token(token_env)
     rl = ResponseLog(_only_days(log, days))
     covered = [_as_date(d) for d in days] if days is not None else [r.ds for r in log.select("ds").distinct().collect()]
-    write_raw_pages(rl.landed().select("shop_id", "ds", "page", "body"), raw_dir, replace="days", days=covered)
-    rejected = rl.latest().where(F.col("status") != "ok").select("shop_id", "ds", "run_id", "status")
+    latest = written(rl.latest(), "latest-runs")
+    write_raw_pages(rl.landed(latest).select("shop_id", "ds", "page", "body"), raw_dir, replace="days", days=covered)
+    rejected = latest.where(F.col("status") != "ok").select("shop_id", "ds", "run_id", "status")
     landed = read_raw_pages(log.sparkSession, raw_dir)
-    return LoadResult(rows=_only_days(landed, days), rejected=store_report(rejected, raw_dir))
+    return LoadResult(rows=_only_days(landed, days), rejected=store_report(rejected, raw_dir), runs=latest)
 
 
 def _only_days(df: DataFrame, days: list | None) -> DataFrame:
@@ -95,7 +97,7 @@ def stage_raw(spark: SparkSession, raw_dir: str, stg_dir: str, days: list | None
     accept_repeated_keys(spark)
     covered = [_as_date(d) for d in days] if days is not None else [r.ds for r in staged_days(spark, raw_dir).collect()]
     pages = _only_days(read_raw_pages(spark, raw_dir), days)
-    problems = page_problems(pages)
+    problems = written(page_problems(pages), "page-problems")
     bad_days = problems.select("shop_id", "ds").dropDuplicates()
     good_pages = pages.join(bad_days, ["shop_id", "ds"], "left_anti")
     write_staged(explode_records(good_pages), stg_dir, replace=replace, days=covered)
@@ -130,13 +132,14 @@ def sales_backfill(
     present = staged_days(spark, stg_dir)
     missing = [r.ds for r in calendar.join(present, "ds", "left_anti").collect()]
     if missing:
-        extract_to_raw(log, raw_dir, days=missing, token_env=token_env)
+        latest = extract_to_raw(log, raw_dir, days=missing, token_env=token_env).runs
         stage_raw(spark, raw_dir, stg_dir, days=missing)
+    else:
+        latest = ResponseLog(_only_days(log, missing)).latest()
     staged = read_staged(spark, stg_dir)
     in_range = staged.where(F.col("ds").between(F.lit(lo), F.lit(hi)))
     still_missing = calendar.join(staged_days(spark, stg_dir), "ds", "left_anti")
     # the failed runs of a day, or one row that says that nothing came for it
-    latest = ResponseLog(_only_days(log, missing)).latest()
     reason = F.when(F.col("run_id").isNull(), "no_responses").when(F.col("status") == "ok", "not_conforming").otherwise(F.col("status"))
     not_loaded = still_missing.join(latest, "ds", "left").select("ds", "shop_id", "run_id", reason.alias("status"))
     return LoadResult(rows=in_range, rejected=store_report(not_loaded, stg_dir, "not_loaded"))

@@ -9,9 +9,11 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import sales_oracle as O
 from table_folders import data_dir
+from salesflow.operators.conform import page_problems
 from salesflow.operators.sinks import AVRO_FORMAT, read_raw_pages
 from salesflow.operators import sinks
 from salesflow.plans import loads
@@ -94,6 +96,33 @@ def test_backfill_loads_missing_days_and_keeps_present_ones(spark, log, expected
         loads.sales_backfill(log, "2024-04-30", "2024-03-01", raw, stg)
 
 
+def test_backfill_reads_each_body_once_to_check_and_once_to_land(spark, scratch):
+    rows = run_rows(1, 200, 200, 404) + run_rows(2, 200, 500, day=16) + run_rows(3, 200, 404, day=17, body='[{"client": 1}]')
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    log = spark.createDataFrame(rows, LOG_SCHEMA).withColumn("body", counted("body"))
+    res = loads.sales_backfill(log, "2024-03-15", "2024-03-18", f"{scratch}/raw", f"{scratch}/stg")
+    assert read.value == 2 * len(rows)
+    assert [(r.ds.day, r.page, r.client) for r in res.rows.orderBy("page").collect()] == [(15, 1, "Ann"), (15, 2, "Ann")]
+    assert sorted((r.ds.day, r.shop_id, r.run_id, r.status) for r in res.rejected.collect()) == [
+        (16, 1, 2, "failed_500"), (17, 1, 3, "not_conforming"), (18, None, None, "no_responses")]
+    assert loads.sales_backfill(log, "2024-03-15", "2024-03-15", f"{scratch}/raw", f"{scratch}/stg").rejected.count() == 0
+
+
+def test_page_problems_take_one_pass(spark):
+    bodies = [PAGE, "[]", None, "", '{"client": "Ann"}', PAGE + "]", PAGE[:-1] + ', null, {"client": null}]']
+    pages = spark.createDataFrame([(1, dt.date(2024, 3, 15), page, body) for page, body in enumerate(bodies)] * 2, "shop_id long, ds date, page int, body string")
+    problems = page_problems(pages)
+    wanted = [(page, None, "not_array", None) for page in (2, 3, 4, 5)] + [(6, 1, "not_object", None), (6, 2, "null_field", "client")]
+    assert sorted(map(str, (tuple(r)[2:] for r in problems.collect()))) == sorted(map(str, wanted * 2))  # repeated pages count again
+    assert problems._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_full_refresh_replaces_everything(spark, log, expected, scratch):
     stg = f"{scratch}/stg"
     stale = spark.createDataFrame(
@@ -115,8 +144,6 @@ def test_paths_are_checked(log, scratch):
 
 
 def test_failed_full_refresh_keeps_previous_table(spark, log, expected, scratch):
-    from pyspark.sql import functions as F
-
     stg = f"{scratch}/stg"
     loads.sales_full_refresh(log, stg)
     failure = F.raise_error(F.lit("failure injected by the test")).cast("string")

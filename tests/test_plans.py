@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from table_folders import data_dir
-from salesflow.plans import rental_jobs, rental_reports, sales_reports
+from salesflow.plans import json_tree, rental_jobs, rental_reports, sales_reports
 
 
 def plan_of(df) -> str:
@@ -37,6 +37,13 @@ def test_day_filter_reaches_the_log_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(ds,", text)
 
 
+def test_landed_files_are_not_parsed_again_in_a_filter(spark):
+    files = spark.read.parquet(f"{data_dir('sf0.01')}/landed_files.parquet")
+    for result in (json_tree.tree_records(files), json_tree.json_tree_rejects(files)):
+        conditions = re.findall(r"Condition : ([^\n]*)", formatted(result))
+        assert conditions and not any("parseJson" in condition for condition in conditions)
+
+
 def _exchange_blocks(text: str) -> list[tuple[str, str]]:
     """(input, arguments) of every shuffle Exchange node in a formatted plan."""
     blocks = []

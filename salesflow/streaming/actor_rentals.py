@@ -37,6 +37,14 @@ def copy_moves(changes: DataFrame) -> DataFrame:
     return moved.select(F.inline(F.array(move("left", -1), move("reached", 1)))).where(F.col("inventory_id").isNotNull())
 
 
+def actor_changes(moves: DataFrame, inventory: DataFrame, film_actor: DataFrame) -> DataFrame:
+    """``actor_id, change``: what the moves ``inventory_id, change`` give to and take from each actor."""
+    per_copy = moves.groupBy("inventory_id").agg(F.sum("change").alias("change"))
+    per_film = per_copy.join(film_links(inventory), "inventory_id").groupBy("film_id").agg(F.sum("change").alias("change"))
+    casts = cast_links(film_actor.repartition("film_id"))  # one shuffle for the distinct pairs and for the join
+    return per_film.join(casts, "film_id").groupBy("actor_id").agg(F.sum("change").alias("change"))
+
+
 def _newest_counts(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
     if not path_exists(spark, target):
         return spark.createDataFrame([], "actor_id long, rental_count long")
@@ -54,9 +62,7 @@ def follow_actor_rentals(changes: DataFrame, inventory: DataFrame, film_actor: D
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        per_copy = batch.groupBy("inventory_id").agg(F.sum("change").alias("change"))
-        per_film = per_copy.join(film_links(inventory), "inventory_id").groupBy("film_id").agg(F.sum("change").alias("change"))
-        per_actor = per_film.join(cast_links(film_actor), "film_id").groupBy("actor_id").agg(F.sum("change").alias("change"))
+        per_actor = actor_changes(batch, inventory, film_actor)
         before = _newest_counts(batch.sparkSession, target, batch_id)
         counts = per_actor.where(F.col("change") != 0).join(before, "actor_id", "left").select(
             "actor_id", (F.coalesce("rental_count", F.lit(0)) + F.col("change")).alias("rental_count"))

@@ -6,6 +6,7 @@ import re
 
 from table_folders import data_dir
 from salesflow.plans import json_tree, rental_jobs, rental_reports, sales_reports
+from salesflow.streaming import actor_rentals
 
 
 def plan_of(df) -> str:
@@ -73,3 +74,19 @@ def test_staging_runs_without_python_and_shuffles_bodies_once(spark):
         re.sub(r"#\d+L?|plan_id=\d+", "", with_body[0])
     }
     assert "hashpartitioning(run_id" in with_body[0] and "page" in with_body[0]
+
+
+def test_casts_are_shuffled_once_for_actor_changes(spark):
+    moves = spark.createDataFrame([(1, 1), (1, 1), (2, -1), (3, 1), (None, 1)], "inventory_id long, change long")
+    inventory = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "inventory_id long, film_id long")
+    film_actor = spark.createDataFrame([(7, 10), (7, 10), (8, 10), (8, 20), (9, None), (None, 20)], "actor_id long, film_id long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream that keeps state
+    try:
+        changes = actor_rentals.actor_changes(moves, inventory, film_actor)
+        text, rows = formatted(changes), {r.actor_id: r.change for r in changes.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert rows == {7: 2, 8: 1, None: -1}  # a pair that comes twice counts once
+    assert len([inputs for inputs, _ in _exchange_blocks(text) if "actor_id#" in inputs and "film_id#" in inputs]) == 1
